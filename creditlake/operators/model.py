@@ -37,9 +37,15 @@ def fit_logistic(
     features: str = "features",
     label: str = "label",
     max_iter: int = 100,
-    tol: float = 1e-6,
+    tol: float = 1e-9,
 ) -> LogisticRegressionModel:
-    """Fit on rows with a known label; refuses labels other than 0 and 1."""
+    """Fit on rows with a known label; refuses labels other than 0 and 1.
+
+    The tolerance is tighter than MLlib's default (1e-6), which stops L-BFGS
+    after a few dozen iterations with probabilities up to 0.003 away from the
+    maximum-likelihood fit on the loan data; at 1e-9 the 100 iterations are used
+    and the gap falls below 0.001.
+    """
     rows = train.where(F.col(label).isNotNull())
     check_binary_labels(rows, label)
     lr = LogisticRegression(
