@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.operators import cleaning, distribution, profiling, quantiles, sampling
+from creditlake.operators import cleaning, consistency, distribution, profiling, quantiles, sampling
 from creditlake.plans.layers import prepare_gold
 from creditlake.schema import (
     DOUBLE_COLUMNS,
@@ -153,3 +153,12 @@ def interest_rate_by_status(spark: SparkSession, root: str) -> DataFrame:
 def income_share_by_status(spark: SparkSession, root: str) -> DataFrame:
     """Distribution of the share of income committed, for repaid and defaulted loans."""
     return _by_status(spark, root, "loan_percent_income")
+
+
+def inconsistency_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Silver without inconsistent records: one current version per application, no impossible values."""
+    records = loan_records(spark, root)
+    fill = quantiles.median_value(records, EMPLOYMENT_COLUMN)
+    silver = cleaning.cast_columns(cleaning.fill_value(records, EMPLOYMENT_COLUMN, fill))
+    kept, _ = consistency.split_inconsistent(silver)
+    return kept
