@@ -11,10 +11,11 @@ training first otherwise, so the model is fitted once per input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditlake.operators import model as lr
 from creditlake.plans import training
-from creditlake.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES, RECORD_KEY
+from creditlake.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES
 from creditlake.sources.storage import job_dir, path_exists, read_layer, write_layer
 from creditlake.sources.tables import LOAN_RECORDS, loan_records, table_path
 
@@ -163,5 +164,5 @@ def score_new_applications(spark: SparkSession, root: str, out_dir: str | None =
     location = out_dir or job_dir(spark, "scores", root)
     write_layer(scores, location, partition_by=["batch_id"])
     stored = read_layer(spark, location)
-    return stored.select(*RECORD_KEY, "p_default", "prediction")
+    return stored.select("application_id", F.col("batch_id").cast("bigint").alias("batch_id"), "p_default", "prediction")
 
