@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from creditlake.operators import model as lr
 from creditlake.plans import training
 from creditlake.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES
-from creditlake.sources.storage import job_dir, path_exists, read_layer, write_layer
+from creditlake.sources.storage import job_dir, path_exists, read_layer, write_layer, write_partitions
 from creditlake.sources.tables import LOAN_RECORDS, loan_records, table_path
 
 
@@ -160,9 +160,10 @@ def score_new_applications(spark: SparkSession, root: str, out_dir: str | None =
     Scores are written partitioned by batch, replacing only the batches scored.
     """
     saved = _saved(spark, root)
-    scores = training.score_records(saved, loan_records(spark, root))
+    records = loan_records(spark, root)
+    scores = training.score_records(saved, records)
     location = out_dir or job_dir(spark, "scores", root)
-    write_layer(scores, location, partition_by=["batch_id"])
+    write_partitions(scores, location, "batch_id", sizes=records.groupBy("batch_id").count())
     stored = read_layer(spark, location)
     return stored.select("application_id", F.col("batch_id").cast("bigint").alias("batch_id"), "p_default", "prediction")
 

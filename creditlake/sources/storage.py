@@ -19,6 +19,7 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "creditlake.output.dir"
 
@@ -64,6 +65,47 @@ def write_layer(df: DataFrame, location: str, partition_by: list[str] | None = N
     writer.parquet(location)
 
 
+# Rows one task writes for a single partition value before the value is spread
+# over more tasks (a hot batch is written in parallel, not by one straggler).
+ROWS_PER_WRITE_TASK = 4_000_000
+
+
+def write_partitions(
+    df: DataFrame,
+    location: str,
+    key: str,
+    sizes: DataFrame | None = None,
+    rows_per_task: int = ROWS_PER_WRITE_TASK,
+) -> None:
+    """Write ``df`` partitioned by ``key``, replacing only the partitions it holds.
+
+    Rows are hash-partitioned on the key so each partition value is written by
+    one task (one file) and the values are written in parallel. A value with
+    more than ``rows_per_task`` rows is spread over several tasks: ``sizes``
+    (``key, count``; computed from ``df`` when not given) names those values,
+    and only they are carried, as a small broadcast table, into the shuffle.
+    """
+    spark = df.sparkSession
+    if sizes is None:
+        sizes = df.groupBy(key).count()
+    hot = sizes.where(F.col("count") > rows_per_task).select(
+        key, F.ceil(F.col("count") / rows_per_task).cast("int").alias("_spread")
+    )
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_spread"))
+    salted = df.join(F.broadcast(hot), key, "left").withColumn(
+        "_part", F.coalesce(spread, F.lit(0))
+    )
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        salted.repartition(tasks, key, "_part")
+        .drop("_spread", "_part")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(key)
+        .parquet(location)
+    )
+
+
 def read_layer(spark: SparkSession, location: str) -> DataFrame:
     """Load a stored layer; a missing location raises instead of returning nothing."""
     if not path_exists(spark, location):
