@@ -22,9 +22,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input has fewer splits.
+
+    A table stored as one file with one row group (or an unsplittable
+    compressed file) is read by a single task, and every narrow step after it
+    (parsing, casting, scoring, the model's passes) would run on one core.
+    Large inputs already have more splits than cores and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table; a missing table raises ``FileNotFoundError``."""
-    return read_layer(spark, table_path(root, name))
+    return spread(read_layer(spark, table_path(root, name)))
 
 
 def loan_records(spark: SparkSession, root: str) -> DataFrame:
