@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.functions.arrays import entry, margin, positive_probability
+from creditlake.functions.arrays import entry, margin
+from creditlake.functions.arrays import positive_probability as p_default_of
 from creditlake.functions.labels import class_name, decimal_text, percent_text
 from creditlake.operators import evaluation
 from creditlake.sources.storage import job_dir, read_layer, write_layer
@@ -54,7 +55,7 @@ def report_averages(spark: SparkSession, root: str) -> DataFrame:
 def auc_exact(spark: SparkSession, root: str) -> DataFrame:
     """Exact area under ROC of P(default), with the class counts."""
     scores = loan_scores(spark, root)
-    return evaluation.auc_exact(scores, positive_probability(scores))
+    return evaluation.auc_exact(scores, p_default_of(scores))
 
 
 def auc_binned(spark: SparkSession, root: str) -> DataFrame:
@@ -67,19 +68,19 @@ def auc_binned(spark: SparkSession, root: str) -> DataFrame:
 def roc_curve(spark: SparkSession, root: str) -> DataFrame:
     """False- and true-positive counts and rates at every distinct P(default)."""
     scores = loan_scores(spark, root)
-    return evaluation.roc_curve(scores, positive_probability(scores))
+    return evaluation.roc_curve(scores, p_default_of(scores))
 
 
 def roc_thinned(spark: SparkSession, root: str) -> DataFrame:
     """The ROC curve without collinear intermediate points."""
     scores = loan_scores(spark, root)
-    return evaluation.roc_curve(scores, positive_probability(scores), thinned=True)
+    return evaluation.roc_curve(scores, p_default_of(scores), thinned=True)
 
 
-def positive_probability_of_default(spark: SparkSession, root: str) -> DataFrame:
+def positive_probability(spark: SparkSession, root: str) -> DataFrame:
     """P(default) of every scored row, null labels and copies kept."""
     scores = loan_scores(spark, root)
-    return scores.select("application_id", "label", positive_probability(scores).alias("p_default"))
+    return scores.select("application_id", "label", p_default_of(scores).alias("p_default"))
 
 
 def _accuracy_and_auc(scores: DataFrame) -> tuple[float | None, float | None]:
@@ -91,8 +92,8 @@ def _accuracy_and_auc(scores: DataFrame) -> tuple[float | None, float | None]:
 def metric_summary(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy and exact AUC of the margin, as numbers and as display text."""
     acc, auc = _accuracy_and_auc(loan_scores(spark, root))
-    frame = spark.createDataFrame([("accuracy", acc), ("auc", auc)], "metric string, value double")
-    text = F.when(F.col("metric") == "accuracy", percent_text(F.col("value"))).otherwise(
+    frame = spark.createDataFrame([("Accuracy", acc), ("AUC", auc)], "metric string, value double")
+    text = F.when(F.col("metric") == "Accuracy", percent_text(F.col("value"))).otherwise(
         decimal_text(F.col("value"))
     )
     return frame.withColumn("display", text)
@@ -105,7 +106,7 @@ def holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
     cells = {(r["actual"], r["predicted"]): r["count"] for r in cm.collect()}
     f1 = {r["class"]: r["f1"] for r in evaluation.class_report(cm).collect()}
     acc = evaluation.accuracy(scores).first()["accuracy"]
-    exact = evaluation.auc_exact(scores, positive_probability(scores)).first()["auc"]
+    exact = evaluation.auc_exact(scores, p_default_of(scores)).first()["auc"]
     binned = evaluation.auc_binned_value(scores, margin(scores))
     row = (
         cells.get((0, 0), 0),

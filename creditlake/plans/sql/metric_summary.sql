@@ -7,5 +7,5 @@ cum AS (SELECT neg, pos, sum(pos) OVER (ORDER BY score DESC ROWS UNBOUNDED PRECE
 auc AS (SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
                     THEN sum(neg * (cum_pos - pos / 2.0)) / (sum(pos) * sum(neg)) END AS v FROM cum),
 acc AS (SELECT CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE prediction = label) / count(*) END AS v FROM s)
-SELECT 'accuracy' AS metric, acc.v AS value, printf('%.2f%%', round(acc.v * 100, 2)) AS display FROM acc
-UNION ALL SELECT 'auc', auc.v, printf('%.2f', round(auc.v, 2)) FROM auc
+SELECT 'Accuracy' AS metric, acc.v AS value, printf('%.2f%%', round(acc.v * 100, 2)) AS display FROM acc
+UNION ALL SELECT 'AUC', auc.v, printf('%.2f', round(auc.v, 2)) FROM auc

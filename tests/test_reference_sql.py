@@ -33,7 +33,7 @@ JOBS = {
     "metric_summary": score_jobs.metric_summary,
     "metrics_export": score_jobs.metrics_export,
     "missing_value_report": record_jobs.missing_value_report,
-    "positive_probability": score_jobs.positive_probability_of_default,
+    "positive_probability": score_jobs.positive_probability,
     "predictions_export": score_jobs.predictions_export,
     "preview": record_jobs.preview,
     "project_columns": record_jobs.project_columns,
