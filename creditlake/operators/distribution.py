@@ -57,30 +57,29 @@ def box_stats_from_histogram(hist: DataFrame, group: str) -> DataFrame:
         F.col("_q")[2].alias("q3"),
     )
     iqr = F.col("q3") - F.col("q1")
-    fenced = quart.withColumns(
-        {"_lf": F.col("q1") - 1.5 * iqr, "_uf": F.col("q3") + 1.5 * iqr}
-    )
+    fenced = quart.withColumns({"_lf": F.col("q1") - 1.5 * iqr, "_uf": F.col("q3") + 1.5 * iqr})
+    v, freq = F.col(VALUE), F.col("freq")
+    # One pass over the histogram gives the whisker ends and, for both ways a
+    # whisker can fall (at a data value or held at the box edge), the counts
+    # of values beyond it.
     ends = (
-        hist.join(F.broadcast(fenced.select(VARIABLE, group, "_lf", "_uf")), [VARIABLE, group])
+        hist.join(F.broadcast(fenced.select(VARIABLE, group, "q1", "q3", "_lf", "_uf")), [VARIABLE, group])
         .groupBy(VARIABLE, group)
         .agg(
-            F.min(F.when(F.col(VALUE) >= F.col("_lf"), F.col(VALUE))).alias("_lo"),
-            F.max(F.when(F.col(VALUE) <= F.col("_uf"), F.col(VALUE))).alias("_hi"),
+            F.min(F.when(v >= F.col("_lf"), v)).alias("_lo"),
+            F.max(F.when(v <= F.col("_uf"), v)).alias("_hi"),
+            F.sum(F.when(v < F.col("_lf"), freq).otherwise(0)).alias("_below_fence"),
+            F.sum(F.when(v < F.col("q1"), freq).otherwise(0)).alias("_below_box"),
+            F.sum(F.when(v > F.col("_uf"), freq).otherwise(0)).alias("_above_fence"),
+            F.sum(F.when(v > F.col("q3"), freq).otherwise(0)).alias("_above_box"),
         )
     )
-    whiskers = fenced.join(ends, [VARIABLE, group], "left").withColumns(
-        {
-            "lower_whisker": F.least(F.coalesce(F.col("_lo"), F.col("q1")), F.col("q1")),
-            "upper_whisker": F.greatest(F.coalesce(F.col("_hi"), F.col("q3")), F.col("q3")),
-        }
-    )
-    beyond = (
-        hist.join(F.broadcast(whiskers.select(VARIABLE, group, "lower_whisker", "upper_whisker")), [VARIABLE, group])
-        .where((F.col(VALUE) < F.col("lower_whisker")) | (F.col(VALUE) > F.col("upper_whisker")))
-        .groupBy(VARIABLE, group)
-        .agg(F.sum("freq").alias("outliers"))
-    )
-    return whiskers.join(beyond, [VARIABLE, group], "left").select(
+    low_at_data = F.col("_lo").isNotNull() & (F.col("_lo") <= F.col("q1"))
+    high_at_data = F.col("_hi").isNotNull() & (F.col("_hi") >= F.col("q3"))
+    outliers = F.when(low_at_data, F.col("_below_fence")).otherwise(F.col("_below_box")) + F.when(
+        high_at_data, F.col("_above_fence")
+    ).otherwise(F.col("_above_box"))
+    return fenced.join(ends, [VARIABLE, group], "left").select(
         VARIABLE,
         group,
         "n",
@@ -88,9 +87,9 @@ def box_stats_from_histogram(hist: DataFrame, group: str) -> DataFrame:
         "q1",
         "median",
         "q3",
-        "lower_whisker",
-        "upper_whisker",
-        F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint").alias("outliers"),
+        F.when(low_at_data, F.col("_lo")).otherwise(F.col("q1")).alias("lower_whisker"),
+        F.when(high_at_data, F.col("_hi")).otherwise(F.col("q3")).alias("upper_whisker"),
+        F.coalesce(outliers, F.lit(0)).cast("bigint").alias("outliers"),
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlake.operators.cumulative import descending_running_sums
+from creditlake.sources.storage import materialize
 
 # Most classes accepted in a confusion matrix; its cells are gathered to build the grid.
 MAX_CLASSES = 1_000
@@ -136,7 +137,7 @@ def roc_curve(df: DataFrame, score: Column, label: str = "label", thinned: bool
     dropped points are collinear with their neighbours.
     """
     spark = df.sparkSession
-    counts = score_counts(df, score, label)
+    counts = materialize(score_counts(df, score, label))
     negatives, positives = _totals(counts)
     cum = descending_running_sums(counts, SCORE, ["neg", "pos"], with_next=thinned)
     if thinned:
@@ -161,7 +162,7 @@ def auc_exact(df: DataFrame, score: Column, label: str = "label") -> DataFrame:
     The area is the chance that a random positive outscores a random negative,
     ties counting one half: the trapezoid area under ``roc_curve``.
     """
-    counts = score_counts(df, score, label)
+    counts = materialize(score_counts(df, score, label))
     cum = descending_running_sums(counts, SCORE, ["pos"])
     wins = F.col("neg").cast("double") * (F.col("cum_pos") - F.col("pos") / 2.0)
     return cum.agg(
@@ -195,3 +196,31 @@ def auc_binned_value(df: DataFrame, score: Column, label: str = "label", num_bin
         rawPredictionCol=SCORE, labelCol="_y", metricName="areaUnderROC", numBins=num_bins
     )
     return float(evaluator.evaluate(rows))
+
+
+def calibration_by_band(df: DataFrame, score: Column, label: str = "label", bands: int = 10) -> DataFrame:
+    """Observed default rate against mean predicted probability per probability band.
+
+    Bands are ``bands`` equal slices of [0, 1]; a probability of exactly 1 falls
+    in the top band. One aggregate with map-side combine, one row per band
+    holding rows: ``band_low, band_high, rows, mean_predicted, observed_rate``.
+    """
+    p = score.cast("double")
+    band = F.least(F.floor(p * bands), F.lit(bands - 1)).cast("int")
+    rows = labelled(df, label).select(band.alias("_band"), p.alias("_p"), F.col(label).alias("_y"))
+    return (
+        rows.where(F.col("_p").isNotNull() & ~F.isnan("_p"))
+        .groupBy("_band")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg("_p").alias("mean_predicted"),
+            F.avg((F.col("_y") == 1).cast("double")).alias("observed_rate"),
+        )
+        .select(
+            (F.col("_band") / F.lit(float(bands))).alias("band_low"),
+            ((F.col("_band") + 1) / F.lit(float(bands))).alias("band_high"),
+            F.col("rows").cast("bigint").alias("rows"),
+            "mean_predicted",
+            "observed_rate",
+        )
+    )

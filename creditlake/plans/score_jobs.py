@@ -83,6 +83,12 @@ def positive_probability(spark: SparkSession, root: str) -> DataFrame:
     return scores.select("application_id", "label", p_default_of(scores).alias("p_default"))
 
 
+def calibration_by_band(spark: SparkSession, root: str) -> DataFrame:
+    """Observed default rate against mean P(default) per 0.1-wide probability band."""
+    scores = loan_scores(spark, root)
+    return evaluation.calibration_by_band(scores, p_default_of(scores))
+
+
 def _accuracy_and_auc(scores: DataFrame) -> tuple[float | None, float | None]:
     acc = evaluation.accuracy(scores).first()["accuracy"]
     auc = evaluation.auc_exact(scores, margin(scores)).first()["auc"]

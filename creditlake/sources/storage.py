@@ -106,6 +106,23 @@ def write_partitions(
     )
 
 
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the session names, if any."""
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, when several actions will read it.
+
+    Uses a reliable ``checkpoint()`` into the session's checkpoint folder, which
+    survives the loss of executors. Without a configured folder the DataFrame is
+    returned as it is and each action recomputes it.
+    """
+    if checkpoint_dir(df.sparkSession) is None:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def read_layer(spark: SparkSession, location: str) -> DataFrame:
     """Load a stored layer; a missing location raises instead of returning nothing."""
     if not path_exists(spark, location):

@@ -17,6 +17,7 @@ JOBS = {
     "auc_exact": score_jobs.auc_exact,
     "box_outliers": record_jobs.box_outliers,
     "box_stats": record_jobs.box_stats,
+    "calibration_by_band": score_jobs.calibration_by_band,
     "cast_columns": record_jobs.cast_columns,
     "category_vocabulary": layer_jobs.category_vocabulary,
     "class_names": score_jobs.class_names,
