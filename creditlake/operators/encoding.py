@@ -60,19 +60,24 @@ class Vocabulary:
 
     @classmethod
     def from_frame(cls, vocab: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> "Vocabulary":
-        """Collect a vocabulary table, refusing one too large to be categorical."""
-        sizes = vocab.groupBy("column").count().collect()
-        for row in sizes:
-            if row["count"] > MAX_CATEGORIES:
-                raise ValueError(
-                    f"column {row['column']} has {row['count']} distinct values; "
-                    f"more than {MAX_CATEGORIES} is not a categorical column"
-                )
-        labels: dict[str, list[str]] = {c: [] for c in columns}
-        for row in vocab.orderBy("column", "idx").collect():
-            if row["column"] in labels:
-                labels[row["column"]].append(row["value"])
-        return cls(labels, columns)
+        """Collect a vocabulary table, refusing one too large to be categorical.
+
+        One bounded collect: if every column had at most ``MAX_CATEGORIES``
+        values the table would fit under the limit, so reaching it means some
+        column is too large.
+        """
+        limit = MAX_CATEGORIES * len(columns) + 1
+        rows = vocab.where(F.col("column").isin(list(columns))).limit(limit).collect()
+        labels: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
+        for row in rows:
+            labels[row["column"]].append((row["idx"], row["value"]))
+        too_big = [c for c, v in labels.items() if len(v) > MAX_CATEGORIES]
+        if len(rows) >= limit or too_big:
+            raise ValueError(
+                f"more than {MAX_CATEGORIES} distinct values in {too_big or list(columns)}; "
+                "not a categorical column"
+            )
+        return cls({c: [v for _, v in sorted(items)] for c, items in labels.items()}, columns)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The labels as a ``(column, value, idx)`` table (without counts)."""

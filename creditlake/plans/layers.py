@@ -73,16 +73,19 @@ def build_gold(
     fill: float | None,
     vocabulary: Vocabulary | None = None,
     keep: Sequence[str] = (),
+    encoder: PipelineModel | None = None,
 ) -> tuple[DataFrame, GoldState]:
     """Gold rows with ``features`` as an ML vector, and the fitted state.
 
     Without ``vocabulary`` it is fitted on ``silver``: every non-null value of
-    each categorical column, by falling row count, ties in byte order.
+    each categorical column, by falling row count, ties in byte order. A saved
+    ``encoder`` (with its vocabulary) is applied as it is.
     """
     prepared = prepare_gold(silver)
     if vocabulary is None:
         vocabulary = Vocabulary.from_frame(fit_vocabulary(prepared, CATEGORY_COLUMNS), CATEGORY_COLUMNS)
-    encoder = encoding_model(prepared, vocabulary)
+    if encoder is None:
+        encoder = encoding_model(prepared, vocabulary)
     gold = encoder.transform(prepared).select(*keep, *NUMERIC_FEATURES, "features", LABEL_COLUMN)
     return gold, GoldState(fill, vocabulary, encoder)
 

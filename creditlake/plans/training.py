@@ -156,7 +156,7 @@ def score_records(saved: SavedState, records: DataFrame) -> DataFrame:
     time gives an all-zero block); rows with a null status are scored too.
     """
     silver, _ = build_silver(records, fill=saved.fill)
-    gold, _ = build_gold(silver, saved.fill, vocabulary=saved.vocabulary, keep=RECORD_KEY)
+    gold, _ = build_gold(silver, saved.fill, saved.vocabulary, keep=RECORD_KEY, encoder=saved.encoder)
     return score(saved.model, gold, keep=RECORD_KEY).select(*RECORD_KEY, "p_default", "prediction")
 
 
