@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditlake.operators import encoding, profiling
-from creditlake.plans.layers import build_bronze, build_silver, gold_as_arrays, gold_from_records, run_layers
+from creditlake.plans.layers import (
+    build_bronze,
+    build_silver,
+    gold_as_arrays,
+    gold_from_records,
+    prepare_gold,
+    run_layers,
+)
 from creditlake.schema import CATEGORY_COLUMNS, RAW_SCHEMA
 from creditlake.sources.csv_text import parse_lines
 from creditlake.sources.storage import job_dir, path_exists, read_layer, sink, write_layer
@@ -113,6 +122,28 @@ def one_hot(spark: SparkSession, root: str) -> DataFrame:
     return blocks.select("application_id", "batch_id", *[f"{c}_vec" for c in CATEGORY_COLUMNS])
 
 
+def encoding_pipeline(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Fit indexers, encoders and assembler once, save them, apply them to the same rows.
+
+    The fitted ``PipelineModel`` is stored under the job's folder (``model``) so
+    later runs can load it and encode new rows identically.
+    """
+    silver, _ = build_silver(loan_records(spark, root))
+    prepared = prepare_gold(silver)
+    vocab = _vocabulary(prepared)
+    model = encoding.encoding_model(prepared, vocab)
+    location = out_dir or job_dir(spark, "encoding_pipeline", root)
+    model.write().overwrite().save(f"{location}/model")
+    encoded = model.transform(prepared)
+    return encoded.select(
+        "application_id",
+        "batch_id",
+        *[f"{c}_index" for c in CATEGORY_COLUMNS],
+        *[vector_to_array(F.col(f"{c}_vec")).alias(f"{c}_vec") for c in CATEGORY_COLUMNS],
+        vector_to_array(F.col("features")).alias("features"),
+    )
+
+
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """The gold feature vector of every record, as an array of doubles."""
     gold, _ = gold_from_records(loan_records(spark, root), keep=["application_id", "batch_id"])
