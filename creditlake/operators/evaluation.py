@@ -136,8 +136,12 @@ def roc_curve(df: DataFrame, score: Column, label: str = "label", thinned: bool
     the step into the point differs from the step out of it are kept: the
     dropped points are collinear with their neighbours.
     """
-    spark = df.sparkSession
-    counts = materialize(score_counts(df, score, label))
+    return roc_from_counts(materialize(score_counts(df, score, label)), thinned)
+
+
+def roc_from_counts(counts: DataFrame, thinned: bool = False) -> DataFrame:
+    """``roc_curve`` from a ``score_counts`` table (one row per distinct score)."""
+    spark = counts.sparkSession
     negatives, positives = _totals(counts)
     cum = descending_running_sums(counts, SCORE, ["neg", "pos"], with_next=thinned)
     if thinned:
@@ -162,7 +166,11 @@ def auc_exact(df: DataFrame, score: Column, label: str = "label") -> DataFrame:
     The area is the chance that a random positive outscores a random negative,
     ties counting one half: the trapezoid area under ``roc_curve``.
     """
-    counts = materialize(score_counts(df, score, label))
+    return auc_from_counts(materialize(score_counts(df, score, label)))
+
+
+def auc_from_counts(counts: DataFrame) -> DataFrame:
+    """``auc_exact`` from a ``score_counts`` table."""
     cum = descending_running_sums(counts, SCORE, ["pos"])
     wins = F.col("neg").cast("double") * (F.col("cum_pos") - F.col("pos") / 2.0)
     return cum.agg(

@@ -157,13 +157,12 @@ def publish_results(spark: SparkSession, root: str, out_dir: str | None = None)
 def score_new_applications(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Apply the saved state to loan records and store P(default) per record.
 
-    Scores are written partitioned by batch, replacing only the batches scored.
+    Scores are written partitioned by batch, replacing only the batches scored;
+    the rows of this run are returned (the table also keeps earlier batches).
     """
     saved = _saved(spark, root)
     records = loan_records(spark, root)
     scores = training.score_records(saved, records)
     location = out_dir or job_dir(spark, "scores", root)
     write_partitions(scores, location, "batch_id", sizes=records.groupBy("batch_id").count())
-    stored = read_layer(spark, location)
-    return stored.select("application_id", F.col("batch_id").cast("bigint").alias("batch_id"), "p_default", "prediction")
-
+    return scores.select("application_id", F.col("batch_id").cast("bigint").alias("batch_id"), "p_default", "prediction")

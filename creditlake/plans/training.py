@@ -33,7 +33,7 @@ from creditlake.operators.profiling import require_columns
 from creditlake.operators.sampling import train_test_split
 from creditlake.plans.layers import GoldState, build_gold, build_silver
 from creditlake.schema import LABEL_COLUMN, RECORD_KEY
-from creditlake.sources.storage import path_exists, read_layer, write_layer
+from creditlake.sources.storage import materialize, path_exists, read_layer, write_layer
 
 # Columns the evaluation and distribution steps read from gold.
 EVALUATION_COLUMNS = ["features", LABEL_COLUMN, "loan_int_rate", "loan_percent_income"]
@@ -78,13 +78,14 @@ class TrainingRun:
         """Every evaluation and explanation table of the run."""
         confusion = evaluation.confusion_matrix(self.scored)
         report = evaluation.class_report(confusion)
+        counts = materialize(evaluation.score_counts(self.scored, F.col("p_default")))
         return {
             "confusion_matrix": confusion,
             "class_report": report,
             "report_averages": evaluation.report_averages(report),
-            "roc_curve": evaluation.roc_curve(self.scored, F.col("p_default")),
-            "roc_thinned": evaluation.roc_curve(self.scored, F.col("p_default"), thinned=True),
-            "auc_exact": evaluation.auc_exact(self.scored, F.col("p_default")),
+            "roc_curve": evaluation.roc_from_counts(counts),
+            "roc_thinned": evaluation.roc_from_counts(counts, thinned=True),
+            "auc_exact": evaluation.auc_from_counts(counts),
             "coefficients": self.ranked(),
             "box_stats": distribution.box_stats(self.gold, BOX_VARIABLES, LABEL_COLUMN),
         }

@@ -107,8 +107,18 @@ def write_partitions(
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder the session names, if any.
+
+    A folder named only in the session's ``spark.checkpoint.dir`` setting is
+    handed to the context, so ``checkpoint()`` writes where the cluster says.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        spark.sparkContext.setCheckpointDir(named)
+    return named
 
 
 def materialize(df: DataFrame) -> DataFrame:
