@@ -34,8 +34,8 @@ def confusion_matrix(df: DataFrame, label: str = "label", prediction: str = "pre
     spark = df.sparkSession
     counts = (
         labelled(df, label)
-        .where(F.col(prediction).isNotNull())
-        .groupBy(F.col(label).cast("int").alias("actual"), F.col(prediction).cast("int").alias("predicted"))
+        .where(F.col(prediction).isNotNull() & ~F.isnan(F.col(prediction).cast("double")))
+        .groupBy(F.col(label).try_cast("int").alias("actual"), F.col(prediction).try_cast("int").alias("predicted"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
     cells = counts.limit(MAX_CLASSES * MAX_CLASSES + 1).collect()
