@@ -110,6 +110,52 @@ def default_rate_by_category(df: DataFrame, columns: Sequence[str], status: str
     )
 
 
+def default_rate_by(df: DataFrame, group: str, status: str = "loan_status") -> DataFrame:
+    """``(group, loans, defaults, default_rate)`` per value of one column.
+
+    Rows with a null status are left out. Partial aggregation makes a hot
+    value (a branch holding a large share of all loans) cost one counter per task.
+    """
+    return (
+        df.where(F.col(status).isNotNull())
+        .groupBy(group)
+        .agg(F.count(F.lit(1)).alias("loans"), F.count_if(F.col(status) == 1).alias("defaults"))
+        .select(
+            group,
+            F.col("loans").cast("bigint").alias("loans"),
+            F.col("defaults").cast("bigint").alias("defaults"),
+            (F.col("defaults") / F.col("loans")).alias("default_rate"),
+        )
+    )
+
+
+def arrival_delays(
+    df: DataFrame, group: str, applied: str = "applied_at", received: str = "received_at", late_days: float = 20.0
+) -> DataFrame:
+    """``(group, rows, late_rows, late_share, max_delay_days)`` per value of ``group``.
+
+    The delay is the time from application to arrival, in days; a row is late
+    when it arrives more than ``late_days`` after its application.
+    """
+    delay = (F.unix_micros(F.col(received)) - F.unix_micros(F.col(applied))) / F.lit(86_400_000_000.0)
+    return (
+        df.select(group, delay.alias("_delay"))
+        .groupBy(group)
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("_delay") > late_days).alias("late_rows"),
+            F.max("_delay").alias("max_delay_days"),
+        )
+        .select(
+            group,
+            F.col("rows").cast("bigint").alias("rows"),
+            F.col("late_rows").cast("bigint").alias("late_rows"),
+            (F.col("late_rows") / F.col("rows")).alias("late_share"),
+            "max_delay_days",
+        )
+    )
+
+
 def fingerprint(df: DataFrame) -> DataFrame:
     """One row: row count and two order-insensitive 64-bit row-hash sums.
 

@@ -103,6 +103,16 @@ def default_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
     return profiling.default_rate_by_category(loan_records(spark, root), PROFILED_CATEGORIES, STATUS_COLUMN)
 
 
+def default_rate_by_branch(spark: SparkSession, root: str) -> DataFrame:
+    """Loans, defaults and default rate per originating branch."""
+    return profiling.default_rate_by(loan_records(spark, root), "branch_code", STATUS_COLUMN)
+
+
+def intake_latency_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Per intake batch: rows, rows arriving over 20 days after application, largest delay."""
+    return profiling.arrival_delays(loan_records(spark, root), "batch_id", late_days=20.0)
+
+
 def schema_report(spark: SparkSession, root: str) -> DataFrame:
     """Position, name, type and nullability of each stored column."""
     return profiling.schema_report(loan_records(spark, root))

@@ -24,6 +24,8 @@ JOBS = {
     "class_report": score_jobs.class_report,
     "confusion_matrix": score_jobs.confusion_matrix,
     "default_rate_by_category": record_jobs.default_rate_by_category,
+    "default_rate_by_branch": record_jobs.default_rate_by_branch,
+    "intake_latency_by_batch": record_jobs.intake_latency_by_batch,
     "fill_category": record_jobs.fill_category,
     "fill_numeric": record_jobs.fill_numeric,
     "impute_median": record_jobs.impute_median,
