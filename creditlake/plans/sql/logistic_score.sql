@@ -12,5 +12,5 @@ WITH g AS (
 SELECT application_id, margin,
        1.0 - 1.0 / (1.0 + exp(-margin)) AS p_repaid,
        1.0 / (1.0 + exp(-margin)) AS p_default,
-       CASE WHEN 1.0 / (1.0 + exp(-margin)) > 0.5 THEN 1.0 ELSE 0.0 END AS prediction
+       CAST(CASE WHEN 1.0 / (1.0 + exp(-margin)) > 0.5 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS prediction
 FROM m

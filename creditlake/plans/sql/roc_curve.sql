@@ -6,10 +6,10 @@ c AS (SELECT score, count(*) FILTER (WHERE label = 0) AS neg, count(*) FILTER (W
 tot AS (SELECT sum(neg) AS n, sum(pos) AS p FROM c),
 pts AS (
   SELECT score AS threshold,
-         sum(neg) OVER (ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS fp,
-         sum(pos) OVER (ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS tp
+         CAST(sum(neg) OVER (ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS BIGINT) AS fp,
+         CAST(sum(pos) OVER (ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS BIGINT) AS tp
   FROM c
-  UNION ALL SELECT CAST('Infinity' AS DOUBLE), 0, 0
+  UNION ALL SELECT CAST('Infinity' AS DOUBLE), CAST(0 AS BIGINT), CAST(0 AS BIGINT)
 )
 SELECT threshold, fp, tp,
        CASE WHEN n > 0 THEN fp / n END AS fpr,

@@ -53,3 +53,23 @@ def assert_same(spark_df, sql: str, folder: str) -> None:
         raise AssertionError(
             f"{sum(a.values())} vs {sum(b.values())} rows; only in Spark {only_spark}; only in SQL {only_sql}"
         )
+
+
+DUCKDB_TYPES = {
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "double": "DOUBLE",
+    "string": "VARCHAR",
+    "boolean": "BOOLEAN",
+    "timestamp": "TIMESTAMP WITH TIME ZONE",
+    "array<double>": "DOUBLE[]",
+}
+
+
+def assert_same_types(spark_df, sql: str, folder: str) -> None:
+    """The SQL's DuckDB column types correspond to the DataFrame's Spark types."""
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    got = [DUCKDB_TYPES.get(f.dataType.simpleString(), f.dataType.simpleString()) for f in spark_df.schema.fields]
+    assert got == [str(t) for t in con.sql(sql).types]

@@ -10,7 +10,7 @@ import pytest
 
 from creditlake.plans import layer_jobs, model_jobs, record_jobs, score_jobs
 from creditlake.plans.reference_sql import reference_sql
-from tests.compare import assert_same
+from tests.compare import assert_same, assert_same_types
 
 JOBS = {
     "accuracy": score_jobs.accuracy,
@@ -61,3 +61,9 @@ def test_every_sql_has_a_job():
 def test_job_matches_reference_sql(spark, data_dir, folder, name):
     root = f"{data_dir}/{folder}"
     assert_same(JOBS[name](spark, root), SQL[name], root)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_reference_sql_types(spark, data_dir, name):
+    root = f"{data_dir}/sf0.001"
+    assert_same_types(JOBS[name](spark, root), SQL[name], root)
