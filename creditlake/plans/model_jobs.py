@@ -50,14 +50,19 @@ def _run(spark: SparkSession, root: str, out_dir: str | None = None) -> tuple[tr
     return run, work
 
 
-def _saved(spark: SparkSession, root: str) -> training.SavedState:
-    """The saved state for this input, training first when it is missing or stale."""
+def _fresh(spark: SparkSession, root: str) -> bool:
+    """True when the saved state was fitted on the current input files."""
     state_dir = _state_dir(spark, root)
     current = input_signature(spark, table_path(root, LOAN_RECORDS))
-    fresh = path_exists(spark, f"{state_dir}/signature") and (
+    return path_exists(spark, f"{state_dir}/signature") and (
         read_layer(spark, f"{state_dir}/signature").first()["signature"] == current
     )
-    if not fresh:
+
+
+def _saved(spark: SparkSession, root: str) -> training.SavedState:
+    """The saved state for this input, training first when it is missing or stale."""
+    state_dir = _state_dir(spark, root)
+    if not _fresh(spark, root):
         run, _ = _run(spark, root)
         run.release()
     return training.load_state(spark, state_dir)
@@ -145,8 +150,17 @@ def train_evaluate(spark: SparkSession, root: str, out_dir: str | None = None) -
 
 
 def publish_results(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """One training run published as predictions, metrics and ranked coefficients tables."""
-    run, work = _run(spark, root, out_dir)
+    """One training run published as predictions, metrics and ranked coefficients tables.
+
+    The run saved for the current input is replayed (same model, same test rows)
+    when there is one; otherwise the model is trained first.
+    """
+    if _fresh(spark, root):
+        work = out_dir or job_dir(spark, "publish_results", root)
+        saved = training.load_state(spark, _state_dir(spark, root))
+        run = training.replay(spark, loan_records(spark, root), work, saved)
+    else:
+        run, work = _run(spark, root, out_dir)
     try:
         paths = training.publish(run, f"{work}/published")
     finally:

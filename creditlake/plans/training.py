@@ -114,6 +114,24 @@ def train(spark: SparkSession, records: DataFrame, work_dir: str, seed: int = 42
     return TrainingRun(spark, gold, train_rows, test_rows, model, names, state, scored)
 
 
+def replay(spark: SparkSession, records: DataFrame, work_dir: str, saved: "SavedState", seed: int = 42) -> TrainingRun:
+    """The run that produced ``saved``, rebuilt without fitting again.
+
+    Gold is rebuilt with the saved fill and encoder and split by the same key
+    hash, so the training and test rows and the model are those of the run that
+    saved the state; only the test side is scored again.
+    """
+    silver, _ = build_silver(records, fill=saved.fill)
+    gold, state = build_gold(silver, saved.fill, saved.vocabulary, keep=RECORD_KEY, encoder=saved.encoder)
+    write_layer(gold, f"{work_dir}/gold")
+    gold = read_layer(spark, f"{work_dir}/gold")
+    require_columns(gold, EVALUATION_COLUMNS, "evaluation")
+    known = gold.where(F.col(LABEL_COLUMN).isNotNull())
+    train_rows, test_rows = train_test_split(known, RECORD_KEY, 0.7, seed)
+    scored = score(saved.model, test_rows, keep=[*RECORD_KEY, LABEL_COLUMN]).persist(StorageLevel.MEMORY_AND_DISK)
+    return TrainingRun(spark, gold, train_rows, test_rows, saved.model, slot_names(gold), state, scored)
+
+
 def save_state(run: TrainingRun, state_dir: str) -> None:
     """Save the model, encoding pipeline, vocabularies and employment fill."""
     run.model.write().overwrite().save(f"{state_dir}/model")

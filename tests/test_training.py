@@ -84,3 +84,22 @@ def test_saved_state_scores_like_the_run(run, spark, scratch):
     again = saved.model.transform(run.test).select(vector_to_array("probability")[1].alias("p")).collect()
     first = run.model.transform(run.test).select(vector_to_array("probability")[1].alias("p")).collect()
     assert [r.p for r in again] == [r.p for r in first]
+
+
+def test_replay_reproduces_the_run(run, spark, data_dir, scratch):
+    state_dir = f"{scratch}/state_replay"
+    training.save_state(run, state_dir)
+    saved = training.load_state(spark, state_dir)
+    again = training.replay(spark, loan_records(spark, f"{data_dir}/sf0.01"), f"{scratch}/replay", saved)
+    try:
+        first = sorted((r.application_id, r.batch_id, r.p_default) for r in run.scored.collect())
+        second = sorted((r.application_id, r.batch_id, r.p_default) for r in again.scored.collect())
+        assert first == second
+        exact = [evaluation.auc_exact(r.scored, F.col("margin")).first().auc for r in (run, again)]
+        assert exact[0] == exact[1]
+        binned = [dict(m.collect()) for m in (run.metrics(), again.metrics())]
+        assert binned[0]["Accuracy"] == binned[1]["Accuracy"]
+        # The binned evaluator groups sorted points per partition, so it may move slightly.
+        assert abs(binned[0]["AUC"] - binned[1]["AUC"]) < 0.002
+    finally:
+        again.release()
