@@ -141,9 +141,12 @@ def roc_curve(df: DataFrame, score: Column, label: str = "label", thinned: bool
 
 def roc_from_counts(counts: DataFrame, thinned: bool = False) -> DataFrame:
     """``roc_curve`` from a ``score_counts`` table (one row per distinct score)."""
-    spark = counts.sparkSession
     negatives, positives = _totals(counts)
     cum = descending_running_sums(counts, SCORE, ["neg", "pos"], with_next=thinned)
+    return _roc_points(cum, negatives, positives, thinned)
+
+
+def _roc_points(cum: DataFrame, negatives: int, positives: int, thinned: bool) -> DataFrame:
     if thinned:
         first = (F.col("cum_neg") == F.col("neg")) & (F.col("cum_pos") == F.col("pos"))
         last = F.col("next_neg").isNull()
@@ -154,24 +157,13 @@ def roc_from_counts(counts: DataFrame, thinned: bool = False) -> DataFrame:
         F.col("cum_neg").cast("bigint").alias("fp"),
         F.col("cum_pos").cast("bigint").alias("tp"),
     )
-    origin = spark.createDataFrame([(float("inf"), 0, 0)], "threshold double, fp bigint, tp bigint")
+    origin = cum.sparkSession.createDataFrame([(float("inf"), 0, 0)], "threshold double, fp bigint, tp bigint")
     return origin.unionByName(points).select(
         "threshold", "fp", "tp", _rate(F.col("fp"), negatives).alias("fpr"), _rate(F.col("tp"), positives).alias("tpr")
     )
 
 
-def auc_exact(df: DataFrame, score: Column, label: str = "label") -> DataFrame:
-    """One row: ``positives``, ``negatives`` and the exact area under the ROC curve.
-
-    The area is the chance that a random positive outscores a random negative,
-    ties counting one half: the trapezoid area under ``roc_curve``.
-    """
-    return auc_from_counts(materialize(score_counts(df, score, label)))
-
-
-def auc_from_counts(counts: DataFrame) -> DataFrame:
-    """``auc_exact`` from a ``score_counts`` table."""
-    cum = descending_running_sums(counts, SCORE, ["pos"])
+def _auc_from_cumulative(cum: DataFrame) -> DataFrame:
     wins = F.col("neg").cast("double") * (F.col("cum_pos") - F.col("pos") / 2.0)
     return cum.agg(
         F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("positives"),
@@ -187,6 +179,31 @@ def auc_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
+def roc_and_auc(counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ROC curve, the thinned curve and the exact AUC from one pass of running sums."""
+    negatives, positives = _totals(counts)
+    cum = materialize(descending_running_sums(counts, SCORE, ["neg", "pos"], with_next=True))
+    return (
+        _roc_points(cum, negatives, positives, False),
+        _roc_points(cum, negatives, positives, True),
+        _auc_from_cumulative(cum),
+    )
+
+
+def auc_exact(df: DataFrame, score: Column, label: str = "label") -> DataFrame:
+    """One row: ``positives``, ``negatives`` and the exact area under the ROC curve.
+
+    The area is the chance that a random positive outscores a random negative,
+    ties counting one half: the trapezoid area under ``roc_curve``.
+    """
+    return auc_from_counts(materialize(score_counts(df, score, label)))
+
+
+def auc_from_counts(counts: DataFrame) -> DataFrame:
+    """``auc_exact`` from a ``score_counts`` table."""
+    return _auc_from_cumulative(descending_running_sums(counts, SCORE, ["pos"]))
+
+
 def auc_binned_value(df: DataFrame, score: Column, label: str = "label", num_bins: int = 1000) -> float | None:
     """Area under ROC from MLlib's evaluator, which down-samples the curve to ``num_bins`` bins.
 

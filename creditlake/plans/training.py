@@ -79,13 +79,14 @@ class TrainingRun:
         confusion = evaluation.confusion_matrix(self.scored)
         report = evaluation.class_report(confusion)
         counts = materialize(evaluation.score_counts(self.scored, F.col("p_default")))
+        roc, thinned, auc = evaluation.roc_and_auc(counts)
         return {
             "confusion_matrix": confusion,
             "class_report": report,
             "report_averages": evaluation.report_averages(report),
-            "roc_curve": evaluation.roc_from_counts(counts),
-            "roc_thinned": evaluation.roc_from_counts(counts, thinned=True),
-            "auc_exact": evaluation.auc_from_counts(counts),
+            "roc_curve": roc,
+            "roc_thinned": thinned,
+            "auc_exact": auc,
             "coefficients": self.ranked(),
             "box_stats": distribution.box_stats(self.gold, BOX_VARIABLES, LABEL_COLUMN),
         }

@@ -100,3 +100,13 @@ def test_roc_is_monotone_on_random_scores(spark):
     tps = [r.tp for r in roc]
     assert fps == sorted(fps) and tps == sorted(tps)
     assert roc[-1].fpr == 1.0 and roc[-1].tpr == 1.0
+
+
+def test_shared_running_sums_give_the_same_tables(scored):
+    counts = evaluation.score_counts(scored, F.col("score"))
+    roc, thinned, auc = evaluation.roc_and_auc(counts)
+    assert sorted(map(tuple, roc.collect())) == sorted(map(tuple, evaluation.roc_curve(scored, F.col("score")).collect()))
+    assert sorted(map(tuple, thinned.collect())) == sorted(
+        map(tuple, evaluation.roc_curve(scored, F.col("score"), thinned=True).collect())
+    )
+    assert auc.first().auc == pytest.approx(20.5 / 24)
