@@ -104,12 +104,18 @@ def top_coefficients(ranked: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("rank", "feature", "coefficient")
 
 
-def risk_factors(coefficients: DataFrame, categories: Sequence[str]) -> DataFrame:
+def risk_factors(
+    coefficients: DataFrame, categories: Sequence[str], derived: Mapping[str, str] | None = None
+) -> DataFrame:
     """``(feature, source_column, direction)``: raises, lowers or none by the weight's sign.
 
-    A one-hot slot ``<column>_vec_<value>`` comes from its categorical column.
+    A one-hot slot ``<column>_vec_<value>`` comes from its categorical column; a
+    slot in ``derived`` (a flag built from another column) from that column;
+    any other slot from the column of the same name.
     """
     source = F.col("feature")
+    for slot, column in (derived or {}).items():
+        source = F.when(F.col("feature") == slot, F.lit(column)).otherwise(source)
     for c in sorted(categories, key=len, reverse=True):
         source = F.when(F.col("feature").startswith(f"{c}_vec_"), F.lit(c)).otherwise(source)
     direction = (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from creditlake.operators import model as lr
 from creditlake.plans import training
-from creditlake.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES
+from creditlake.schema import CATEGORY_COLUMNS, HOME_OWNER_FLAG, HOUSING_COLUMN, NUMERIC_FEATURES
 from creditlake.sources.storage import job_dir, path_exists, read_layer, write_layer, write_partitions
 from creditlake.sources.tables import LOAN_RECORDS, loan_records, table_path
 
@@ -106,7 +106,7 @@ def top_coefficients(spark: SparkSession, root: str) -> DataFrame:
 
 def risk_factors(spark: SparkSession, root: str) -> DataFrame:
     """For each slot, whether the fitted weight raises or lowers default risk."""
-    return lr.risk_factors(_coefficients(spark, root), CATEGORY_COLUMNS)
+    return lr.risk_factors(_coefficients(spark, root), CATEGORY_COLUMNS, {HOME_OWNER_FLAG: HOUSING_COLUMN})
 
 
 def coefficients_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

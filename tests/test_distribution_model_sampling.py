@@ -70,6 +70,11 @@ def test_rank_and_top_coefficients(spark):
     assert [r.coefficient for r in top] == [-2.0, 2.0]
     risk = {r.feature: r.direction for r in model.risk_factors(coef, []).collect()}
     assert risk == {"a": "raises", "b": "lowers", "c": "raises", "d": "none"}
+    named = spark.createDataFrame(
+        [(0, "age", 0.1), (1, "owner_flag", -0.3), (2, "grade_vec_A", 0.2)], "slot int, feature string, coefficient double"
+    )
+    sources = {r.feature: r.source_column for r in model.risk_factors(named, ["grade"], {"owner_flag": "housing"}).collect()}
+    assert sources == {"age": "age", "owner_flag": "housing", "grade_vec_A": "grade"}
 
 
 def test_split_is_disjoint_covering_and_partition_free(spark):
