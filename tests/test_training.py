@@ -18,6 +18,11 @@ def newton_logistic(x: np.ndarray, y: np.ndarray, iterations: int = 60) -> np.nd
     Constant columns are dropped and the Hessian is pseudo-inverted, so the
     collinear one-hot blocks do not matter: only probabilities are compared.
     """
+    return newton_fit(x, y, iterations)[0]
+
+
+def newton_fit(x: np.ndarray, y: np.ndarray, iterations: int = 60) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Probabilities, weights on standardised kept columns, and the kept-column mask."""
     sd = x.std(axis=0)
     keep = sd > 0
     z = (x[:, keep] - x[:, keep].mean(axis=0)) / sd[keep]
@@ -28,7 +33,7 @@ def newton_logistic(x: np.ndarray, y: np.ndarray, iterations: int = 60) -> np.nd
         grad = z.T @ (y - p)
         hess = (z * (p * (1 - p))[:, None]).T @ z
         w = w + np.linalg.pinv(hess, rcond=1e-12) @ grad
-    return 1.0 / (1.0 + np.exp(-(z @ w)))
+    return 1.0 / (1.0 + np.exp(-(z @ w))), w[1:], keep
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +108,16 @@ def test_replay_reproduces_the_run(run, spark, data_dir, scratch):
         assert abs(binned[0]["AUC"] - binned[1]["AUC"]) < 0.002
     finally:
         again.release()
+
+
+def test_numeric_weight_signs_match_maximum_likelihood(run):
+    rows = run.train.select(vector_to_array("features").alias("f"), "label").collect()
+    x = np.array([r.f for r in rows], dtype=float)
+    y = np.array([r.label for r in rows], dtype=float)
+    _, w, keep = newton_fit(x, y)
+    full = np.zeros(x.shape[1])
+    full[keep] = w
+    ours = run.model.coefficients.toArray()
+    for slot in range(8):
+        if abs(full[slot]) > 0.05:
+            assert np.sign(ours[slot]) == np.sign(full[slot]), (slot, ours[slot], full[slot])
