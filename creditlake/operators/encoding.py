@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creditlake.operators.quantiles import median_value
 from creditlake.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES
 
 # Largest vocabulary accepted for one column. The vocabulary is collected to the
@@ -88,6 +89,72 @@ class Vocabulary:
         return sum(len(v) for v in self.labels.values())
 
 
+# Most distinct values of the median column gathered with the vocabularies; a
+# column with more is left to ``percentile_disc`` in a pass of its own.
+MAX_MEDIAN_VALUES = 100_000
+
+
+def fit_vocabulary_and_median(
+    df: DataFrame, columns: Sequence[str], median_column: str
+) -> tuple[Vocabulary, float | None]:
+    """Vocabularies of ``columns`` and the exact lower median of ``median_column``, in one scan.
+
+    One aggregate counts rows per (column, value) for the categories and per
+    distinct number for the median column (null and NaN left out). The small
+    result is gathered: vocabularies are ordered by falling count then byte
+    order, and the median is the value at position ceil(n/2) of the sorted
+    numbers. When the median column has too many distinct values to gather,
+    the median comes from ``percentile_disc`` instead.
+    """
+    entries = [
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"), F.lit(None).cast("double").alias("number"))
+        for c in columns
+    ]
+    number = F.col(median_column).try_cast("double")
+    entries.append(
+        F.struct(
+            F.lit(median_column).alias("column"),
+            F.lit(None).cast("string").alias("value"),
+            F.when(~F.isnan(number), number).alias("number"),
+        )
+    )
+    counts = (
+        df.select(F.explode(F.array(*entries)).alias("e"))
+        .select("e.*")
+        .where(F.col("value").isNotNull() | F.col("number").isNotNull())
+        .groupBy("column", "value", "number")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    limit = MAX_CATEGORIES * len(columns) + MAX_MEDIAN_VALUES + 1
+    gathered = counts.limit(limit).collect()
+    if len(gathered) >= limit:
+        # Too many values to gather at once: one pass for each part instead.
+        return Vocabulary.from_frame(fit_vocabulary(df, columns), columns), median_value(df, median_column)
+    labels: dict[str, list[tuple[int, bytes, str]]] = {c: [] for c in columns}
+    numbers: list[tuple[float, int]] = []
+    for row in gathered:
+        if row["column"] == median_column and row["value"] is None:
+            numbers.append((row["number"], row["rows"]))
+        elif row["column"] in labels:
+            labels[row["column"]].append((-row["rows"], row["value"].encode("utf-8"), row["value"]))
+    too_big = [c for c, v in labels.items() if len(v) > MAX_CATEGORIES]
+    if too_big:
+        raise ValueError(f"more than {MAX_CATEGORIES} distinct values in {too_big}; not a categorical column")
+    vocab = Vocabulary({c: [v for _, _, v in sorted(items)] for c, items in labels.items()}, columns)
+    if len(numbers) > MAX_MEDIAN_VALUES:
+        return vocab, median_value(df, median_column)
+    numbers.sort()
+    total = sum(n for _, n in numbers)
+    if total == 0:
+        return vocab, None
+    target, seen = (total + 1) // 2, 0
+    for value, n in numbers:
+        seen += n
+        if seen >= target:
+            return vocab, float(value)
+    return vocab, None
+
+
 def indexers(vocab: Vocabulary, suffix: str = "_index") -> list[StringIndexerModel]:
     """One StringIndexerModel per column; null and unseen values get index k."""
     return [

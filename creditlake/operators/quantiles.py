@@ -26,7 +26,7 @@ _V = "_median_input"
 
 
 def _values(df: DataFrame, column: str) -> DataFrame:
-    return df.select(null_nan(F.col(column).cast("double")).alias(_V))
+    return df.select(null_nan(F.col(column).try_cast("double")).alias(_V))
 
 
 def lower_median(df: DataFrame, column: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.operators.cleaning import cast_columns, fill_category, fill_numeric, fill_value, membership_flag
-from creditlake.operators.encoding import Vocabulary, encoding_model, fit_vocabulary
+from creditlake.operators.encoding import Vocabulary, encoding_model, fit_vocabulary, fit_vocabulary_and_median
 from creditlake.operators.quantiles import median_value
 from creditlake.schema import CATEGORY_COLUMNS, EMPLOYMENT_COLUMN, LABEL_COLUMN, NUMERIC_FEATURES, STATUS_COLUMN
 from creditlake.sources.csv_text import parse_lines
@@ -95,12 +95,27 @@ def gold_as_arrays(gold: DataFrame) -> DataFrame:
     return gold.withColumn("features", vector_to_array(F.col("features")))
 
 
+def fit_state(records: DataFrame) -> tuple[float | None, Vocabulary]:
+    """The employment fill (exact lower median) and the category vocabularies, in one scan.
+
+    Silver leaves the categorical columns as they are, so fitting both on the
+    records gives the same state as fitting the median on bronze and the
+    vocabularies on silver.
+    """
+    vocabulary, fill = fit_vocabulary_and_median(records, CATEGORY_COLUMNS, EMPLOYMENT_COLUMN)
+    return fill, vocabulary
+
+
 def gold_from_records(
     records: DataFrame, keep: Sequence[str] = ("application_id",), relative_error: float = 0.0
 ) -> tuple[DataFrame, GoldState]:
     """Silver and gold rules applied to loan records in one plan (vector features)."""
-    silver, fill = build_silver(records, relative_error=relative_error)
-    return build_gold(silver, fill, keep=keep)
+    if relative_error > 0:
+        silver, fill = build_silver(records, relative_error=relative_error)
+        return build_gold(silver, fill, keep=keep)
+    fill, vocabulary = fit_state(records)
+    silver, _ = build_silver(records, fill=fill)
+    return build_gold(silver, fill, vocabulary, keep=keep)
 
 
 @dataclass
@@ -123,11 +138,12 @@ def run_layers(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[Dat
     bronze = read_layer(spark, bronze_path)
     rows = bronze.count()
 
-    silver, fill = build_silver(bronze)
+    fill, vocabulary = fit_state(bronze)
+    silver, _ = build_silver(bronze, fill=fill)
     write_layer(silver, silver_path)
     silver = read_layer(spark, silver_path)
 
-    gold, state = build_gold(silver, fill)
+    gold, state = build_gold(silver, fill, vocabulary)
     write_layer(gold, gold_path)
     gold = read_layer(spark, gold_path)
 

@@ -31,7 +31,7 @@ from creditlake.operators.model import (
 )
 from creditlake.operators.profiling import require_columns
 from creditlake.operators.sampling import train_test_split
-from creditlake.plans.layers import GoldState, build_gold, build_silver
+from creditlake.plans.layers import GoldState, build_gold, build_silver, fit_state
 from creditlake.schema import LABEL_COLUMN, RECORD_KEY
 from creditlake.sources.storage import materialize, path_exists, read_layer, write_layer
 
@@ -101,8 +101,9 @@ def train(spark: SparkSession, records: DataFrame, work_dir: str, seed: int = 42
     Gold is written to ``<work_dir>/gold`` and reread, so the fit starts from
     stored Parquet rather than from the raw records' lineage.
     """
-    silver, fill = build_silver(records)
-    gold, state = build_gold(silver, fill, keep=RECORD_KEY)
+    fill, vocabulary = fit_state(records)
+    silver, _ = build_silver(records, fill=fill)
+    gold, state = build_gold(silver, fill, vocabulary, keep=RECORD_KEY)
     write_layer(gold, f"{work_dir}/gold")
     gold = read_layer(spark, f"{work_dir}/gold")
     require_columns(gold, EVALUATION_COLUMNS, "training")
