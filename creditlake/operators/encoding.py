@@ -30,9 +30,6 @@ from creditlake.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES
 # more distinct values than this is not categorical and is rejected loudly.
 MAX_CATEGORIES = 10_000
 
-VOCABULARY_SCHEMA = "column string, value string, idx int, rows bigint"
-
-
 def fit_vocabulary(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """``(column, value, idx, rows)`` for every non-null value of every column.
 
