@@ -29,24 +29,52 @@ def labelled(df: DataFrame, label: str = "label") -> DataFrame:
     return df.where(F.col(label).isNotNull())
 
 
-def confusion_matrix(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """``(actual, predicted, count)`` for every pair of classes, zero cells included."""
-    spark = df.sparkSession
+def _cells(df: DataFrame, label: str, prediction: str) -> list:
+    """Row counts per (actual, predicted) over labelled rows; predicted is null when unusable."""
+    p = F.col(prediction)
+    usable = p.isNotNull() & ~F.isnan(p.cast("double"))
     counts = (
         labelled(df, label)
-        .where(F.col(prediction).isNotNull() & ~F.isnan(F.col(prediction).cast("double")))
-        .groupBy(F.col(label).try_cast("int").alias("actual"), F.col(prediction).try_cast("int").alias("predicted"))
+        .groupBy(
+            F.col(label).try_cast("int").alias("actual"),
+            F.when(usable, p.try_cast("int")).alias("predicted"),
+            (usable & (p.cast("double") == F.col(label).cast("double"))).alias("hit"),
+        )
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    cells = counts.limit(MAX_CLASSES * MAX_CLASSES + 1).collect()
-    classes = sorted({r["actual"] for r in cells} | {r["predicted"] for r in cells})
+    cells = counts.limit(2 * MAX_CLASSES * MAX_CLASSES + 1).collect()
+    if len(cells) > 2 * MAX_CLASSES * MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} classes; not a classification result")
+    return cells
+
+
+def _grid(spark, cells: list) -> DataFrame:
+    usable = [r for r in cells if r["predicted"] is not None]
+    classes = sorted({r["actual"] for r in usable} | {r["predicted"] for r in usable})
     if len(classes) > MAX_CLASSES:
         raise ValueError(f"more than {MAX_CLASSES} classes; not a classification result")
-    found = {(r["actual"], r["predicted"]): r["count"] for r in cells}
+    found: dict = {}
+    for r in usable:
+        found[(r["actual"], r["predicted"])] = found.get((r["actual"], r["predicted"]), 0) + r["count"]
     grid = [(a, p, int(found.get((a, p), 0))) for a in classes for p in classes]
     return spark.createDataFrame(grid, "actual int, predicted int, count bigint")
 
 
+def confusion_matrix(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """``(actual, predicted, count)`` for every pair of classes, zero cells included."""
+    return _grid(df.sparkSession, _cells(df, label, prediction))
+
+
+def confusion_and_accuracy(
+    df: DataFrame, label: str = "label", prediction: str = "prediction"
+) -> tuple[DataFrame, int, int]:
+    """The confusion matrix and accuracy's ``n`` and ``correct`` from one aggregate pass."""
+    cells = _cells(df, label, prediction)
+    n = sum(r["count"] for r in cells)
+    correct = sum(r["count"] for r in cells if r["hit"])
+    return _grid(df.sparkSession, cells), n, correct
+
+
 def _ratio(num: Column, den: Column) -> Column:
     return F.when(den > 0, num.cast("double") / den).otherwise(F.lit(0.0))
 

@@ -108,10 +108,10 @@ def metric_summary(spark: SparkSession, root: str) -> DataFrame:
 def holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """One row: confusion counts, accuracy, both AUCs and F1 per class."""
     scores = loan_scores(spark, root)
-    cm = evaluation.confusion_matrix(scores)
+    cm, n, correct = evaluation.confusion_and_accuracy(scores)
     cells = {(r["actual"], r["predicted"]): r["count"] for r in cm.collect()}
     f1 = {r["class"]: r["f1"] for r in evaluation.class_report(cm).collect()}
-    acc = evaluation.accuracy(scores).first()["accuracy"]
+    acc = correct / n if n else None
     exact = evaluation.auc_exact(scores, p_default_of(scores)).first()["auc"]
     binned = evaluation.auc_binned_value(scores, margin(scores))
     row = (

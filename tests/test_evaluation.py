@@ -110,3 +110,14 @@ def test_shared_running_sums_give_the_same_tables(scored):
         map(tuple, evaluation.roc_curve(scored, F.col("score"), thinned=True).collect())
     )
     assert auc.first().auc == pytest.approx(20.5 / 24)
+
+
+def test_confusion_and_accuracy_in_one_pass(spark):
+    df = spark.createDataFrame(
+        [(0, 0.0), (1, 1.0), (1, None), (None, 1.0), (0, float("nan")), (1, 0.0)], "label int, prediction double"
+    )
+    cm, n, correct = evaluation.confusion_and_accuracy(df)
+    acc = evaluation.accuracy(df).first()
+    assert (n, correct) == (acc.n, acc.correct)
+    assert sorted(map(tuple, cm.collect())) == sorted(map(tuple, evaluation.confusion_matrix(df).collect()))
+    assert sum(r["count"] for r in cm.collect()) == 3
