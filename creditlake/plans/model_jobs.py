@@ -21,18 +21,17 @@ from creditlake.sources.tables import LOAN_RECORDS, loan_records, table_path
 
 
 def input_signature(spark: SparkSession, path: str) -> str:
-    """Sizes and modification times of every file under ``path`` (one listing, no scan)."""
+    """Size, file count and modification time of ``path``, from one file-system summary.
+
+    The summary is computed JVM-side in one call, however many files the table
+    holds; rewriting, adding or removing data files changes it.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(hpath, True)
-    total, newest, count = 0, 0, 0
-    while files.hasNext():
-        status = files.next()
-        total += status.getLen()
-        newest = max(newest, status.getModificationTime())
-        count += 1
-    return f"{path}|{count}|{total}|{newest}"
+    summary = fs.getContentSummary(hpath)
+    modified = fs.getFileStatus(hpath).getModificationTime()
+    return f"{path}|{summary.getFileCount()}|{summary.getLength()}|{modified}"
 
 
 def _state_dir(spark: SparkSession, root: str) -> str:
