@@ -60,14 +60,14 @@ def silver_sink(spark: SparkSession, root: str, out_dir: str | None = None) -> D
 def gold_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Gold from loan records, stored with slot names in the vector metadata.
 
-    The fitted vocabularies are stored beside it (``<out>/vocabulary``); the rows
+    The fitted vocabularies are stored beside it (``<out>_vocabulary``); the rows
     are returned with ``features`` as an array of doubles.
     """
-    location = out_dir or job_dir(spark, "gold", root)
+    location = (out_dir or job_dir(spark, "gold", root)).rstrip("/")
     gold, state = gold_from_records(loan_records(spark, root))
-    write_layer(gold, f"{location}/rows")
-    write_layer(state.vocabulary.to_frame(spark), f"{location}/vocabulary")
-    return gold_as_arrays(read_layer(spark, f"{location}/rows"))
+    write_layer(gold, location)
+    write_layer(state.vocabulary.to_frame(spark), f"{location}_vocabulary")
+    return gold_as_arrays(read_layer(spark, location))
 
 
 def gold_sink(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -46,3 +46,12 @@ def test_write_verify_reconciles(spark, data_dir, scratch):
     row = layer_jobs.write_verify(spark, f"{data_dir}/odd", out_dir=f"{scratch}/verify").first()
     assert row.exists and row.schema_match and row.content_match
     assert row.rows_source == row.rows_stored
+
+
+def test_gold_build_and_sink_share_one_table(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    out = f"{scratch}/gold_shared"
+    built = layer_jobs.gold_build(spark, root, out_dir=out).count()
+    sunk = layer_jobs.gold_sink(spark, root, out_dir=out).first().rows_written
+    assert built == sunk == spark.read.parquet(out).count()
+    assert spark.read.parquet(f"{out}_vocabulary").count() > 0
