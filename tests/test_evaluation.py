@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creditlake.operators import evaluation
 from creditlake.operators.cumulative import descending_running_sums
 
-# Ten scored rows with a tie at 0.6 between a positive and a negative.
+# Ten made-up scored rows with a tie at 0.6 between a positive and a negative.
 CASE = [(1, 0.9), (1, 0.8), (0, 0.7), (1, 0.6), (0, 0.6), (1, 0.5), (0, 0.4), (0, 0.3), (0, 0.2), (0, 0.1)]
 
 
