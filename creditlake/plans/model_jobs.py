@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from creditlake.operators import model as lr
 from creditlake.plans import training
-from creditlake.schema import CATEGORY_COLUMNS, HOME_OWNER_FLAG, HOUSING_COLUMN, NUMERIC_FEATURES
+from creditlake.operators.cleaning import cast_columns
+from creditlake.plans.layers import build_silver, prepare_gold
+from creditlake.schema import CATEGORY_COLUMNS, EMPLOYMENT_COLUMN, HOME_OWNER_FLAG, HOUSING_COLUMN, NUMERIC_FEATURES
 from creditlake.sources.storage import job_dir, path_exists, read_layer, write_layer, write_partitions
 from creditlake.sources.tables import LOAN_RECORDS, loan_records, table_path
 
@@ -123,11 +125,18 @@ SCORECARD_INTERCEPT = -2.0
 
 
 def logistic_score(spark: SparkSession, root: str) -> DataFrame:
-    """Margin, class probabilities and predicted class of every gold row under a fixed model."""
-    from creditlake.plans.layers import gold_from_records
+    """Margin, class probabilities and predicted class of every gold row under a fixed model.
 
-    gold, _ = gold_from_records(loan_records(spark, root))
-    return lr.score_linear(gold, SCORECARD_WEIGHTS, SCORECARD_INTERCEPT, keep=["application_id"])
+    The scorecard reads gold's numeric slots only, so gold's row rules are
+    applied without encoding the categories; the employment median is fitted
+    only when the scorecard weighs employment length.
+    """
+    records = loan_records(spark, root)
+    if SCORECARD_WEIGHTS.get(EMPLOYMENT_COLUMN, 0):
+        silver, _ = build_silver(records)
+    else:
+        silver = cast_columns(records)
+    return lr.score_linear(prepare_gold(silver), SCORECARD_WEIGHTS, SCORECARD_INTERCEPT, keep=["application_id"])
 
 
 def train_evaluate(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
