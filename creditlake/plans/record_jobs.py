@@ -125,9 +125,13 @@ def column_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _gold_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Gold's row rules over loan records without the encoding (labels known)."""
-    silver, _ = build_silver(loan_records(spark, root))
-    return prepare_gold(silver).where(F.col("label").isNotNull())
+    """Gold's row rules for the rate and share columns (labels known).
+
+    Neither column depends on the employment fill or the category encoding,
+    so only the casts and the gold fills are applied.
+    """
+    typed = cleaning.cast_columns(loan_records(spark, root))
+    return prepare_gold(typed).where(F.col("label").isNotNull())
 
 
 BOX_VARIABLES = ["loan_int_rate", "loan_percent_income"]
