@@ -10,6 +10,7 @@ from creditlake.operators import encoding, profiling
 from creditlake.plans.layers import (
     build_bronze,
     build_silver,
+    fit_state,
     gold_as_arrays,
     gold_from_records,
     prepare_gold,
@@ -128,9 +129,10 @@ def encoding_pipeline(spark: SparkSession, root: str, out_dir: str | None = None
     The fitted ``PipelineModel`` is stored under the job's folder (``model``) so
     later runs can load it and encode new rows identically.
     """
-    silver, _ = build_silver(loan_records(spark, root))
+    records = loan_records(spark, root)
+    fill, vocab = fit_state(records)
+    silver, _ = build_silver(records, fill=fill)
     prepared = prepare_gold(silver)
-    vocab = _vocabulary(prepared)
     model = encoding.encoding_model(prepared, vocab)
     location = out_dir or job_dir(spark, "encoding_pipeline", root)
     model.write().overwrite().save(f"{location}/model")
