@@ -80,22 +80,23 @@ def write_partitions(
     """Write ``df`` partitioned by ``key``, replacing only the partitions it holds.
 
     Rows are hash-partitioned on the key so each partition value is written by
-    one task (one file) and the values are written in parallel. A value with
-    more than ``rows_per_task`` rows is spread over several tasks: ``sizes``
-    (``key, count``; computed from ``df`` when not given) names those values,
-    and only they are carried, as a small broadcast table, into the shuffle.
+    one task (one file) and the values are written in parallel. There are at
+    least as many write tasks as the session's shuffle partitions and at least
+    one per ``rows_per_task`` rows. A value with more than ``rows_per_task``
+    rows is spread over several tasks: ``sizes`` (``key, count``; computed from
+    ``df`` when not given, one row per value) names those values, and only they
+    are broadcast into the shuffle; there are at most rows / ``rows_per_task``
+    of them.
     """
     spark = df.sparkSession
-    if sizes is None:
-        sizes = df.groupBy(key).count()
+    sizes = materialize(sizes if sizes is not None else df.groupBy(key).count())
+    total = sizes.agg(F.sum("count").alias("rows")).first()["rows"] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-int(total) // rows_per_task))
     hot = sizes.where(F.col("count") > rows_per_task).select(
         key, F.ceil(F.col("count") / rows_per_task).cast("int").alias("_spread")
     )
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_spread"))
-    salted = df.join(F.broadcast(hot), key, "left").withColumn(
-        "_part", F.coalesce(spread, F.lit(0))
-    )
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salted = df.join(F.broadcast(hot), key, "left").withColumn("_part", F.coalesce(spread, F.lit(0)))
     (
         salted.repartition(tasks, key, "_part")
         .drop("_spread", "_part")

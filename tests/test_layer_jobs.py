@@ -55,3 +55,20 @@ def test_gold_build_and_sink_share_one_table(spark, data_dir, scratch):
     sunk = layer_jobs.gold_sink(spark, root, out_dir=out).first().rows_written
     assert built == sunk == spark.read.parquet(out).count()
     assert spark.read.parquet(f"{out}_vocabulary").count() > 0
+
+
+def test_partitioned_write_spreads_hot_values_and_replaces_only_its_partitions(spark, scratch):
+    from creditlake.sources.storage import write_partitions
+
+    out = f"{scratch}/partitioned"
+    # Made-up rows: batch 1 is hot (90 of 100 rows), batch 2 and 3 are small.
+    first = spark.createDataFrame([(i, 1 if i < 90 else 2 + i % 2) for i in range(100)], "id int, batch int")
+    write_partitions(first, out, "batch", rows_per_task=20)
+    stored = spark.read.parquet(out)
+    assert stored.count() == 100
+    hot_files = [f for f in spark.read.parquet(out).where("batch = 1").inputFiles()]
+    assert len(hot_files) >= 2
+    second = spark.createDataFrame([(1000, 2)], "id int, batch int")
+    write_partitions(second, out, "batch", rows_per_task=20)
+    after = {(r.batch, r.n) for r in spark.read.parquet(out).groupBy("batch").count().withColumnRenamed("count", "n").collect()}
+    assert after == {(1, 90), (2, 1), (3, 5)}
