@@ -89,3 +89,10 @@ def test_split_is_disjoint_covering_and_partition_free(spark):
     sample = {r.k for r in sampling.bernoulli_sample(df.repartition(5), ["k"]).collect()}
     assert abs(len(sample) / 20_000 - 0.1) < 3 * math.sqrt(0.09 / 20_000)
     assert sample == {r.k for r in sampling.bernoulli_sample(df, ["k"]).collect()}
+
+
+def test_single_class_fit_gives_zero_weights(spark):
+    rows = [(Vectors.dense([float(i)]), 1) for i in range(5)]
+    fitted = model.fit_logistic(spark.createDataFrame(rows, VECTOR_SCHEMA))
+    assert list(fitted.coefficients) == [0.0]
+    assert math.isinf(fitted.intercept) and fitted.intercept > 0
