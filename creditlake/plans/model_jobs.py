@@ -18,7 +18,7 @@ from creditlake.plans import training
 from creditlake.operators.cleaning import cast_columns
 from creditlake.plans.layers import build_silver, prepare_gold
 from creditlake.schema import CATEGORY_COLUMNS, EMPLOYMENT_COLUMN, HOME_OWNER_FLAG, HOUSING_COLUMN, NUMERIC_FEATURES
-from creditlake.sources.storage import job_dir, path_exists, read_layer, write_layer, write_partitions
+from creditlake.sources.storage import job_dir, path_exists, read_layer, write_layer, write_layers, write_partitions
 from creditlake.sources.tables import LOAN_RECORDS, loan_records, table_path
 
 
@@ -148,8 +148,7 @@ def train_evaluate(spark: SparkSession, root: str, out_dir: str | None = None) -
     """
     run, work = _run(spark, root, out_dir)
     try:
-        for name, table in run.reports().items():
-            write_layer(table, f"{work}/reports/{name}")
+        write_layers({f"{work}/reports/{name}": table for name, table in run.reports().items()})
         metrics = run.metrics()
         write_layer(metrics, f"{work}/metrics")
     finally:

@@ -33,7 +33,7 @@ from creditlake.operators.profiling import require_columns
 from creditlake.operators.sampling import train_test_split
 from creditlake.plans.layers import GoldState, build_gold, build_silver, fit_state
 from creditlake.schema import LABEL_COLUMN, RECORD_KEY
-from creditlake.sources.storage import materialize, path_exists, read_layer, write_layer
+from creditlake.sources.storage import materialize, path_exists, read_layer, write_layer, write_layers
 
 # Columns the evaluation and distribution steps read from gold.
 EVALUATION_COLUMNS = ["features", LABEL_COLUMN, "loan_int_rate", "loan_percent_income"]
@@ -184,9 +184,13 @@ def score_records(saved: SavedState, records: DataFrame) -> DataFrame:
 def publish(run: TrainingRun, out_dir: str) -> dict[str, str]:
     """Write predictions, metrics and ranked coefficients of one run for a reporting tool."""
     paths = {n: f"{out_dir}/{n}" for n in ("predictions", "metrics", "coefficients")}
-    write_layer(run.predictions(), paths["predictions"])
-    write_layer(display_metrics(run.metrics()), paths["metrics"])
-    write_layer(run.ranked().select("feature", "coefficient", "abs_coefficient", "rank"), paths["coefficients"])
+    write_layers(
+        {
+            paths["predictions"]: run.predictions(),
+            paths["metrics"]: display_metrics(run.metrics()),
+            paths["coefficients"]: run.ranked().select("feature", "coefficient", "abs_coefficient", "rank"),
+        }
+    )
     return paths
 
 

@@ -141,6 +141,21 @@ def read_layer(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def write_layers(tables: dict[str, DataFrame], parallel: int = 4) -> None:
+    """Write several independent tables, submitting up to ``parallel`` jobs at once.
+
+    Small result tables leave most of the cluster idle when written one by
+    one; Spark runs jobs submitted from different threads side by side. The
+    first failure is raised once all writes have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(write_layer, df, location) for location, df in tables.items()]
+    for future in futures:
+        future.result()
+
+
 def sink(df: DataFrame, location: str) -> DataFrame:
     """Write a layer, reread it and report ``(rows_written, location)``.
 

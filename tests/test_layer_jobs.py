@@ -72,3 +72,16 @@ def test_partitioned_write_spreads_hot_values_and_replaces_only_its_partitions(s
     write_partitions(second, out, "batch", rows_per_task=20)
     after = {(r.batch, r.n) for r in spark.read.parquet(out).groupBy("batch").count().withColumnRenamed("count", "n").collect()}
     assert after == {(1, 90), (2, 1), (3, 5)}
+
+
+def test_concurrent_writes_land_and_fail_loudly(spark, scratch):
+    import pytest
+
+    from creditlake.sources.storage import write_layers
+
+    a, b = f"{scratch}/many/a", f"{scratch}/many/b"
+    write_layers({a: spark.range(10), b: spark.range(3)})
+    assert spark.read.parquet(a).count() == 10 and spark.read.parquet(b).count() == 3
+    broken = spark.range(2).select(F.raise_error(F.lit("made-up failure for the test")).alias("x"))
+    with pytest.raises(Exception):
+        write_layers({f"{scratch}/many/c": spark.range(1), f"{scratch}/many/d": broken})
