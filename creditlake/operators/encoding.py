@@ -77,6 +77,11 @@ class Vocabulary:
             )
         return cls({c: [v for _, v in sorted(items)] for c, items in labels.items()}, columns)
 
+    @classmethod
+    def load(cls, spark: SparkSession, location: str, columns: Sequence[str] = CATEGORY_COLUMNS) -> "Vocabulary":
+        """Read a stored vocabulary table (``column, value, idx``) back for new rows."""
+        return cls.from_frame(spark.read.parquet(location), columns)
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The labels as a ``(column, value, idx)`` table (without counts)."""
         rows = [(c, v, i) for c in self.columns for i, v in enumerate(self.labels[c])]

@@ -85,3 +85,17 @@ def test_concurrent_writes_land_and_fail_loudly(spark, scratch):
     broken = spark.range(2).select(F.raise_error(F.lit("made-up failure for the test")).alias("x"))
     with pytest.raises(Exception):
         write_layers({f"{scratch}/many/c": spark.range(1), f"{scratch}/many/d": broken})
+
+
+def test_stored_vocabulary_indexes_new_rows_like_the_fit(spark, data_dir, scratch):
+    from creditlake.operators import encoding
+
+    root = f"{data_dir}/odd"
+    out = f"{scratch}/vocabulary"
+    layer_jobs.category_vocabulary(spark, root, out_dir=out)
+    vocab = encoding.Vocabulary.load(spark, out)
+    records = loan_records(spark, root)
+    cols = ["application_id", "batch_id", "loan_intent_index", "loan_grade_index", "cb_person_default_on_file_index"]
+    again = encoding.string_index(records, vocab).select(*cols)
+    fitted = layer_jobs.string_index(spark, root)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, fitted.collect()))
