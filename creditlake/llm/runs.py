@@ -1,0 +1,31 @@
+"""Runs of text that a byte-level tokenizer encodes independently, remembered by each task."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+
+#: White space and the characters up to the next white space. Byte-level split patterns always
+#: start a new piece where white space follows another character, so the ids of a text are those
+#: of its runs. (The four separators \x1c-\x1f are white space to Python but not to the patterns.)
+RUNS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+#: Runs that a task remembers; its memory starts anew when it is full.
+REMEMBERED = 200_000
+#: Characters above which a run is not remembered.
+LONG = 256
+
+
+class Remembered(dict):
+    """What ``make`` returns for each run, in bounded memory."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, run: str) -> bytes:
+        made = self.make(run)
+        if len(run) <= LONG:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[run] = made
+        return made
