@@ -9,10 +9,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditlake.llm import byte_pairs, token_files
+from creditlake.llm import byte_pairs, licenses, quality, token_files
 from creditlake.llm.scratch import new_folder
 
+#: Quality scores from here on count as good: few good documents are worth losing.
+KEEP_SCORE = 0.3
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -33,3 +37,23 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     files = new_folder(spark, "token-files")
     token_files.write_token_files(table(spark, folder, "documents"), files, tokenizer_file(), end_id=2)
     return token_files.read_token_files(spark, files)
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Find licence phrases and notices in every document."""
+    return licenses.license_mentions(table(spark, folder, "documents"))
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality.Model:
+    """Learn from the labelled documents, holding out those whose key's checksum is divisible by 5."""
+    labels = table(spark, folder, "labels").where(quality.remainder("doc_id", 5) != 0).select("doc_id", "quality")
+    return quality.fit(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality; ``predicted`` is 1 from ``KEEP_SCORE`` on."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return quality.scored(docs, quality_model(spark, folder)).select(
+        "doc_id", (quality.remainder("doc_id", 5) == 0).alias("held_out"),
+        F.col("quality_score").alias("score"), (F.col("quality_score") >= KEEP_SCORE).cast("int").alias("predicted"),
+    )
