@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.llm import byte_pairs, licenses, quality, token_files
-from creditlake.llm.scratch import new_folder
+from creditlake.llm import byte_pairs, licenses, likelihood, mixture, quality, token_files
+from creditlake.llm.scratch import new_folder, stored
 
 #: Quality scores from here on count as good: few good documents are worth losing.
 KEEP_SCORE = 0.3
@@ -57,3 +57,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (quality.remainder("doc_id", 5) == 0).alias("held_out"),
         F.col("quality_score").alias("score"), (F.col("quality_score") >= KEEP_SCORE).cast("int").alias("predicted"),
     )
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, and into which shards they go."""
+    docs = table(spark, folder, "documents")
+    sizes = stored(mixture.with_blocks(docs.select("doc_id", "source", mixture.word_count("text").alias("size"))), "sizes")
+    return mixture.drawn_words(sizes, mixture.plan(sizes)).select("doc_id", "size", "source_size", "target", "taken", "shards")
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a language model of six sevenths of them."""
+    return likelihood.text_likelihood(table(spark, folder, "documents"), quality.remainder("doc_id", 7) == 2)
