@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.llm import byte_pairs, licenses, likelihood, mixture, quality, token_files
+from creditlake.llm import byte_pairs, licenses, likelihood, mixture, quality, similar_vectors, token_files
 from creditlake.llm.scratch import new_folder, stored
 
 #: Quality scores from here on count as good: few good documents are worth losing.
@@ -69,3 +69,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a language model of six sevenths of them."""
     return likelihood.text_likelihood(table(spark, folder, "documents"), quality.remainder("doc_id", 7) == 2)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each vector's near duplicates of the same label and keep one vector of every group."""
+    return similar_vectors.near_duplicates(table(spark, folder, "embeddings"), least=0.93)
