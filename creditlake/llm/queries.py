@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.llm import byte_pairs, licenses, likelihood, mixture, quality, similar_vectors, token_files
+from creditlake.llm import byte_pairs, graph_search, licenses, likelihood, mixture, quality, similar_vectors, token_files
 from creditlake.llm.scratch import new_folder, stored
 
 #: Quality scores from here on count as good: few good documents are worth losing.
@@ -74,3 +74,8 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Count each vector's near duplicates of the same label and keep one vector of every group."""
     return similar_vectors.near_duplicates(table(spark, folder, "embeddings"), least=0.93)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return graph_search.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
