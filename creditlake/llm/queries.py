@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.llm import byte_pairs, graph_search, licenses, likelihood, mixture, quality, similar_vectors, token_files
+from creditlake.llm import repeated_passages as repeats
 from creditlake.llm.scratch import new_folder, stored
 
 #: Quality scores from here on count as good: few good documents are worth losing.
@@ -79,3 +80,9 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return graph_search.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove all passages of 400 bytes and more that occur more than once, and describe what stays."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.without_repeats(docs, length=400).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
