@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from creditlake.llm import byte_pairs, graph_search, licenses, likelihood, mixture, quality, similar_vectors, token_files
 from creditlake.llm import repeated_passages as repeats
+from creditlake.llm import similar_texts as overlaps
 from creditlake.llm.scratch import new_folder, stored
 
 #: Quality scores from here on count as good: few good documents are worth losing.
@@ -86,3 +87,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove all passages of 400 bytes and more that occur more than once, and describe what stays."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return repeats.without_repeats(docs, length=400).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose three-word shingles agree to 90 percent."""
+    return overlaps.similar_texts(table(spark, folder, "documents"), size=3, percent=90)

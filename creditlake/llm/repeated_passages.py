@@ -172,12 +172,22 @@ def merged(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return begin[new], end[np.append(new[1:], True)]
 
 
-def without_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> DataFrame:
+def whole_characters(data: bytes, begin: int, end: int) -> tuple[int, int]:
+    """The part of a span that starts and ends between characters."""
+    while begin < end and data[begin] & 0xC0 == 0x80:
+        begin += 1
+    while end > begin and end < len(data) and data[end] & 0xC0 == 0x80:
+        end -= 1
+    return begin, end
+
+
+def without_repeats(docs: DataFrame, length: int = 400, text: str = "text", characters: bool = False) -> DataFrame:
     """``docs`` without every byte that a repeated string of ``length`` bytes covers.
 
     A string repeats when it also starts anywhere else, in the same text or another; overlaps count,
     and all strings are judged on the input. Matches never cross texts. The text column becomes
-    binary, since a cut may split a character; null texts become empty. Adds ``n_bytes``,
+    binary, since a cut may split a character; with ``characters`` it stays text, and a character
+    that is not covered completely stays. Null texts become empty. Adds ``n_bytes``,
     ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept_sha256``. Rows that are equal in all
     columns count as separate texts with the same passages.
     """
@@ -186,7 +196,7 @@ def without_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> D
     spans = repeated_spans(numbered.select(F.col("passage_row").alias("row"), F.col(text).alias("text")), length).withColumnsRenamed({"row": "passage_row", "spans": "passage_spans"})
     joined = numbered.join(spans, "passage_row", "left").select(*names, "passage_spans")
     at = names.index(text)
-    schema = docs.withColumn(text, F.lit(b"")).select(*names, *[F.lit(0).cast("long").alias(c) for c in ("n_bytes", "n_removed", "n_spans")], F.lit("").alias("kept_sha256")).schema
+    schema = docs.withColumn(text, F.lit("" if characters else b"")).select(*names, *[F.lit(0).cast("long").alias(c) for c in ("n_bytes", "n_removed", "n_spans")], F.lit("").alias("kept_sha256")).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, at):
@@ -194,11 +204,13 @@ def without_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> D
             for value, own in zip(batch.column(at), batch.column(len(names))):
                 data = (value.as_py() or "").encode()
                 begin, end = merged(*(own.values.field(c).to_numpy() for c in ("begin", "end"))) if own.is_valid else ((), ())
+                if characters and len(begin):
+                    begin, end = zip(*(whole_characters(data, a, b) for a, b in zip(begin, end)))
                 kept = b"".join(data[a:b] for a, b in zip([0, *end], [*begin, len(data)]))
                 out.append((kept, len(data), len(data) - len(kept), len(begin), sha256(kept).hexdigest()))
             kept, size, removed, runs, digest = zip(*out)
             columns = batch.columns[: len(names)]
-            columns[at] = pa.array(kept, pa.binary())
+            columns[at] = pa.array(kept, pa.binary()).cast(pa.string() if characters else pa.binary())
             yield pa.record_batch([*columns, pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(digest)], names=schema.names)
 
     return joined.mapInArrow(cut, schema)

@@ -47,6 +47,15 @@ def test_equals_a_plain_search(spark, length, monkeypatch):
     assert got == sorted((i, *x) for i, x in zip(ids, plain([(t or "").encode() for _, t, *_ in rows], length)))
 
 
+def test_text_stays_text(spark):
+    passage = "é" * 30
+    docs = spark.createDataFrame([(1, "a" + passage), (2, "b" + passage)], "doc_id long, text string")
+    # 41-byte strings start and end inside characters, but all characters are covered.
+    got = repeated_passages.without_repeats(docs, 41, characters=True)
+    assert {r.text for r in got.collect()} == {"a", "b"} and got.schema["text"].dataType.simpleString() == "string"
+    assert repeated_passages.whole_characters("éé".encode(), 1, 3) == (2, 2)
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages.without_repeats(docs).count() == 0
