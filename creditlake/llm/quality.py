@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,12 +86,15 @@ def train(documents: list[tuple[np.ndarray, np.ndarray, int]], seed: int = 7) ->
     return Model((vectors @ (output[1] - output[0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> Model:
-    """Train on up to ``TRAINING_DOCUMENTS`` whole documents with label 0 or 1.
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> Model:
+    """Train on the whole texts of up to ``TRAINING_DOCUMENTS`` keys that ``labels`` marks 0 or 1.
 
     Without a labelled document every score is 0.5.
     """
-    chosen = labelled.where(F.col(label).isin(0, 1)).select(F.xxhash64(key).alias("draw"), F.col(text).alias("text"), F.col(label).cast("int").alias("label")).orderBy("draw", "text").limit(TRAINING_DOCUMENTS)
+    marked = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"), F.xxhash64(key).alias("draw"))
+    chosen = marked.orderBy("draw", "label").limit(TRAINING_DOCUMENTS)
+    # The labels chosen are few by that limit, so the texts stay where they are.
+    chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key").select("draw", "text", "label")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -100,7 +104,8 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str
             lists = lambda values, kind: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
             yield pa.record_batch([batch.column(0), lists(pair % BUCKETS, pa.int32()), lists(count, pa.int32()), batch.column(2)], names=["draw", "bucket", "count", "label"])
 
-    rows = chosen.mapInArrow(counted, "draw long, bucket array<int>, count array<int>, label int").toArrow().sort_by("draw")
+    rows = chosen.mapInArrow(counted, "draw long, bucket array<int>, count array<int>, label int").toArrow()
+    rows = rows.take(pc.sort_indices(rows.select(["draw", "label"]), sort_keys=[("draw", "ascending"), ("label", "ascending")]))
     documents = []
     for bucket, count, label_ in zip(rows["bucket"], rows["count"], rows["label"].to_pylist()):
         count = count.values.to_numpy().astype(np.float32)

@@ -49,7 +49,7 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
 def quality_model(spark: SparkSession, folder: str) -> quality.Model:
     """Learn from the labelled documents, holding out those whose key's checksum is divisible by 5."""
     labels = table(spark, folder, "labels").where(quality.remainder("doc_id", 5) != 0).select("doc_id", "quality")
-    return quality.fit(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return quality.fit(table(spark, folder, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
     rows = [(i, made_up(rng, i % 3 > 0), int(i % 3 > 0)) for i in range(600)]
     odd = [(1000, None, None), (1001, "", None), (1002, "x " * 200_000, None), (1003, "a", 1), (1003, "a", 1)]
     docs = spark.createDataFrame([*rows, *odd], "doc_id long, text string, quality int").repartition(4)
-    model = quality.fit(docs.where("doc_id % 2 = 0 or doc_id >= 1000"))
+    model = quality.fit(docs, docs.where("doc_id % 2 = 0 or doc_id >= 1000"))
     got = [(r.doc_id, r.quality, r.quality_score) for r in quality.scored(docs, model).collect()]
     assert len(got) == 605 and all(0 <= s <= 1 for *_, s in got)
     held_out = [(label, s) for i, label, s in got if i < 1000 and i % 2]
@@ -26,6 +26,6 @@ def test_held_out_accuracy_and_odd_rows(spark):
 
 def test_without_labels_and_without_rows(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
-    model = quality.fit(docs.selectExpr("*", "cast(null as int) quality"))
+    model = quality.fit(docs, docs.selectExpr("*", "cast(null as int) quality"))
     assert quality.scored(docs, model).first().quality_score == 0.5
     assert quality.scored(docs.limit(0), model).count() == 0
