@@ -19,10 +19,10 @@ def class_name(c: Column, names: Mapping[int, str] = CLASS_NAMES) -> Column:
 
 
 def percent_text(c: Column, decimals: int = 2) -> Column:
-    """A share as a percentage, rounded half away from zero: 0.80125 -> '80.13%'."""
-    return F.format_string(f"%.{decimals}f%%", F.round(c * 100, decimals))
+    """A share as a percentage, rounded half away from zero: 0.80125 -> '80.13%'; null stays null."""
+    return F.when(c.isNotNull(), F.format_string(f"%.{decimals}f%%", F.round(c * 100, decimals)))
 
 
 def decimal_text(c: Column, decimals: int = 2) -> Column:
-    """A number rounded half away from zero to fixed decimals: 0.7612 -> '0.76'."""
-    return F.format_string(f"%.{decimals}f", F.round(c, decimals))
+    """A number rounded half away from zero to fixed decimals: 0.7612 -> '0.76'; null stays null."""
+    return F.when(c.isNotNull(), F.format_string(f"%.{decimals}f", F.round(c, decimals)))

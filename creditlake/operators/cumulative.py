@@ -17,17 +17,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target rows per range bucket; a bucket is one window partition in one task.
-ROWS_PER_BUCKET = 2_000_000
-
 _B = "_bucket"
 
 
-def _bucketed(df: DataFrame, key: str, rows_per_bucket: int) -> DataFrame:
-    n = df.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    if buckets == 1:
-        return df.withColumn(_B, F.lit(0))
+def _bucketed(df: DataFrame, key: str) -> DataFrame:
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(df.approxQuantile(key, probs, 1.0 / (4 * buckets))))
     splits = [-math.inf] + [c for c in cuts if math.isfinite(c)] + [math.inf]
@@ -46,21 +40,23 @@ def descending_running_sums(
     key: str,
     values: Sequence[str],
     with_next: bool = False,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over rows with key >= this row's key.
 
-    ``df`` must hold one row per distinct, non-null key. With ``with_next`` also
+    ``df`` must hold one row per distinct, non-null key, or one for each key and
+    ``by``, whose values are not null and have sums of their own. With ``with_next`` also
     add ``next_<v>``: ``v`` of the row with the next lower key (null for the last).
     """
-    b = _bucketed(df, key, rows_per_bucket)
-    per_bucket = b.groupBy(_B).agg(
+    b = _bucketed(df, key)
+    per_bucket = b.groupBy(*by, _B).agg(
         *[F.sum(v).alias(f"_tot_{v}") for v in values],
         *([F.max_by(v, key).alias(f"_first_{v}") for v in values] if with_next else []),
     )
-    # One row per bucket: totals of every higher bucket, and the next bucket's first row.
-    order = Window.orderBy(_B)
+    # One row per bucket (and group): totals of every higher bucket, and the next bucket's first row.
+    order = Window.partitionBy(*by).orderBy(_B)
     offsets = per_bucket.select(
+        *by,
         _B,
         *[
             F.coalesce(
@@ -70,8 +66,8 @@ def descending_running_sums(
         ],
         *([F.lead(f"_first_{v}").over(order).alias(f"_nextb_{v}") for v in values] if with_next else []),
     )
-    joined = b.join(F.broadcast(offsets), _B)
-    within = Window.partitionBy(_B).orderBy(F.desc(key))
+    joined = b.join(offsets, [*by, _B])
+    within = Window.partitionBy(*by, _B).orderBy(F.desc(key))
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cols = {f"cum_{v}": F.sum(v).over(running) + F.col(f"_off_{v}") for v in values}
     if with_next:

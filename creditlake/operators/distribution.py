@@ -4,9 +4,8 @@ One pass over the data builds a value histogram per (variable, group): rows
 are counted per distinct value with map-side combine, so a hot group costs one
 counter per distinct value per task. Quartiles (linear interpolation between
 sorted values, position p*(n-1)), fences (Q1 - 1.5 IQR, Q3 + 1.5 IQR) and
-whiskers come from that histogram; outlier rows come from a join of the data
-with the per-group whiskers, a table of one row per (variable, group) that is
-broadcast.
+whiskers come from that histogram, the quartiles from its running sums; outlier
+rows come from a join of the data with the per-group whiskers.
 
 Whiskers: the lower one is the smallest value at or above the lower fence but
 never above Q1; the upper one the largest at or below the upper fence but never
@@ -17,10 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlake.functions.numbers import null_nan
+from creditlake.operators.cumulative import descending_running_sums
 
 VARIABLE = "variable"
 VALUE = "value"
@@ -43,18 +43,27 @@ def histogram(long: DataFrame, group: str) -> DataFrame:
 
 def box_stats_from_histogram(hist: DataFrame, group: str) -> DataFrame:
     """Per (variable, group): n, mean, q1, median, q3, whiskers and outlier count."""
-    quart = hist.groupBy(VARIABLE, group).agg(
-        F.sum("freq").alias("n"),
-        (F.sum(F.col(VALUE) * F.col("freq")) / F.sum("freq")).alias("mean"),
-        F.percentile(VALUE, [0.25, 0.5, 0.75], F.col("freq")).alias("_q"),
-    ).select(
-        VARIABLE,
-        group,
-        F.col("n").cast("bigint").alias("n"),
-        "mean",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
+    totals = hist.groupBy(VARIABLE, group).agg(
+        F.sum("freq").alias("n"), (F.sum(F.col(VALUE) * F.col("freq")) / F.sum("freq")).alias("mean")
+    )
+    sums = descending_running_sums(hist, VALUE, ["freq"], by=[VARIABLE, group]).join(totals, [VARIABLE, group])
+    # Rows up to and with each value, in ascending order.
+    up_to = F.col("n") - F.col("cum_freq") + F.col("freq")
+
+    def at(position: Column) -> Column:
+        return F.min(F.when(up_to > position, F.col(VALUE)))
+
+    def quantile(p: float) -> Column:
+        place = (F.col("n") - 1) * F.lit(p)
+        low = at(F.floor(place))
+        return low + (at(F.ceil(place)) - low) * F.first(place - F.floor(place))
+
+    quart = sums.groupBy(VARIABLE, group).agg(
+        F.first("n").cast("bigint").alias("n"),
+        F.first("mean").alias("mean"),
+        quantile(0.25).alias("q1"),
+        quantile(0.5).alias("median"),
+        quantile(0.75).alias("q3"),
     )
     iqr = F.col("q3") - F.col("q1")
     fenced = quart.withColumns({"_lf": F.col("q1") - 1.5 * iqr, "_uf": F.col("q3") + 1.5 * iqr})
@@ -63,7 +72,7 @@ def box_stats_from_histogram(hist: DataFrame, group: str) -> DataFrame:
     # whisker can fall (at a data value or held at the box edge), the counts
     # of values beyond it.
     ends = (
-        hist.join(F.broadcast(fenced.select(VARIABLE, group, "q1", "q3", "_lf", "_uf")), [VARIABLE, group])
+        hist.join(fenced.select(VARIABLE, group, "q1", "q3", "_lf", "_uf"), [VARIABLE, group])
         .groupBy(VARIABLE, group)
         .agg(
             F.min(F.when(v >= F.col("_lf"), v)).alias("_lo"),
@@ -102,7 +111,7 @@ def box_outliers(df: DataFrame, columns: Sequence[str], group: str, keep: Sequen
     """The rows whose value lies strictly beyond its group's whiskers, one per row and column."""
     long = long_values(df, columns, group, keep)
     stats = box_stats_from_histogram(histogram(long, group), group)
-    fences = F.broadcast(stats.select(VARIABLE, group, "lower_whisker", "upper_whisker"))
+    fences = stats.select(VARIABLE, group, "lower_whisker", "upper_whisker")
     return (
         long.join(fences, [VARIABLE, group])
         .where((F.col(VALUE) < F.col("lower_whisker")) | (F.col(VALUE) > F.col("upper_whisker")))

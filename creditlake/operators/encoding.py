@@ -17,18 +17,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditlake.operators.quantiles import median_value
 from creditlake.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES
 
-# Largest vocabulary accepted for one column. The vocabulary is collected to the
-# driver (it defines the vector width), so it must be bounded; a column with
-# more distinct values than this is not categorical and is rejected loudly.
-MAX_CATEGORIES = 10_000
 
 def fit_vocabulary(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """``(column, value, idx, rows)`` for every non-null value of every column.
@@ -58,23 +53,10 @@ class Vocabulary:
 
     @classmethod
     def from_frame(cls, vocab: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> "Vocabulary":
-        """Collect a vocabulary table, refusing one too large to be categorical.
-
-        One bounded collect: if every column had at most ``MAX_CATEGORIES``
-        values the table would fit under the limit, so reaching it means some
-        column is too large.
-        """
-        limit = MAX_CATEGORIES * len(columns) + 1
-        rows = vocab.where(F.col("column").isin(list(columns))).limit(limit).collect()
+        """Collect a vocabulary table: it names the vector's slots, which the driver holds anyway."""
         labels: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
-        for row in rows:
+        for row in vocab.where(F.col("column").isin(list(columns))).collect():
             labels[row["column"]].append((row["idx"], row["value"]))
-        too_big = [c for c, v in labels.items() if len(v) > MAX_CATEGORIES]
-        if len(rows) >= limit or too_big:
-            raise ValueError(
-                f"more than {MAX_CATEGORIES} distinct values in {too_big or list(columns)}; "
-                "not a categorical column"
-            )
         return cls({c: [v for _, v in sorted(items)] for c, items in labels.items()}, columns)
 
     @classmethod
@@ -91,72 +73,6 @@ class Vocabulary:
         return sum(len(v) for v in self.labels.values())
 
 
-# Most distinct values of the median column gathered with the vocabularies; a
-# column with more is left to ``percentile_disc`` in a pass of its own.
-MAX_MEDIAN_VALUES = 100_000
-
-
-def fit_vocabulary_and_median(
-    df: DataFrame, columns: Sequence[str], median_column: str
-) -> tuple[Vocabulary, float | None]:
-    """Vocabularies of ``columns`` and the exact lower median of ``median_column``, in one scan.
-
-    One aggregate counts rows per (column, value) for the categories and per
-    distinct number for the median column (null and NaN left out). The small
-    result is gathered: vocabularies are ordered by falling count then byte
-    order, and the median is the value at position ceil(n/2) of the sorted
-    numbers. When the median column has too many distinct values to gather,
-    the median comes from ``percentile_disc`` instead.
-    """
-    entries = [
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"), F.lit(None).cast("double").alias("number"))
-        for c in columns
-    ]
-    number = F.col(median_column).try_cast("double")
-    entries.append(
-        F.struct(
-            F.lit(median_column).alias("column"),
-            F.lit(None).cast("string").alias("value"),
-            F.when(~F.isnan(number), number).alias("number"),
-        )
-    )
-    counts = (
-        df.select(F.explode(F.array(*entries)).alias("e"))
-        .select("e.*")
-        .where(F.col("value").isNotNull() | F.col("number").isNotNull())
-        .groupBy("column", "value", "number")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    limit = MAX_CATEGORIES * len(columns) + MAX_MEDIAN_VALUES + 1
-    gathered = counts.limit(limit).collect()
-    if len(gathered) >= limit:
-        # Too many values to gather at once: one pass for each part instead.
-        return Vocabulary.from_frame(fit_vocabulary(df, columns), columns), median_value(df, median_column)
-    labels: dict[str, list[tuple[int, bytes, str]]] = {c: [] for c in columns}
-    numbers: list[tuple[float, int]] = []
-    for row in gathered:
-        if row["column"] == median_column and row["value"] is None:
-            numbers.append((row["number"], row["rows"]))
-        elif row["column"] in labels:
-            labels[row["column"]].append((-row["rows"], row["value"].encode("utf-8"), row["value"]))
-    too_big = [c for c, v in labels.items() if len(v) > MAX_CATEGORIES]
-    if too_big:
-        raise ValueError(f"more than {MAX_CATEGORIES} distinct values in {too_big}; not a categorical column")
-    vocab = Vocabulary({c: [v for _, _, v in sorted(items)] for c, items in labels.items()}, columns)
-    if len(numbers) > MAX_MEDIAN_VALUES:
-        return vocab, median_value(df, median_column)
-    numbers.sort()
-    total = sum(n for _, n in numbers)
-    if total == 0:
-        return vocab, None
-    target, seen = (total + 1) // 2, 0
-    for value, n in numbers:
-        seen += n
-        if seen >= target:
-            return vocab, float(value)
-    return vocab, None
-
-
 def indexers(vocab: Vocabulary, suffix: str = "_index") -> list[StringIndexerModel]:
     """One StringIndexerModel per column; null and unseen values get index k."""
     return [
@@ -172,6 +88,22 @@ def string_index(df: DataFrame, vocab: Vocabulary, suffix: str = "_index") -> Da
     return PipelineModel(stages=indexers(vocab, suffix)).transform(df)
 
 
+def one_hot_encoder(indexed: DataFrame, vocab: Vocabulary) -> tuple[list[OneHotEncoderModel], list[str]]:
+    """The encoder as a list of stages, and its block columns.
+
+    A column without any value has no category to encode and no block; with no
+    such column left there is no stage.
+    """
+    known = [c for c in vocab.columns if vocab.labels[c]]
+    blocks = [c + "_vec" for c in known]
+    return ([OneHotEncoder(inputCols=[c + "_index" for c in known], outputCols=blocks).fit(indexed)] if known else []), blocks
+
+
+def block_array(df: DataFrame, column: str) -> Column:
+    """A column's block as an array of doubles, empty when the column has no category."""
+    return vector_to_array(F.col(column)) if column in df.columns else F.array().cast("array<double>")
+
+
 def encoding_model(
     df: DataFrame,
     vocab: Vocabulary,
@@ -184,22 +116,19 @@ def encoding_model(
     category count in metadata, so no data is scanned.
     """
     index = PipelineModel(stages=indexers(vocab))
-    indexed_cols = [c + "_index" for c in vocab.columns]
-    vec_cols = [c + "_vec" for c in vocab.columns]
-    enc = OneHotEncoder(inputCols=indexed_cols, outputCols=vec_cols).fit(index.transform(df.limit(0)))
+    encoder, vec_cols = one_hot_encoder(index.transform(df.limit(0)), vocab)
     assembler = VectorAssembler(
         inputCols=list(numeric) + vec_cols, outputCol=features_col, handleInvalid="keep"
     )
-    return PipelineModel(stages=[*index.stages, enc, assembler])
+    return PipelineModel(stages=[*index.stages, *encoder, assembler])
 
 
 def one_hot_blocks(df: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Add ``<column>_vec`` as arrays of doubles, one slot per category."""
-    vec_cols = [c + "_vec" for c in vocab.columns]
-    indexed = string_index(df, vocab)
-    enc = OneHotEncoder(inputCols=[c + "_index" for c in vocab.columns], outputCols=vec_cols).fit(indexed.limit(0))
-    encoded = enc.transform(indexed)
-    return encoded.withColumns({c: vector_to_array(F.col(c)) for c in vec_cols})
+    encoded = string_index(df, vocab)
+    for stage in one_hot_encoder(encoded.limit(0), vocab)[0]:
+        encoded = stage.transform(encoded)
+    return encoded.withColumns({f"{c}_vec": block_array(encoded, f"{c}_vec") for c in vocab.columns})
 
 
 def feature_names(df: DataFrame, features_col: str = "features") -> list[tuple[int, str, str]]:

@@ -20,16 +20,13 @@ from pyspark.sql import functions as F
 from creditlake.operators.cumulative import descending_running_sums
 from creditlake.sources.storage import materialize
 
-# Most classes accepted in a confusion matrix; its cells are gathered to build the grid.
-MAX_CLASSES = 1_000
-
 
 def labelled(df: DataFrame, label: str = "label") -> DataFrame:
     """Rows with a known outcome."""
     return df.where(F.col(label).isNotNull())
 
 
-def _cells(df: DataFrame, label: str, prediction: str) -> list:
+def _cells(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """Row counts per (actual, predicted) over labelled rows; predicted is null when unusable."""
     p = F.col(prediction)
     usable = p.isNotNull() & ~F.isnan(p.cast("double"))
@@ -42,27 +39,21 @@ def _cells(df: DataFrame, label: str, prediction: str) -> list:
         )
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    cells = counts.limit(2 * MAX_CLASSES * MAX_CLASSES + 1).collect()
-    if len(cells) > 2 * MAX_CLASSES * MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes; not a classification result")
-    return cells
+    return materialize(counts)
 
 
-def _grid(spark, cells: list) -> DataFrame:
-    usable = [r for r in cells if r["predicted"] is not None]
-    classes = sorted({r["actual"] for r in usable} | {r["predicted"] for r in usable})
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes; not a classification result")
-    found: dict = {}
-    for r in usable:
-        found[(r["actual"], r["predicted"])] = found.get((r["actual"], r["predicted"]), 0) + r["count"]
-    grid = [(a, p, int(found.get((a, p), 0))) for a in classes for p in classes]
-    return spark.createDataFrame(grid, "actual int, predicted int, count bigint")
+def _grid(cells: DataFrame) -> DataFrame:
+    """Every pair of the classes found, with its count: the matrix is that large by definition."""
+    usable = cells.where(F.col("predicted").isNotNull())
+    classes = usable.select(F.explode(F.array("actual", "predicted")).alias("actual")).distinct()
+    pairs = classes.crossJoin(classes.withColumnRenamed("actual", "predicted"))
+    found = usable.groupBy("actual", "predicted").agg(F.sum("count").alias("count"))
+    return pairs.join(found, ["actual", "predicted"], "left").select("actual", "predicted", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
 def confusion_matrix(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """``(actual, predicted, count)`` for every pair of classes, zero cells included."""
-    return _grid(df.sparkSession, _cells(df, label, prediction))
+    return _grid(_cells(df, label, prediction))
 
 
 def confusion_and_accuracy(
@@ -70,9 +61,8 @@ def confusion_and_accuracy(
 ) -> tuple[DataFrame, int, int]:
     """The confusion matrix and accuracy's ``n`` and ``correct`` from one aggregate pass."""
     cells = _cells(df, label, prediction)
-    n = sum(r["count"] for r in cells)
-    correct = sum(r["count"] for r in cells if r["hit"])
-    return _grid(df.sparkSession, cells), n, correct
+    n, correct = cells.agg(F.sum("count"), F.sum(F.when(F.col("hit"), F.col("count")).otherwise(0))).first()
+    return _grid(cells), n or 0, correct or 0
 
 
 def _ratio(num: Column, den: Column) -> Column:

@@ -163,7 +163,8 @@ def fingerprint(df: DataFrame) -> DataFrame:
     their fingerprints agree, up to a hash collision (two independent 64-bit
     hashes summed as exact decimals). One scan, no shuffle of rows.
     """
-    cols = [F.col(c) for c in df.columns]
+    # The hash passes over nulls, so each column also says whether it is null.
+    cols = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
     h1 = F.xxhash64(F.lit("fp1"), *cols).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("fp2"), *cols).cast("decimal(38,0)")
     return df.agg(

@@ -141,7 +141,7 @@ def encoding_pipeline(spark: SparkSession, root: str, out_dir: str | None = None
         "application_id",
         "batch_id",
         *[f"{c}_index" for c in CATEGORY_COLUMNS],
-        *[vector_to_array(F.col(f"{c}_vec")).alias(f"{c}_vec") for c in CATEGORY_COLUMNS],
+        *[encoding.block_array(encoded, f"{c}_vec").alias(f"{c}_vec") for c in CATEGORY_COLUMNS],
         vector_to_array(F.col("features")).alias("features"),
     )
 

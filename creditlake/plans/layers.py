@@ -25,29 +25,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.operators.cleaning import cast_columns, fill_category, fill_numeric, fill_value, membership_flag
-from creditlake.operators.encoding import Vocabulary, encoding_model, fit_vocabulary, fit_vocabulary_and_median
+from creditlake.operators.encoding import Vocabulary, encoding_model, fit_vocabulary
 from creditlake.operators.quantiles import median_value
 from creditlake.schema import CATEGORY_COLUMNS, EMPLOYMENT_COLUMN, LABEL_COLUMN, NUMERIC_FEATURES, STATUS_COLUMN
 from creditlake.sources.csv_text import parse_lines
 from creditlake.sources.storage import read_layer, write_layer
 
 
+# Asks for the employment fill to be fitted; None means that there was nothing to fit.
+FIT = "fit"
+# Rank error of the employment median: the summary's size depends on it alone.
+MEDIAN_ERROR = 1e-4
+
+
 def build_bronze(lines: DataFrame) -> DataFrame:
     """Parse CSV lines (file, line number, text) with a header and inferred types."""
     return parse_lines(lines)
 
 
 def build_silver(
-    bronze: DataFrame, fill: float | None = None, relative_error: float = 0.0
+    bronze: DataFrame, fill: float | str | None = FIT, relative_error: float = MEDIAN_ERROR
 ) -> tuple[DataFrame, float | None]:
     """Silver rows and the employment fill used.
 
-    Without ``fill`` the median of the observed employment lengths is fitted:
-    the exact lower median by default, or an approximate one within
-    ``relative_error`` of the median rank. When every value is missing nothing
-    is filled.
+    Without ``fill`` the median of the observed employment lengths is fitted,
+    within ``relative_error`` of the median rank. When every value is missing
+    nothing is filled, and a saved fill of None fills nothing either.
     """
-    if fill is None:
+    if fill == FIT:
         fill = median_value(bronze, EMPLOYMENT_COLUMN, relative_error)
     silver = cast_columns(fill_value(bronze, EMPLOYMENT_COLUMN, fill))
     return silver, fill
@@ -96,23 +101,18 @@ def gold_as_arrays(gold: DataFrame) -> DataFrame:
 
 
 def fit_state(records: DataFrame) -> tuple[float | None, Vocabulary]:
-    """The employment fill (exact lower median) and the category vocabularies, in one scan.
+    """The employment fill and the category vocabularies.
 
     Silver leaves the categorical columns as they are, so fitting both on the
     records gives the same state as fitting the median on bronze and the
     vocabularies on silver.
     """
-    vocabulary, fill = fit_vocabulary_and_median(records, CATEGORY_COLUMNS, EMPLOYMENT_COLUMN)
-    return fill, vocabulary
+    vocabulary = Vocabulary.from_frame(fit_vocabulary(records, CATEGORY_COLUMNS), CATEGORY_COLUMNS)
+    return median_value(records, EMPLOYMENT_COLUMN, MEDIAN_ERROR), vocabulary
 
 
-def gold_from_records(
-    records: DataFrame, keep: Sequence[str] = ("application_id",), relative_error: float = 0.0
-) -> tuple[DataFrame, GoldState]:
+def gold_from_records(records: DataFrame, keep: Sequence[str] = ("application_id",)) -> tuple[DataFrame, GoldState]:
     """Silver and gold rules applied to loan records in one plan (vector features)."""
-    if relative_error > 0:
-        silver, fill = build_silver(records, relative_error=relative_error)
-        return build_gold(silver, fill, keep=keep)
     fill, vocabulary = fit_state(records)
     silver, _ = build_silver(records, fill=fill)
     return build_gold(silver, fill, vocabulary, keep=keep)

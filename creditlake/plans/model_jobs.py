@@ -2,10 +2,10 @@
 
 ``train_evaluate`` is the training run: it stores gold, fits on the training
 side, writes every evaluation table of the test side and saves the fitted
-state under ``<output>/model/<input>``. The explanation jobs (weights, ranks,
+state in a new folder under ``<output>/model/<input>``. The explanation jobs (weights, ranks,
 risk factors) and ``score_new_applications`` reuse that saved state when it was
 fitted on the same input files (same sizes and modification times) and run the
-training first otherwise, so the model is fitted once per input.
+training first otherwise. ``logistic_fit`` always fits.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from creditlake.operators.cleaning import cast_columns
 from creditlake.plans import training
 from creditlake.plans.layers import build_silver, prepare_gold
 from creditlake.schema import CATEGORY_COLUMNS, EMPLOYMENT_COLUMN, HOME_OWNER_FLAG, HOUSING_COLUMN, NUMERIC_FEATURES
-from creditlake.sources.storage import job_dir, path_exists, read_layer, write_layer, write_layers, write_partitions
+from creditlake.sources.storage import job_dir, job_root, path_exists, read_layer, runs, write_layer, write_layers, write_partitions
 from creditlake.sources.tables import LOAN_RECORDS, loan_records, table_path
 
 
@@ -36,35 +36,31 @@ def input_signature(spark: SparkSession, path: str) -> str:
     return f"{path}|{summary.getFileCount()}|{summary.getLength()}|{modified}"
 
 
-def _state_dir(spark: SparkSession, root: str) -> str:
-    return job_dir(spark, "model", root)
-
-
-def _run(spark: SparkSession, root: str, out_dir: str | None = None) -> tuple[training.TrainingRun, str]:
-    """Train on loan records, save the state with the input's signature."""
+def _run(spark: SparkSession, root: str, out_dir: str | None = None) -> tuple[training.TrainingRun, str, str]:
+    """Train on loan records and save the state in a folder of its own, its signature last."""
     work = out_dir or job_dir(spark, "train_evaluate", root)
+    signature = input_signature(spark, table_path(root, LOAN_RECORDS))
     run = training.train(spark, loan_records(spark, root), work)
-    state_dir = _state_dir(spark, root)
+    state_dir = job_dir(spark, "model", root)
     training.save_state(run, state_dir)
-    signature = input_signature(spark, table_path(root, LOAN_RECORDS))
     write_layer(spark.createDataFrame([(signature,)], "signature string"), f"{state_dir}/signature")
-    return run, work
+    return run, work, state_dir
 
 
-def _fresh(spark: SparkSession, root: str) -> bool:
-    """True when the saved state was fitted on the current input files."""
-    state_dir = _state_dir(spark, root)
+def _fresh(spark: SparkSession, root: str) -> str | None:
+    """The folder of the latest complete state fitted on the current input files, if any."""
     current = input_signature(spark, table_path(root, LOAN_RECORDS))
-    return path_exists(spark, f"{state_dir}/signature") and (
-        read_layer(spark, f"{state_dir}/signature").first()["signature"] == current
-    )
+    for state_dir in runs(spark, job_root(spark, "model", root)):
+        if path_exists(spark, f"{state_dir}/signature/_SUCCESS"):
+            return state_dir if read_layer(spark, f"{state_dir}/signature").first()["signature"] == current else None
+    return None
 
 
 def _saved(spark: SparkSession, root: str) -> training.SavedState:
     """The saved state for this input, training first when it is missing or stale."""
-    state_dir = _state_dir(spark, root)
-    if not _fresh(spark, root):
-        run, _ = _run(spark, root)
+    state_dir = _fresh(spark, root)
+    if state_dir is None:
+        run, _, state_dir = _run(spark, root)
         run.release()
     return training.load_state(spark, state_dir)
 
@@ -81,8 +77,9 @@ def _coefficients(spark: SparkSession, root: str) -> DataFrame:
 
 def logistic_fit(spark: SparkSession, root: str) -> DataFrame:
     """Weights of the fitted default model, one per slot plus the intercept."""
-    saved = _saved(spark, root)
-    return lr.weights_frame(spark, saved.model, _slot_names(saved))
+    run, _, _ = _run(spark, root)
+    run.release()
+    return lr.weights_frame(spark, run.model, run.names)
 
 
 def coefficient_table(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +143,7 @@ def train_evaluate(spark: SparkSession, root: str, out_dir: str | None = None) -
     averages, both ROC curves, the exact AUC, the ranked coefficients and the
     box statistics of the same run.
     """
-    run, work = _run(spark, root, out_dir)
+    run, work, _ = _run(spark, root, out_dir)
     try:
         write_layers({f"{work}/reports/{name}": table for name, table in run.reports().items()})
         metrics = run.metrics()
@@ -162,12 +159,12 @@ def publish_results(spark: SparkSession, root: str, out_dir: str | None = None)
     The run saved for the current input is replayed (same model, same test rows)
     when there is one; otherwise the model is trained first.
     """
-    if _fresh(spark, root):
+    if state_dir := _fresh(spark, root):
         work = out_dir or job_dir(spark, "publish_results", root)
-        saved = training.load_state(spark, _state_dir(spark, root))
+        saved = training.load_state(spark, state_dir)
         run = training.replay(spark, loan_records(spark, root), work, saved)
     else:
-        run, work = _run(spark, root, out_dir)
+        run, work, _ = _run(spark, root, out_dir)
     try:
         paths = training.publish(run, f"{work}/published")
     finally:
@@ -183,7 +180,9 @@ def score_new_applications(spark: SparkSession, root: str, out_dir: str | None =
     """
     saved = _saved(spark, root)
     records = loan_records(spark, root)
-    scores = training.score_records(saved, records)
     location = out_dir or job_dir(spark, "scores", root)
-    write_partitions(scores, location, "batch_id", sizes=records.groupBy("batch_id").count())
-    return scores.select("application_id", F.col("batch_id").cast("bigint").alias("batch_id"), "p_default", "prediction")
+    write_partitions(training.score_records(saved, records), location, "batch_id")
+    stored = read_layer(spark, location)
+    if out_dir:  # which may hold batches of earlier runs
+        stored = stored.join(records.select("batch_id").distinct(), "batch_id", "left_semi")
+    return stored.select("application_id", F.col("batch_id").cast("bigint").alias("batch_id"), "p_default", "prediction")

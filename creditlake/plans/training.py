@@ -23,6 +23,7 @@ from creditlake.functions.labels import decimal_text, percent_text
 from creditlake.operators import distribution, evaluation
 from creditlake.operators.encoding import Vocabulary
 from creditlake.operators.model import (
+    check_binary_labels,
     coefficient_table,
     fit_logistic,
     rank_coefficients,
@@ -110,8 +111,10 @@ def train(spark: SparkSession, records: DataFrame, work_dir: str, seed: int = 42
     names = slot_names(gold)
 
     known = gold.where(F.col(LABEL_COLUMN).isNotNull())
+    check_binary_labels(known, LABEL_COLUMN)
     train_rows, test_rows = train_test_split(known, RECORD_KEY, 0.7, seed)
-    model = fit_logistic(train_rows)
+    # The fit passes over its rows up to 100 times: every core takes a share.
+    model = fit_logistic(train_rows.repartition(spark.sparkContext.defaultParallelism))
     scored = score(model, test_rows, keep=[*RECORD_KEY, LABEL_COLUMN]).persist(StorageLevel.MEMORY_AND_DISK)
     return TrainingRun(spark, gold, train_rows, test_rows, model, names, state, scored)
 

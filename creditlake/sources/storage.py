@@ -1,15 +1,15 @@
 """Where jobs write, and how layers are stored and reread.
 
-Layers are Parquet datasets written in overwrite mode, so a rerun replaces the
-previous run completely. Jobs that are called without an explicit output path
-write under one root taken from the session:
+Layers are Parquet datasets. A job called with an output path replaces what the
+path held. Without one it writes to a new folder under one root taken from the
+session, which no later run changes, so results stay readable:
 
 1. ``creditlake.output.dir`` when the session sets it;
 2. otherwise ``<spark.sql.warehouse.dir>/creditlake``, the shared warehouse the
    cluster already uses for managed tables.
 
-Each job writes below ``<root>/<job>/<input tag>``, where the tag is derived
-from the input folder, so runs over different inputs never overwrite each other.
+The folder is ``<root>/<job>/<input tag>/<run>``, where the tag is derived from
+the input folder and runs sort by their start.
 """
 
 from __future__ import annotations
@@ -17,7 +17,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
+import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,11 +43,26 @@ def input_tag(source: str) -> str:
     return f"{base}-{digest}"
 
 
-def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """The folder a job writes to for a given input location."""
+def job_root(spark: SparkSession, job: str, source: str) -> str:
+    """The folder that holds all runs of a job over an input location."""
     return f"{output_root(spark)}/{job}/{input_tag(source)}"
 
 
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A new folder for one run of a job over an input location."""
+    return f"{job_root(spark, job, source)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def runs(spark: SparkSession, root: str) -> list[str]:
+    """The run folders under ``root``, latest first."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [f"{root}/{name}" for name in sorted((s.getPath().getName() for s in fs.listStatus(hpath)), reverse=True)]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when the path exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
@@ -65,41 +83,14 @@ def write_layer(df: DataFrame, location: str, partition_by: list[str] | None = N
     writer.parquet(location)
 
 
-# Rows one task writes for a single partition value before the value is spread
-# over more tasks (a hot batch is written in parallel, not by one straggler).
-ROWS_PER_WRITE_TASK = 4_000_000
-
-
-def write_partitions(
-    df: DataFrame,
-    location: str,
-    key: str,
-    sizes: DataFrame | None = None,
-    rows_per_task: int = ROWS_PER_WRITE_TASK,
-) -> None:
+def write_partitions(df: DataFrame, location: str, key: str) -> None:
     """Write ``df`` partitioned by ``key``, replacing only the partitions it holds.
 
-    Rows are hash-partitioned on the key so each partition value is written by
-    one task (one file) and the values are written in parallel. There are at
-    least as many write tasks as the session's shuffle partitions and at least
-    one per ``rows_per_task`` rows. A value with more than ``rows_per_task``
-    rows is spread over several tasks: ``sizes`` (``key, count``; computed from
-    ``df`` when not given, one row per value) names those values, and only they
-    are broadcast into the shuffle; there are at most rows / ``rows_per_task``
-    of them.
+    The rebalance hint gathers the rows of a key in few files, written in
+    parallel, and lets Spark split the keys with most rows over several tasks.
     """
-    spark = df.sparkSession
-    sizes = materialize(sizes if sizes is not None else df.groupBy(key).count())
-    total = sizes.agg(F.sum("count").alias("rows")).first()["rows"] or 0
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-int(total) // rows_per_task))
-    hot = sizes.where(F.col("count") > rows_per_task).select(
-        key, F.ceil(F.col("count") / rows_per_task).cast("int").alias("_spread")
-    )
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_spread"))
-    salted = df.join(F.broadcast(hot), key, "left").withColumn("_part", F.coalesce(spread, F.lit(0)))
     (
-        salted.repartition(tasks, key, "_part")
-        .drop("_spread", "_part")
+        df.hint("rebalance", F.col(key))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(key)
@@ -126,11 +117,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, when several actions will read it.
 
     Uses a reliable ``checkpoint()`` into the session's checkpoint folder, which
-    survives the loss of executors. Without a configured folder the DataFrame is
-    returned as it is and each action recomputes it.
+    survives the loss of executors. Without a configured folder the rows are
+    persisted instead, and recomputed where an executor is lost.
     """
     if checkpoint_dir(df.sparkSession) is None:
-        return df
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     return df.checkpoint(eager=True)
 
 

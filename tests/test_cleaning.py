@@ -141,19 +141,3 @@ def test_silver_keeps_every_row_and_column(records):
     assert silver.columns == records.columns
     assert silver.count() == records.count()
     assert set(LOAN_COLUMNS) <= set(silver.columns)
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_one_pass_state_equals_separate_fits(spark, data_dir, folder, monkeypatch):
-    from creditlake.operators import encoding
-    from creditlake.schema import CATEGORY_COLUMNS
-    from creditlake.sources.tables import loan_records
-
-    records = loan_records(spark, f"{data_dir}/{folder}")
-    separate = encoding.Vocabulary.from_frame(encoding.fit_vocabulary(records, CATEGORY_COLUMNS))
-    median = quantiles.median_value(records, "person_emp_length")
-    vocab, fill = encoding.fit_vocabulary_and_median(records, CATEGORY_COLUMNS, "person_emp_length")
-    assert vocab.labels == separate.labels and fill == median
-    monkeypatch.setattr(encoding, "MAX_MEDIAN_VALUES", 3)
-    vocab, fill = encoding.fit_vocabulary_and_median(records, CATEGORY_COLUMNS, "person_emp_length")
-    assert vocab.labels == separate.labels and fill == median

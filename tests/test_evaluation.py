@@ -80,7 +80,7 @@ def test_bucketed_running_sums_match_brute_force(spark):
     keys = rng.sample(range(100_000), 500)
     rows = [(float(k), rng.randint(0, 3), rng.randint(0, 3)) for k in keys]
     df = spark.createDataFrame(rows, "k double, a bigint, b bigint")
-    got = descending_running_sums(df, "k", ["a", "b"], with_next=True, rows_per_bucket=37).collect()
+    got = descending_running_sums(df, "k", ["a", "b"], with_next=True).collect()
     ordered = sorted(rows, key=lambda r: -r[0])
     want, ca, cb = {}, 0, 0
     for i, (k, a, b) in enumerate(ordered):
@@ -121,3 +121,16 @@ def test_confusion_and_accuracy_in_one_pass(spark):
     assert (n, correct) == (acc.n, acc.correct)
     assert sorted(map(tuple, cm.collect())) == sorted(map(tuple, evaluation.confusion_matrix(df).collect()))
     assert sum(r["count"] for r in cm.collect()) == 3
+
+
+def test_missing_metric_has_no_text(spark):
+    from creditlake.functions.labels import decimal_text, percent_text
+
+    row = spark.createDataFrame([(None,)], "m double").select(percent_text(F.col("m")), decimal_text(F.col("m"))).first()
+    assert tuple(row) == (None, None)
+
+
+def test_more_classes_than_a_thousand(spark):
+    rows = spark.range(1100).selectExpr("int(id) label", "double(id) prediction")
+    matrix = evaluation.confusion_matrix(rows)
+    assert matrix.count() == 1100**2 and matrix.where("count = 1 and actual = predicted").count() == 1100

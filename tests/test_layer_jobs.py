@@ -57,23 +57,38 @@ def test_gold_build_and_sink_share_one_table(spark, data_dir, scratch):
     assert spark.read.parquet(f"{out}_vocabulary").count() > 0
 
 
-def test_partitioned_write_spreads_hot_values_and_replaces_only_its_partitions(spark, scratch):
+def test_partitioned_write_replaces_only_its_partitions(spark, scratch):
     from creditlake.sources.storage import write_partitions
 
     out = f"{scratch}/partitioned"
     # Made-up rows: batch 1 is hot (90 of 100 rows), batch 2 and 3 are small.
     first = spark.createDataFrame([(i, 1 if i < 90 else 2 + i % 2) for i in range(100)], "id int, batch int")
-    write_partitions(first, out, "batch", rows_per_task=20)
-    stored = spark.read.parquet(out)
-    assert stored.count() == 100
-    hot_files = [f for f in spark.read.parquet(out).where("batch = 1").inputFiles()]
-    assert len(hot_files) >= 2
-    second = spark.createDataFrame([(1000, 2)], "id int, batch int")
-    write_partitions(second, out, "batch", rows_per_task=20)
+    write_partitions(first, out, "batch")
+    assert spark.read.parquet(out).count() == 100
+    write_partitions(spark.createDataFrame([(1000, 2)], "id int, batch int"), out, "batch")
     after = {(r.batch, r.n) for r in spark.read.parquet(out).groupBy("batch").count().withColumnRenamed("count", "n").collect()}
     assert after == {(1, 90), (2, 1), (3, 5)}
 
 
+def test_results_stay_readable_after_later_runs(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    first = layer_jobs.gold_build(spark, root)
+    layer_jobs.gold_sink(spark, root)
+    layer_jobs.gold_build(spark, root)
+    assert first.count() == spark.read.parquet(f"{root}/loan_records.parquet").count()
+
+
+def test_columns_with_many_values_and_with_none_are_encoded(spark):
+    from creditlake.operators import encoding
+
+    rows = spark.range(10_001).selectExpr("string(id) a", "cast(null as string) b", "'x' c")
+    vocab = encoding.Vocabulary.from_frame(encoding.fit_vocabulary(rows, ["a", "b", "c"]), ["a", "b", "c"])
+    first = encoding.one_hot_blocks(rows.limit(1), vocab).first()
+    assert (len(first.a_vec), first.b_vec, first.c_vec) == (10_001, [], [1.0])
+    encoded = encoding.encoding_model(rows, vocab, numeric=[]).transform(rows.limit(1)).first()
+    assert encoded.features.size == 10_002
+
+
 def test_concurrent_writes_land_and_fail_loudly(spark, scratch):
     import pytest
 
