@@ -17,7 +17,7 @@ from creditlake.plans.layers import (
     run_layers,
 )
 from creditlake.schema import CATEGORY_COLUMNS, RAW_SCHEMA
-from creditlake.sources.csv_text import parse_lines
+from creditlake.sources.csv_text import parse_lines, problems
 from creditlake.sources.storage import job_dir, path_exists, read_layer, sink, write_layer
 from creditlake.sources.tables import intake_lines, loan_records
 
@@ -32,6 +32,11 @@ def csv_scan_with_schema(spark: SparkSession, root: str) -> DataFrame:
     return parse_lines(intake_lines(spark, root), RAW_SCHEMA)
 
 
+def intake_problems(spark: SparkSession, root: str) -> DataFrame:
+    """Everything that reading the raw CSV silently loses or pads, with file and line."""
+    return problems(intake_lines(spark, root), RAW_SCHEMA, ["file_id", "line_no"])
+
+
 def bronze_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Parse the raw CSV and store it unchanged as bronze; returns the stored rows."""
     location = out_dir or job_dir(spark, "bronze", root)
@@ -79,7 +84,7 @@ def gold_sink(spark: SparkSession, root: str, out_dir: str | None = None) -> Dat
 
 def layered_etl(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Raw CSV lines to stored bronze, silver and gold; returns stored gold."""
-    gold, _ = run_layers(spark, intake_lines(spark, root), out_dir or job_dir(spark, "layers", root))
+    gold, _ = run_layers(spark, build_bronze(intake_lines(spark, root)), out_dir or job_dir(spark, "layers", root))
     return gold_as_arrays(gold)
 
 

@@ -127,14 +127,14 @@ class LayerRun:
     state: GoldState
 
 
-def run_layers(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, LayerRun]:
-    """CSV lines to stored bronze, silver and gold under ``out_dir``; returns stored gold.
+def run_layers(spark: SparkSession, parsed: DataFrame, out_dir: str) -> tuple[DataFrame, LayerRun]:
+    """Parsed CSV rows to stored bronze, silver and gold under ``out_dir``; returns stored gold.
 
     Each layer replaces the previous run, is built from the stored layer before
     it and is read back to check that it holds one row per data line.
     """
     bronze_path, silver_path, gold_path = (f"{out_dir}/{n}" for n in ("bronze", "silver", "gold"))
-    write_layer(build_bronze(lines), bronze_path)
+    write_layer(parsed, bronze_path)
     bronze = read_layer(spark, bronze_path)
     rows = bronze.count()
 

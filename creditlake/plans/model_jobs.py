@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from creditlake.operators import model as lr
 from creditlake.operators.cleaning import cast_columns
 from creditlake.plans import training
-from creditlake.plans.layers import build_silver, prepare_gold
+from creditlake.plans.layers import build_silver, prepare_gold, run_layers
 from creditlake.schema import CATEGORY_COLUMNS, EMPLOYMENT_COLUMN, HOME_OWNER_FLAG, HOUSING_COLUMN, NUMERIC_FEATURES
+from creditlake.sources.csv_text import read_csv_files
 from creditlake.sources.storage import job_dir, job_root, path_exists, read_layer, runs, write_layer, write_layers, write_partitions
 from creditlake.sources.tables import LOAN_RECORDS, loan_records, table_path
 
@@ -186,3 +187,18 @@ def score_new_applications(spark: SparkSession, root: str, out_dir: str | None =
     if out_dir:  # which may hold batches of earlier runs
         stored = stored.join(records.select("batch_id").distinct(), "batch_id", "left_semi")
     return stored.select("application_id", F.col("batch_id").cast("bigint").alias("batch_id"), "p_default", "prediction")
+
+
+def results_from_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """Raw CSV files to stored bronze, silver and gold, a model of that gold, and its published tables.
+
+    Everything is stored under ``out_dir`` and replaces an earlier run there. Returns the published
+    predictions; metrics and ranked coefficients lie beside them.
+    """
+    gold, layers = run_layers(spark, read_csv_files(spark, csv_path), out_dir)
+    run = training.train_on_gold(spark, gold, layers.state, key=training.ROW_KEY)
+    try:
+        paths = training.publish(run, f"{out_dir}/published")
+    finally:
+        run.release()
+    return read_layer(spark, paths["predictions"])

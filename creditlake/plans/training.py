@@ -11,11 +11,13 @@ without refitting.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,8 @@ from creditlake.sources.storage import materialize, path_exists, read_layer, wri
 
 # Columns the evaluation and distribution steps read from gold.
 EVALUATION_COLUMNS = ["features", LABEL_COLUMN, "loan_int_rate", "loan_percent_income"]
+# Stands for gold rows without a record key: a hash of the whole row.
+ROW_KEY = ["_row"]
 BOX_VARIABLES = ["loan_int_rate", "loan_percent_income"]
 
 
@@ -61,8 +65,12 @@ class TrainingRun:
         return rank_coefficients(self.coefficients())
 
     def predictions(self) -> DataFrame:
-        """Test rows: ``application_id, label, prediction, p_repaid, p_default``."""
-        return self.scored.select("application_id", LABEL_COLUMN, "prediction", "p_repaid", "p_default")
+        """Test rows: ``application_id`` (or ``features``), ``label, prediction, p_repaid, p_default``."""
+        scored = self.scored
+        if "features" in scored.columns:
+            features = vector_to_array("features").alias("features")
+            return scored.select(features, LABEL_COLUMN, "prediction", "p_repaid", "p_default")
+        return scored.select("application_id", LABEL_COLUMN, "prediction", "p_repaid", "p_default")
 
     def metrics(self, exact_auc: bool = False) -> DataFrame:
         """``(metric, value)``: accuracy and area under ROC of the margin on test rows."""
@@ -106,16 +114,31 @@ def train(spark: SparkSession, records: DataFrame, work_dir: str, seed: int = 42
     silver, _ = build_silver(records, fill=fill)
     gold, state = build_gold(silver, fill, vocabulary, keep=RECORD_KEY)
     write_layer(gold, f"{work_dir}/gold")
-    gold = read_layer(spark, f"{work_dir}/gold")
+    return train_on_gold(spark, read_layer(spark, f"{work_dir}/gold"), state, seed=seed)
+
+
+def train_on_gold(
+    spark: SparkSession, gold: DataFrame, state: GoldState, key: Sequence[str] = RECORD_KEY, seed: int = 42
+) -> TrainingRun:
+    """Split stored gold by a hash of ``key``, fit, and score the test side.
+
+    Gold from raw CSV has no record key; ``ROW_KEY`` then splits by the whole
+    row, and the scored rows carry their features instead.
+    """
     require_columns(gold, EVALUATION_COLUMNS, "training")
+    if key == ROW_KEY:
+        gold = gold.withColumn(ROW_KEY[0], F.xxhash64(*[F.col(c) for c in gold.columns if c != "features"], vector_to_array("features")))
+        keep = ["features", LABEL_COLUMN]
+    else:
+        keep = [*key, LABEL_COLUMN]
     names = slot_names(gold)
 
     known = gold.where(F.col(LABEL_COLUMN).isNotNull())
     check_binary_labels(known, LABEL_COLUMN)
-    train_rows, test_rows = train_test_split(known, RECORD_KEY, 0.7, seed)
+    train_rows, test_rows = train_test_split(known, key, 0.7, seed)
     # The fit passes over its rows up to 100 times: every core takes a share.
     model = fit_logistic(train_rows.repartition(spark.sparkContext.defaultParallelism))
-    scored = score(model, test_rows, keep=[*RECORD_KEY, LABEL_COLUMN]).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = score(model, test_rows, keep=keep).persist(StorageLevel.MEMORY_AND_DISK)
     return TrainingRun(spark, gold, train_rows, test_rows, model, names, state, scored)
 
 

@@ -158,16 +158,36 @@ def parse_lines(
     return fields.select(*keep, *[_typed(F.col(n), by_name[n]).alias(n) for n in names])
 
 
+def problems(lines: DataFrame, schema: T.StructType, key: list[str], line_col: str = "line", line_no_col: str = "line_no") -> DataFrame:
+    """What reading ``lines`` against ``schema`` loses or pads, one row per problem of a data line.
+
+    ``key`` columns, then ``problem``: ``short`` or ``long`` for a line with too few or too many
+    fields (``value`` is the line), ``unusable`` for a field that does not parse (``column`` and
+    ``value`` name it).
+    """
+    header = find_header(lines, line_no_col, line_col)
+    names = header_fields(header)
+    by_name = {f.name: f.dataType for f in schema.fields}
+    data = data_lines(lines, header, line_col, line_no_col)
+    fields = F.length(F.regexp_replace(F.regexp_replace(F.col(TEXT), '"[^"]*"', ""), "[^,]", "")) + 1
+    size = F.when(fields < len(names), F.lit("short")).when(fields > len(names), F.lit("long"))
+    row = lambda problem, column, value: F.struct(problem.alias("problem"), column.alias("column"), value.alias("value"))
+    no_column = F.lit(None).cast("string")
+    found = [
+        F.when(F.col(n).isNotNull() & _typed(F.col(n), by_name[n]).isNull(), row(F.lit("unusable"), F.lit(n), F.col(n)))
+        for n in names
+    ] + [F.when(F.col("_size").isNotNull(), row(F.col("_size"), no_column, F.col("_line")))]
+    split = split_fields(data.withColumn("_size", size).withColumn("_line", F.col(TEXT)), names, [*key, "_size", "_line"])
+    return split.select(*key, F.explode(F.filter(F.array(*found), lambda p: p.isNotNull())).alias("p")).select(*key, "p.*")
+
+
 def read_csv_files(spark: SparkSession, paths: str | list[str], schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV files with Spark's file reader (header row, inferred or given types).
+    """Read CSV files by the rules of ``parse_lines``, however large; a missing path raises.
 
-    A missing path raises. This is the plain Spark reader: it drops only the first
-    line of each file as the header, so use ``parse_lines`` over the files' lines
-    when a header can repeat inside a file.
+    The first line of every file is its header; all files must have the same one.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if schema is None:
-        reader = reader.option("inferSchema", True)
-    else:
-        reader = reader.schema(schema)
-    return reader.csv(paths)
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
+    placed = lines.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"))
+    first = placed.where("block = 0").groupBy("file").agg(F.min_by("line", "place").alias("line"))
+    header = find_header(first.withColumn("line_no", F.lit(1)))
+    return parse_lines(placed, schema, line_no_col=None, header=header)

@@ -1,7 +1,7 @@
 """Incremental bronze ingest of raw loan CSV files as they land.
 
 A Structured Streaming query reads the landing folder as text (new files only,
-oldest first), parses each line against the fixed loan schema with the same
+oldest first), checks each file's header, parses each line against the fixed loan schema with the same
 rules as the batch reader (header and blank lines are not data, bad fields are
 null), adds the file's name and appends the rows to a Parquet bronze table.
 
@@ -16,52 +16,35 @@ and stop (a scheduled incremental job).
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from creditlake.schema import RAW_SCHEMA
-from creditlake.sources.csv_text import parse_lines
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """The fully qualified form of a path (``file:/...``, ``hdfs://...``)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(hpath))
+from creditlake.sources.csv_text import parse_lines, strip_line_end
 
 
 def landed_rows(
-    spark: SparkSession,
-    landing_dir: str,
-    schema: T.StructType = RAW_SCHEMA,
-    name_prefix: str | None = None,
-    files_per_trigger: int = 100,
+    spark: SparkSession, landing_dir: str, schema: T.StructType = RAW_SCHEMA, files_per_trigger: int = 100
 ) -> DataFrame:
-    """Streaming rows of the files under ``landing_dir``, with ``file_name`` first.
+    """Streaming rows of the files under ``landing_dir``, with each file's path as ``file_name`` first.
 
-    ``file_name`` is the file's path; with ``name_prefix`` it is the prefix
-    followed by the path relative to the landing folder, so a mounted landing
-    zone can report the files' logical names.
+    A file is read as a whole by one task, so its own header can be checked: one
+    that does not name the schema's columns in order stops the ingest.
     """
-    lines = (
+    header = ",".join(schema.fieldNames())
+    files = (
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
+        .option("wholetext", "true")
         .option("maxFilesPerTrigger", files_per_trigger)
         .load(landing_dir)
-        .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"))
+        .select(F.split("value", "\n").alias("lines"), F.col("_metadata.file_path").alias("file_name"))
     )
-    if name_prefix is None:
-        name = F.col("_path")
-    else:
-        root = re.escape(qualified(spark, landing_dir).rstrip("/")) + "/*"
-        name = F.concat(F.lit(name_prefix), F.regexp_replace(F.col("_path"), "^" + root, ""))
-    lines = lines.withColumn("file_name", name)
-    header = ",".join(schema.fieldNames())
+    found = strip_line_end(F.get("lines", F.lit(0)))
+    refused = F.raise_error(F.concat(F.lit("unexpected header in "), "file_name", F.lit(": "), found)).cast("array<string>")
+    lines = files.select("file_name", F.explode(F.when(found == header, F.col("lines")).otherwise(refused)).alias("line"))
     return parse_lines(lines, schema, line_col="line", line_no_col=None, keep=["file_name"], header=header)
 
 
@@ -71,12 +54,11 @@ def start_ingest(
     bronze_dir: str,
     checkpoint_dir: str,
     schema: T.StructType = RAW_SCHEMA,
-    name_prefix: str | None = None,
     files_per_trigger: int = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the append-only ingest from ``landing_dir`` into ``bronze_dir``."""
-    rows = landed_rows(spark, landing_dir, schema, name_prefix, files_per_trigger)
+    rows = landed_rows(spark, landing_dir, schema, files_per_trigger)
     writer = (
         rows.writeStream.format("parquet")
         .outputMode("append")
@@ -93,10 +75,9 @@ def ingest_available(
     bronze_dir: str,
     checkpoint_dir: str,
     schema: T.StructType = RAW_SCHEMA,
-    name_prefix: str | None = None,
 ) -> DataFrame:
     """Ingest every file landed since the last run, then return the whole bronze table."""
-    query = start_ingest(spark, landing_dir, bronze_dir, checkpoint_dir, schema, name_prefix)
+    query = start_ingest(spark, landing_dir, bronze_dir, checkpoint_dir, schema)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"ingest failed: {query.exception()}")

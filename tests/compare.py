@@ -57,6 +57,7 @@ def assert_same(spark_df, sql: str, folder: str) -> None:
 
 DUCKDB_TYPES = {
     "bigint": "BIGINT",
+    "date": "DATE",
     "int": "INTEGER",
     "double": "DOUBLE",
     "string": "VARCHAR",

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import pytest
 
-from creditlake.plans import layer_jobs, model_jobs, record_jobs, score_jobs
+from creditlake.plans import layer_jobs, model_jobs, portfolio_jobs, record_jobs, score_jobs
 from creditlake.plans.reference_sql import reference_sql
 from tests.compare import assert_same, assert_same_types
 
 JOBS = {
     "accuracy": score_jobs.accuracy,
+    "approval_cutoffs": portfolio_jobs.approval_cutoffs,
     "auc_exact": score_jobs.auc_exact,
     "box_outliers": record_jobs.box_outliers,
     "box_stats": record_jobs.box_stats,
@@ -37,6 +38,7 @@ JOBS = {
     "metrics_export": score_jobs.metrics_export,
     "missing_value_report": record_jobs.missing_value_report,
     "parquet_scan": layer_jobs.parquet_scan,
+    "portfolio_trends": portfolio_jobs.portfolio_trends,
     "positive_probability": score_jobs.positive_probability,
     "predictions_export": score_jobs.predictions_export,
     "preview": record_jobs.preview,
