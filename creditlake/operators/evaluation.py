@@ -26,7 +26,11 @@ def labelled(df: DataFrame, label: str = "label") -> DataFrame:
     return df.where(F.col(label).isNotNull())
 
 
-def _cells(df: DataFrame, label: str, prediction: str) -> DataFrame:
+# Each row counts once unless a table of counted rows names its own weight.
+ONCE = "1L"
+
+
+def _cells(df: DataFrame, label: str, prediction: str, weight: str = ONCE) -> DataFrame:
     """Row counts per (actual, predicted) over labelled rows; predicted is null when unusable."""
     p = F.col(prediction)
     usable = p.isNotNull() & ~F.isnan(p.cast("double"))
@@ -37,7 +41,7 @@ def _cells(df: DataFrame, label: str, prediction: str) -> DataFrame:
             F.when(usable, p.try_cast("int")).alias("predicted"),
             (usable & (p.cast("double") == F.col(label).cast("double"))).alias("hit"),
         )
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum(F.expr(weight)).alias("count"))
     )
     return materialize(counts)
 
@@ -57,10 +61,10 @@ def confusion_matrix(df: DataFrame, label: str = "label", prediction: str = "pre
 
 
 def confusion_and_accuracy(
-    df: DataFrame, label: str = "label", prediction: str = "prediction"
+    df: DataFrame, label: str = "label", prediction: str = "prediction", weight: str = ONCE
 ) -> tuple[DataFrame, int, int]:
     """The confusion matrix and accuracy's ``n`` and ``correct`` from one aggregate pass."""
-    cells = _cells(df, label, prediction)
+    cells = _cells(df, label, prediction, weight)
     n, correct = cells.agg(F.sum("count"), F.sum(F.when(F.col("hit"), F.col("count")).otherwise(0))).first()
     return _grid(cells), n or 0, correct or 0
 
@@ -123,17 +127,17 @@ def accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction"
 SCORE = "score"
 
 
-def score_counts(df: DataFrame, score: Column, label: str = "label") -> DataFrame:
+def score_counts(df: DataFrame, score: Column, label: str = "label", weight: str = ONCE) -> DataFrame:
     """``(score, neg, pos)``: rows with label 0 and 1 at each distinct score."""
     y = F.col(label)
     return (
         labelled(df, label)
-        .select(score.cast("double").alias(SCORE), y)
+        .select(score.cast("double").alias(SCORE), y, F.expr(weight).alias("_weight"))
         .where(F.col(SCORE).isNotNull() & ~F.isnan(SCORE))
         .groupBy(SCORE)
         .agg(
-            F.sum(F.when(y == 0, 1).otherwise(0)).cast("bigint").alias("neg"),
-            F.sum(F.when(y == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
+            F.sum(F.when(y == 0, F.col("_weight")).otherwise(0)).cast("bigint").alias("neg"),
+            F.sum(F.when(y == 1, F.col("_weight")).otherwise(0)).cast("bigint").alias("pos"),
         )
     )
 
@@ -222,12 +226,14 @@ def auc_from_counts(counts: DataFrame) -> DataFrame:
     return _auc_from_cumulative(descending_running_sums(counts, SCORE, ["pos"]))
 
 
-def auc_binned_value(df: DataFrame, score: Column, label: str = "label", num_bins: int = 1000) -> float | None:
+def auc_binned_value(
+    df: DataFrame, score: Column, label: str = "label", num_bins: int = 1000, weight: str = ONCE
+) -> float | None:
     """Area under ROC from MLlib's evaluator, which down-samples the curve to ``num_bins`` bins.
 
     Null when either class is absent.
     """
-    rows = labelled(df, label).select(score.cast("double").alias(SCORE), F.col(label).cast("double").alias("_y"))
+    rows = labelled(df, label).select(score.cast("double").alias(SCORE), F.col(label).cast("double").alias("_y"), F.expr(weight).cast("double").alias("_weight"))
     rows = rows.where(F.col(SCORE).isNotNull() & ~F.isnan(SCORE))
     present = rows.agg(
         F.max(F.when(F.col("_y") == 1.0, 1).otherwise(0)).alias("p"),
@@ -236,7 +242,7 @@ def auc_binned_value(df: DataFrame, score: Column, label: str = "label", num_bin
     if not present or not present["p"] or not present["n"]:
         return None
     evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol=SCORE, labelCol="_y", metricName="areaUnderROC", numBins=num_bins
+        rawPredictionCol=SCORE, labelCol="_y", weightCol="_weight", metricName="areaUnderROC", numBins=num_bins
     )
     return float(evaluator.evaluate(rows))
 

@@ -15,7 +15,7 @@ from creditlake.functions.arrays import entry, margin
 from creditlake.functions.arrays import positive_probability as p_default_of
 from creditlake.functions.labels import class_name, decimal_text, percent_text
 from creditlake.operators import evaluation
-from creditlake.sources.storage import job_dir, read_layer, write_layer
+from creditlake.sources.storage import job_dir, materialize, read_layer, write_layer
 from creditlake.sources.tables import loan_scores
 
 
@@ -106,14 +106,20 @@ def metric_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
-    """One row: confusion counts, accuracy, both AUCs and F1 per class."""
+    """One row: confusion counts, accuracy, both AUCs and F1 per class.
+
+    The scores are read once, into counts of the rows that agree in all that matters.
+    """
     scores = loan_scores(spark, root)
-    cm, n, correct = evaluation.confusion_and_accuracy(scores)
+    columns = ["label", "prediction", p_default_of(scores).alias("p_default"), margin(scores).alias("margin")]
+    counted = materialize(scores.select(*columns).groupBy("label", "prediction", "p_default", "margin").agg(F.count(F.lit(1)).alias("rows")))
+    cm, n, correct = evaluation.confusion_and_accuracy(counted, weight="rows")
     cells = {(r["actual"], r["predicted"]): r["count"] for r in cm.collect()}
     f1 = {r["class"]: r["f1"] for r in evaluation.class_report(cm).collect()}
     acc = correct / n if n else None
-    exact = evaluation.auc_exact(scores, p_default_of(scores)).first()["auc"]
-    binned = evaluation.auc_binned_value(scores, margin(scores))
+    by_score = materialize(evaluation.score_counts(counted, F.col("p_default"), weight="rows"))
+    exact = evaluation.auc_from_counts(by_score).first()["auc"]
+    binned = evaluation.auc_binned_value(counted, F.col("margin"), weight="rows")
     row = (
         cells.get((0, 0), 0),
         cells.get((0, 1), 0),
