@@ -1,4 +1,4 @@
-"""Runs of text that a byte-level tokenizer encodes independently, remembered by each task."""
+"""Runs of text that a byte-level tokenizer encodes independently, remembered by each process."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from collections.abc import Callable
 #: start a new piece where white space follows another character, so the ids of a text are those
 #: of its runs. (The four separators \x1c-\x1f are white space to Python but not to the patterns.)
 RUNS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-#: Runs that a task remembers; its memory starts anew when it is full.
-REMEMBERED = 200_000
+#: Runs that a process remembers, over 100 MB; its memory starts anew when it is full.
+REMEMBERED = 700_000
 #: Characters above which a run is not remembered.
 LONG = 256
 

@@ -22,7 +22,9 @@ from __future__ import annotations
 
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -125,6 +127,32 @@ class Shard:
         return self.ids[self.ends[at - 1] if at else 0 : self.ends[at]]
 
 
+class Encoder:
+    """The tokenizer of a file, which encodes each distinct run and word of a process once."""
+
+    def __init__(self, source: str):
+        self.tokenizer = Tokenizer.from_str(source)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.size = self.tokenizer.get_vocab_size()
+        self.kind = "H" if self.size <= 1 << 16 else "I"
+        split, model = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model
+        self.words = Remembered(lambda word: array(self.kind, [t.id for t in model.tokenize(word)]).tobytes())
+        self.runs = Remembered(lambda run: self.whole(run) if any(x in run for x in self.special) else b"".join([self.words[w] for w, _ in split(run)]))
+
+    def whole(self, text: str) -> bytes:
+        return array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.runs.__getitem__, RUNS.findall(text)))
+
+
+@lru_cache(1)
+def encoder(source: str) -> Encoder:
+    return Encoder(source)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
     """Encode every text, append ``end_id``, and store the ids in ascending key order in a new folder.
 
@@ -134,11 +162,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         source = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(source.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        id_type = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
-        known = Remembered(lambda run: np.array(tokenizer.encode(run, add_special_tokens=False).ids, id_type).tobytes())
+        tokens = encoder(source.value)
+        id_type = np.dtype(f"<u{array(tokens.kind).itemsize}")
         end, number = np.array([end_id], id_type).tobytes(), 0
         keys: list[int | None] = []
         documents: list[bytes] = []
@@ -151,7 +176,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
         for batch in batches:
             for k, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                documents.append(b"".join(map(known.__getitem__, RUNS.findall(value.as_py() or ""))) + end)
+                documents.append(tokens.encode(value.as_py() or "") + end)
                 keys.append(k)
                 size += len(documents[-1])
                 if size >= SHARD_BYTES:
