@@ -23,9 +23,8 @@ _B = "_bucket"
 def _bucketed(df: DataFrame, key: str) -> DataFrame:
     buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(df.approxQuantile(key, probs, 1.0 / (4 * buckets))))
-    splits = [-math.inf] + [c for c in cuts if math.isfinite(c)] + [math.inf]
-    splits = sorted(set(splits))
+    cuts = {c for c in df.approxQuantile(key, probs, 1.0 / (4 * buckets)) if math.isfinite(c)}
+    splits = [-math.inf, *sorted(cuts or {0.0}), math.inf]
     ascending = Bucketizer(splits=splits, inputCol=key, outputCol="_asc", handleInvalid="keep")
     top = len(splits) - 2
     return (
