@@ -12,35 +12,22 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
-from creditlake.llm.runs import RUNS, Remembered
+from creditlake.llm.pieces import Remembered, byte_letters, pieces
 
-#: Words, numbers, punctuation and white space, each with the space before it: the split that
-#: byte-level vocabularies of this family are made for.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NEVER = 1 << 60
 #: Parts up to which repeated scans are cheaper than a heap.
 SHORT = 256
 
 
-def byte_letters() -> list[str]:
-    """The letter that stands for each byte in the vocabulary: itself if printable, else from 256 on."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    letters, spare = [], 256
-    for byte in range(256):
-        letters.append(chr(byte if byte in printable else spare))
-        spare += byte not in printable
-    return letters
-
-
 class BytePairs:
     """A byte-level vocabulary read from the JSON text of a tokenizer file."""
 
@@ -48,7 +35,7 @@ class BytePairs:
         data = json.loads(source)
         vocab, letters = data["model"]["vocab"], byte_letters()
         self.special = {t["content"]: t["id"] for t in data.get("added_tokens", [])}
-        self.special_split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
+        self.special_split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.first = [vocab[x] for x in letters]
         self.rank: dict[tuple[int, int], int] = {}
         self.made: list[int] = []
@@ -60,7 +47,6 @@ class BytePairs:
         self.bytes_of = {i: bytes(byte_of[x] for x in token) for token, i in vocab.items() if i not in self.special.values()}
         self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
         self.words = Remembered(lambda word: array("I", self.encode_word(word.encode())).tobytes())
-        self.known = Remembered(self.encode_run)
 
     def encode_word(self, word: bytes) -> list[int]:
         parts = [self.first[b] for b in word]
@@ -99,16 +85,13 @@ class BytePairs:
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text; the vocabulary's special tokens are recognised in it."""
-        return array("I", b"".join(map(self.known.__getitem__, RUNS.findall(text)))).tolist()
-
-    def encode_run(self, run: str) -> bytes:
-        if any(x in run for x in self.special):
-            parts = self.special_split.split(run)
-            return b"".join(array("I", [self.special[x]]).tobytes() if x in self.special else self.encode_plain(x) for x in parts)
-        return self.encode_plain(run)
-
-    def encode_plain(self, run: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, PIECES.findall(run)))
+        ids = array("I")
+        for part in self.special_split.split(text) if any(x in text for x in self.special) else [text]:
+            if part in self.special:
+                ids.append(self.special[part])
+            else:
+                ids.frombytes(b"".join(map(self.words.__getitem__, pieces(part))))
+        return ids.tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; bytes that are not UTF-8 become replacement characters."""
