@@ -2,7 +2,9 @@
 
 Similar texts are partitioned into groups of bounded size, and each group keeps the union of its
 texts' n-grams. A text can only be similar to a member of a group whose union holds almost all of
-its n-grams, so only such groups are opened and their members compared.
+its n-grams, so only such groups are opened and their members compared. The matrix that decides
+this counts the union's n-grams by hash column: what a text and a group can share is at most the
+sum, over all columns, of the smaller of their two counts.
 
 Which texts meet which groups comes from each text's rarest n-grams: two texts that are similar
 enough share one of them, whatever the order of rarity. Texts already connected are not compared
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlake.llm.components import components
@@ -24,6 +26,8 @@ from creditlake.llm.words import WHITE, Texts, mix, shingles, slices
 
 #: Buckets that estimate how common an n-gram is, and texts of a group.
 COUNTED, GROUP = 1 << 18, 2000
+#: Columns of the token-group matrix.
+COLUMNS = 128
 
 
 def gram_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -40,6 +44,11 @@ def gram_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa
         yield batch, sets
 
 
+def column_counts(grams: np.ndarray) -> list[int]:
+    """How many of some distinct n-grams, given by half their hash, fall into each column."""
+    return np.bincount(grams.view(np.uint32) % COLUMNS, minlength=COLUMNS).tolist()
+
+
 class Group:
     """Members' sets with their union, as places where each n-gram of the union occurs."""
 
@@ -105,13 +114,16 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     kind = docs.schema[key].dataType.simpleString()
     described = stored(texts.mapInArrow(describe, f"row long, key {kind}, n long, node long, least long, rare array<long>"), "described-texts")
     nodes = described.where("node is not null").groupBy("node").agg(F.min("row").alias("row"))
-    rare = described.join(nodes, ["node", "row"]).select("node", F.explode("rare").alias("gram"))
-    # Most rare n-grams belong to one text, which then has no partner.
-    several = rare.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("gram")
-    meeting = stored(rare.join(several, "gram").distinct(), "shared-grams")
+    first = described.join(nodes, ["node", "row"]).dropDuplicates(["node"])
+    rare = first.select("node", "n", F.explode("rare").alias("gram"))
+    # Most rare n-grams belong to one text. Where several have one, only texts of about equal size
+    # can be similar: the next smaller or larger one must be near enough.
+    by_size = Window.partitionBy("gram").orderBy("n", "node")
+    near = (F.lag("n").over(by_size) * 100 >= F.col("n") * percent) | (F.col("n") * 100 >= F.lead("n").over(by_size) * percent)
+    meeting = stored(rare.withColumn("near", near).where("near").select("gram", "node", "n"), "shared-grams")
 
     # A group holds texts with the same least n-gram hash, which similar texts mostly have.
-    partners = described.join(meeting.select("node").distinct(), "node").join(nodes, ["node", "row"]).select("row", "node", "n", "least").distinct()
+    partners = described.select("row", "node", "n", "least").join(meeting.select("node").distinct(), "node").join(nodes, ["node", "row"]).distinct()
     parts = partners.groupBy("least").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
     placed = partners.join(parts, "least").select("row", "node", "n", F.xxhash64("least", F.pmod(F.xxhash64("node"), "parts")).alias("group"))
 
@@ -120,28 +132,33 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
             # Half of each hash tells the n-grams of two texts apart.
             short = [np.unique((s >> np.uint64(32)).astype(np.uint32).view(np.int32)) for s in sets]
             ends = np.append(0, np.cumsum([len(s) for s in short]))
-            yield pa.record_batch([*batch.columns[2:], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(short)))], names=["node", "n", "group", "grams"])
+            yield pa.record_batch([*batch.columns[2:], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(short))), pa.array(map(column_counts, short), pa.list_(pa.int32()))], names=["node", "n", "group", "grams", "columns"])
 
-    sets = texts.select("row", "text").join(placed, "row").select("row", "text", "node", "n", "group").mapInArrow(sets_of, "node long, n long, group long, grams array<int>")
+    sets = texts.select("row", "text").join(placed, "row").select("row", "text", "node", "n", "group").mapInArrow(sets_of, "node long, n long, group long, grams array<int>, columns array<int>")
     sets = stored(sets, "gram-sets")
 
     def within(table: pa.Table) -> pa.Table:
         node, n, grams = members(table)
         links: list[tuple[int, int]] = []
-        if len(node) > 1:
-            group, left = Group(grams, n), np.ones(len(node), bool)
-            for i in range(len(node)):
-                if left[i]:
-                    near = group.similar(grams[i], n[i], percent)
-                    left[near] = False
-                    links += [(int(node[i]), int(node[j])) for j in near if node[j] != node[i]]
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        group, left = Group(grams, n), np.ones(len(node), bool)
+        for i in range(len(node) if len(node) > 1 else 0):
+            if left[i]:
+                near = group.similar(grams[i], n[i], percent)
+                left[near] = False
+                links += [(int(node[i]), int(node[j])) for j in near if node[j] != node[i]]
+        rows = [{"a": a, "b": b} for a, b in links]
+        rows.append({"group": table["group"][0].as_py(), "least": int(n.min()), "most": int(n.max()), "columns": column_counts(group.union)})
+        return pa.Table.from_pylist(rows, pa.schema([("a", pa.int64()), ("b", pa.int64()), ("group", pa.int64()), ("least", pa.int64()), ("most", pa.int64()), ("columns", pa.list_(pa.int32()))]))
 
     def across(asked: pa.Table, table: pa.Table) -> pa.Table:
+        # Rows without n-grams tell which members are connected already.
         links: list[tuple[int, int]] = []
+        known = asked.filter(asked["grams"].is_null())
+        asked = asked.filter(asked["grams"].is_valid())
         if len(asked) and len(table):
             node, n, grams = members(table)
-            group, part = Group(grams, n), table["part"].to_numpy()
+            part_of = dict(zip(known["node"].to_pylist(), known["part"].to_pylist()))
+            group, part = Group(grams, n), np.array([part_of[x] for x in node.tolist()])
             for q, size_, own in zip(*members(asked)):
                 near = group.similar(own, size_, percent)
                 # One link to each part already connected is enough.
@@ -149,7 +166,9 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
                 links += [(int(q), int(node[j])) for j in near if node[j] != q]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    links = stored(sets.groupBy("group").applyInArrow(within, "a long, b long"), "text-links")
+    grouped = stored(sets.groupBy("group").applyInArrow(within, "a long, b long, group long, least long, most long, columns array<int>"), "text-groups")
+    links, matrix = grouped.where("a is not null").select("a", "b"), grouped.where("a is null").drop("a", "b")
+    columns = sets.select("node", "n", "columns")
     for leaders in (True, False):
         connected = components(links).withColumnRenamed("id", "node").withColumnRenamed("component_id", "part")
         parts = placed.select("node", "group").join(connected, "node", "left").withColumn("part", F.coalesce("part", "node"))
@@ -163,11 +182,20 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
         else:
             # Then every text of the smaller part asks, until no two parts that meet are left unasked.
             met = met.join(open_.select("gram"), "gram")
-            larger = met.select("gram", F.struct("weight", "part").alias("other"), "group").distinct()
-            asking = met.select("gram", "node", F.struct("weight", "part").alias("own")).join(larger, "gram").where("own < other").select("node", "group")
-        asked = asking.distinct().join(sets.select("node", "n", "grams"), "node").toDF("node", "group", "n", "grams")
-        there = sets.join(parts.select("node", "part"), "node").join(asking.select("group").distinct(), "group", "left_semi")
-        new = asked.groupBy("group").cogroup(there.groupBy("group")).applyInArrow(across, "a long, b long")
+            larger = met.groupBy("gram", F.struct("weight", "part").alias("other"), "group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+            sized = F.expr(f"own < other and high * 100 >= n * {percent} and n * 100 >= low * {percent}")
+            asking = met.select("gram", "node", "n", F.struct("weight", "part").alias("own")).join(larger, "gram").where(sized).select("node", "group")
+        asking = asking.distinct().join(columns, "node").join(matrix.withColumnRenamed("columns", "union"), "group")
+        shared_most = F.aggregate(F.zip_with("columns", "union", lambda x, y: F.least(x, y)), F.lit(0), lambda a, x: a + x)
+        # Half hashes of one text may coincide, which only a few n-grams of very long texts do.
+        slack = F.col("n") - F.aggregate("columns", F.lit(0), lambda a, x: a + x)
+        asking = stored(asking.where((shared_most + slack) * 100 >= F.col("n") * percent).where(f"most * 100 >= n * {percent} and n * 100 >= least * {percent}").select("node", "group"), "open-groups")
+        asked = sets.select("node", "n", "grams").join(asking, "node").select("group", "node", "n", "grams", F.lit(None).cast("long").alias("part"))
+        opened = asking.select("group").distinct()
+        labels = parts.join(opened, "group", "left_semi").select("group", "node", F.lit(None).cast("long").alias("n"), F.lit(None).cast("array<int>").alias("grams"), "part")
+        there = sets.select("group", "node", "n", "grams").join(opened, "group", "left_semi")
+        left, right = (x.toDF(*x.columns) for x in (asked.unionByName(labels), there))
+        new = left.groupBy("group").cogroup(right.groupBy("group")).applyInArrow(across, "a long, b long")
         links = stored(links.unionByName(new), "text-links")
 
     reached = components(links).withColumnRenamed("id", "node")
