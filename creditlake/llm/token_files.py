@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from creditlake.llm.runs import RUNS, Remembered
+from creditlake.llm.pieces import Remembered, byte_letters, pieces
 
 MAGIC = b"TOKENS01"
 HEADER = struct.Struct("<8s4I")
@@ -128,7 +128,7 @@ class Shard:
 
 
 class Encoder:
-    """The tokenizer of a file, which encodes each distinct run and word of a process once."""
+    """The byte-level tokenizer of a file, which encodes each distinct word of a process once."""
 
     def __init__(self, source: str):
         self.tokenizer = Tokenizer.from_str(source)
@@ -137,15 +137,13 @@ class Encoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.size = self.tokenizer.get_vocab_size()
         self.kind = "H" if self.size <= 1 << 16 else "I"
-        split, model = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model
-        self.words = Remembered(lambda word: array(self.kind, [t.id for t in model.tokenize(word)]).tobytes())
-        self.runs = Remembered(lambda run: self.whole(run) if any(x in run for x in self.special) else b"".join([self.words[w] for w, _ in split(run)]))
-
-    def whole(self, text: str) -> bytes:
-        return array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        letters, model = byte_letters(), self.tokenizer.model
+        self.words = Remembered(lambda word: array(self.kind, [t.id for t in model.tokenize("".join([letters[b] for b in word.encode()]))]).tobytes())
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.runs.__getitem__, RUNS.findall(text)))
+        if any(x in text for x in self.special):
+            return array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return b"".join(map(self.words.__getitem__, pieces(text)))
 
 
 @lru_cache(1)
