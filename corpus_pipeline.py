@@ -24,9 +24,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles agree to 80 percent."""
-    groups = similar_texts.similar_texts(docs, size=5, percent=80)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group whose five-word shingles agree to 80 percent.
+
+    Rows are told apart by all of their columns, since different texts may share a ``doc_id``. Rows
+    equal in all columns are one document that was delivered more than once.
+    """
+    rows = docs.withColumn("document_row", F.xxhash64(*docs.columns))
+    keyed = rows.select(F.struct("doc_id", "document_row").alias("document"), "text")
+    groups = similar_texts.similar_texts(keyed, size=5, percent=80, key="document")
+    others = groups.where("component_id <> document").select("document.document_row").distinct()
+    return rows.dropDuplicates(["document_row"]).join(others, "document_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
