@@ -11,6 +11,9 @@ is taken once at a large scale:
 2. Where the whole surroundings of an anchor occur twice, so do all of its windows.
 3. What remains are the edges of repeated passages. There the core is one symbol between the bytes
    before and after it, and the refinement sorts these short strings.
+
+A core with very many edge strings, as a footer on a third of all texts has, is first split by the
+bytes next to it, so that no task sorts all of its strings.
 """
 
 from __future__ import annotations
@@ -23,9 +26,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditlake.llm.scratch import stored
 from creditlake.llm.words import Texts, slices, span_hashes
 
-#: Bytes whose hash decides on an anchor, and edge strings sorted together at least.
+#: Bytes whose hash decides on an anchor, and edge strings sorted together at least; a core with
+#: more of them is split.
 GRAM, SORTED = 16, 4000
 
 
@@ -88,6 +93,40 @@ def edge_repeats(core: np.ndarray, before: list[bytes], after: list[bytes], firs
     return own & (count[bucket] > 1)
 
 
+def split_cores(edges: DataFrame, length: int) -> DataFrame:
+    """Edge strings of cores that have too many, dealt to longer cores that have few.
+
+    Windows that start ``low`` to ``high`` bytes before the anchor share the ``low`` bytes before the
+    core and those after it that the window at ``high`` has. Each round halves this range. In the last
+    one the core is the whole window, and where many are equal the result is the covered span.
+    """
+    width = reach_of(length)
+    parts, low = [], F.lit(0)
+    while width > 1:
+        width //= 2
+        halves = edges.withColumn("low", F.explode(F.array(low, low + width))).where(f"first >= low and last < low + {width}")
+        shared = f"({reach_of(length) - width} - low)"
+        # Bytes that went into the core are blanked, and those that no window of the half has are left out.
+        halves = halves.withColumns({
+            "core": F.expr(f"xxhash64(core, low, substring(before, -low, low), substring(after, 1, {shared}))"),
+            "before": F.expr(f"concat(substring(before, 1 - low - {width}, {width - 1}), binary(repeat(' ', low)))"),
+            "after": F.expr(f"concat(binary(repeat(' ', {shared})), substring(after, {shared} + 1, {width - 1}))"),
+        })
+        # At most one core in SORTED strings has so many.
+        large = F.broadcast(stored(halves.groupBy("core").count().where(F.col("count") > SORTED).select("core"), "large-cores"))
+        inside = halves.withColumn("first", F.least("first", F.col("low") + width - 1)).withColumn("last", F.greatest("last", "low"))
+        parts.append(inside.join(large, "core", "left_anti").drop("low"))
+        edges, low = stored(halves.join(large, "core", "left_semi"), "large-core-edges"), F.col("low")
+        if edges.isEmpty():
+            break
+    begin = F.col("begin") - F.col("low")
+    parts.append(edges.withColumns({"begin": begin, "end": begin + length, "core": F.lit(None).cast("long")}).drop("low"))
+    whole = parts[0]
+    for part in parts[1:]:
+        whole = whole.unionByName(part)
+    return whole
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """``row, spans``: the parts of each text of ``docs`` (``row, text``) that repeated windows cover."""
     reach = reach_of(length)
@@ -105,19 +144,20 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         docs.mapInArrow(find, "row long, place long, core long, around long")
         .withColumn("same", F.count("*").over(by_around)).withColumn("number", F.row_number().over(by_around.orderBy("row", "place")))
         .withColumn("all", F.count("*").over(by_core)).withColumn("edges", F.count_if(F.col("same") == 1).over(by_core))
+        .withColumn("strings", F.count_if(F.col("number") == 1).over(by_core))
         .where("all > 1")
     )
     at, first, last = (F.expr(x) for x in (f"place div {reach * reach}", f"place div {reach} % {reach}", f"place % {reach}"))
     # One row of each surroundings is enough to compare the edges with.
-    marked = found.select("row", "core", at.alias("at"), first.cast("int").alias("first"), last.cast("int").alias("last"), (F.col("same") > 1).alias("whole"), ((F.col("same") == 1) | (F.col("number") == 1) & (F.col("edges") > 0)).alias("edge"))
-    by_row = marked.groupBy("row").agg(F.collect_list(F.struct("at", "first", "last", "core", "whole", "edge")).alias("anchors"))
+    marked = found.select("row", "core", at.alias("at"), first.cast("int").alias("first"), last.cast("int").alias("last"), (F.col("same") > 1).alias("whole"), ((F.col("number") == 1) & (F.col("edges") > 0)).alias("edge"), (F.col("strings") > SORTED).alias("large"))
+    by_row = marked.groupBy("row").agg(F.collect_list(F.struct("at", "first", "last", "core", "whole", "edge", "large")).alias("anchors"))
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             for row, text, own in zip(batch.column(0), batch.column(1), batch.column(2)):
                 text, own = (text.as_py() or "").encode(), own.values
                 at, first, last = (own.field(c).to_numpy() for c in ("at", "first", "last"))
-                whole, edge = (own.field(c).to_numpy(zero_copy_only=False) for c in ("whole", "edge"))
+                whole, edge, large = (own.field(c).to_numpy(zero_copy_only=False) for c in ("whole", "edge", "large"))
                 begin, end = merged(at[whole] - first[whole], at[whole] - last[whole] + length)
                 e = np.flatnonzero(edge)
                 n, m = len(begin), len(e)
@@ -126,9 +166,15 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                     pa.array([row.as_py()] * (n + m), pa.int64()), pa.array(np.append(begin, at[e])), pa.array([*end, *[None] * m], pa.int64()),
                     pa.array([*[None] * n, *own.field("core").to_numpy()[e]], pa.int64()), pa.array([*[0] * n, *first[e]], pa.int32()), pa.array([*[0] * n, *last[e]], pa.int32()),
                     pa.array([*[None] * n, *[text[max(0, i - reach + 1) : i] for i in at[e]]], pa.binary()), pa.array([*[None] * n, *[text[i + far : i + length] for i in at[e]]], pa.binary()),
-                ], names=["row", "begin", "end", "core", "first", "last", "before", "after"])
-
-    pieces = docs.join(by_row, "row").select("row", "text", "anchors").mapInArrow(edges, "row long, begin long, end long, core long, first int, last int, before binary, after binary")
+                    pa.array([*[False] * n, *large[e]], pa.bool_()),
+                ], names=["row", "begin", "end", "core", "first", "last", "before", "after", "large"])
+
+    pieces = docs.join(by_row, "row").select("row", "text", "anchors").mapInArrow(edges, "row long, begin long, end long, core long, first int, last int, before binary, after binary, large boolean")
+    pieces = stored(pieces, "passage-pieces")
+    large = pieces.where("large").drop("large")
+    pieces = pieces.where("not large").drop("large")
+    if not large.isEmpty():
+        pieces = pieces.unionByName(split_cores(large, length))
     # Covered spans pass through; they are dealt by row, edges by core.
     dealt = pieces.repartition(F.coalesce("core", "row")).sortWithinPartitions("core")
 

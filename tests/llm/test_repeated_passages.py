@@ -47,6 +47,25 @@ def test_equals_a_plain_search(spark, length, monkeypatch):
     assert got == sorted((i, *x) for i, x in zip(ids, plain([(t or "").encode() for _, t, *_ in rows], length)))
 
 
+def test_no_task_sorts_all_edges_of_a_common_passage(spark, monkeypatch):
+    sort_edges = repeated_passages.edge_repeats
+
+    def bounded(core, *rest):
+        assert len(core) <= 100
+        return sort_edges(core, *rest)
+
+    monkeypatch.setattr(repeated_passages, "SORTED", 50)
+    monkeypatch.setattr(repeated_passages, "edge_repeats", bounded)
+    rng = np.random.default_rng(3)
+    word = lambda n: "".join(rng.choice(list("aeinrst "), n))
+    footer, before = word(75), [word(9) for _ in range(3)]
+    # Some texts share a few bytes more with others, before or after the footer.
+    texts = [word(40) + (before[i % 3] if i % 4 == 0 else "") + footer[i % 5 == 0 :] + (before[i % 2] if i % 7 == 0 else "") + word(30) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeated_passages.without_repeats(docs, 60).collect())
+    assert got == [(i, *x) for i, x in enumerate(plain([t.encode() for t in texts], 60))]
+
+
 def test_text_stays_text(spark):
     passage = "é" * 30
     docs = spark.createDataFrame([(1, "a" + passage), (2, "b" + passage)], "doc_id long, text string")
