@@ -1,17 +1,18 @@
-"""The operators of this package over the tables ``documents`` and ``embeddings``.
+"""The operators of this package over the tables of texts, vectors and web pages.
 
 Every function takes the session and the folder that holds the tables as ``<name>.parquet``,
-reads the whole table and returns one row per document or vector unless it says otherwise.
+reads the whole table and returns one row per document, vector or page unless it says otherwise.
 """
 
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.llm import byte_pairs, graph_search, licenses, likelihood, mixture, quality, similar_vectors, token_files
+from creditlake.llm import byte_pairs, graph_search, licenses, likelihood, mixture, quality, ranked_search, similar_vectors, token_files, web_archive
 from creditlake.llm import repeated_passages as repeats
 from creditlake.llm import similar_texts as overlaps
 from creditlake.llm.scratch import new_folder, stored
@@ -92,3 +93,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose three-word shingles agree to 90 percent."""
     return overlaps.similar_texts(table(spark, folder, "documents"), size=3, percent=90)
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    return ranked_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=10)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all web pages, equal ones once, and list what the archive holds."""
+    archive = new_folder(spark, "web-archive")
+    web_archive.write_archive(table(spark, folder, "pages"), archive, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    return web_archive.read_pages(spark, archive)
