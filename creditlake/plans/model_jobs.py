@@ -43,7 +43,7 @@ def _run(spark: SparkSession, root: str, out_dir: str | None = None) -> tuple[tr
     signature = input_signature(spark, table_path(root, LOAN_RECORDS))
     run = training.train(spark, loan_records(spark, root), work)
     state_dir = job_dir(spark, "model", root)
-    training.save_state(run, state_dir)
+    training.save_state(spark, run.model, run.state, state_dir)
     write_layer(spark.createDataFrame([(signature,)], "signature string"), f"{state_dir}/signature")
     return run, work, state_dir
 

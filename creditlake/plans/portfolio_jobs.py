@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.functions.arrays import entry
+from creditlake.functions.dates import utc_date
 from creditlake.functions.numbers import null_nan
 from creditlake.operators import evaluation
 from creditlake.operators.cumulative import descending_running_sums
@@ -15,13 +16,6 @@ from creditlake.schema import LABEL_COLUMN
 from creditlake.sources.storage import job_dir, materialize, read_layer, write_layer
 from creditlake.sources.tables import loan_records, loan_scores
 
-DAY = 86_400_000_000
-
-
-def utc_date(time: Column) -> Column:
-    """The UTC date of an instant, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(DAY)).cast("int"))
-
 
 def cleaned_category(c: Column) -> Column:
     """A category in upper case without white space; UNKNOWN when nothing is left."""

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.operators import cleaning, consistency, distribution, profiling, quantiles, sampling
+from creditlake.functions.dates import utc_date
+from creditlake.operators import cleaning, consistency, distribution, drift, profiling, quantiles, sampling
 from creditlake.plans.layers import build_silver, prepare_gold
 from creditlake.schema import (
     DOUBLE_COLUMNS,
@@ -22,6 +23,7 @@ from creditlake.schema import (
     STATUS_COLUMN,
     ZERO_FILL_COLUMNS,
 )
+from creditlake.sources.storage import job_dir, read_layer, write_layer
 from creditlake.sources.tables import loan_records
 
 
@@ -172,3 +174,18 @@ def inconsistency_removal(spark: SparkSession, root: str) -> DataFrame:
     silver, _ = build_silver(loan_records(spark, root))
     kept, _ = consistency.split_inconsistent(silver)
     return kept
+
+
+def input_drift(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Month by month, how far the values of each numeric column lie from all earlier ones.
+
+    The sketch of each month is kept under ``out_dir``. A later run over records of new months adds
+    theirs and compares with the sketches of earlier runs; a month that arrives again is replaced.
+    """
+    typed = cleaning.cast_columns(loan_records(spark, root))
+    location = out_dir or job_dir(spark, "input_drift", root)
+    month = F.trunc(utc_date(F.col("received_at")), "month")
+    sketches = drift.monthly_sketches(typed, month, ZERO_FILL_COLUMNS)
+    # The month is kept inside the files too, with its type.
+    write_layer(sketches.withColumn("received", F.col("month").cast("string")), location, ["received"])
+    return drift.drift(read_layer(spark, location).drop("received"))

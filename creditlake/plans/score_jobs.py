@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from creditlake.functions.arrays import entry, margin
 from creditlake.functions.arrays import positive_probability as p_default_of
 from creditlake.functions.labels import class_name, decimal_text, percent_text
+from creditlake.functions.numbers import null_nan, to_double
 from creditlake.operators import evaluation
+from creditlake.operators.calibration import fit_calibration
+from creditlake.operators.ranking_gain import ranking_gain
 from creditlake.sources.storage import job_dir, materialize, read_layer, write_layer
-from creditlake.sources.tables import loan_scores
+from creditlake.sources.tables import loan_records, loan_scores
 
 
 def accuracy(spark: SparkSession, root: str) -> DataFrame:
@@ -161,3 +164,34 @@ def metrics_export(spark: SparkSession, root: str, out_dir: str | None = None) -
     location = out_dir or job_dir(spark, "metrics_export", root)
     write_layer(table, location)
     return read_layer(spark, location)
+
+
+def _scored_applications(spark: SparkSession, root: str) -> DataFrame:
+    """``(application_id, label, score)``: each application once, with a known outcome and P(default)."""
+    scores = loan_scores(spark, root)
+    values = F.struct("label", null_nan(p_default_of(scores)).alias("score"))
+    once = scores.groupBy("application_id").agg(F.first(values).alias("s")).select("application_id", "s.*")
+    return once.where("label in (0, 1) and score is not null")
+
+
+def score_calibration(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Each P(default) with its outcomes and its calibrated probability.
+
+    The fitted mapping is saved, so that later scores can be calibrated with it.
+    """
+    used = _scored_applications(spark, root).groupBy("score")
+    counts = materialize(used.agg(F.count(F.lit(1)).alias("applications"), F.count_if(F.col("label") == 1).alias("defaults")))
+    model = fit_calibration(counts)
+    if model is None:
+        return counts.withColumn("calibrated", F.lit(None).cast("double"))
+    model.write().overwrite().save(f"{out_dir or job_dir(spark, 'score_calibration', root)}/mapping")
+    return model.transform(counts).select("score", "applications", "defaults", "calibrated")
+
+
+def model_gain(spark: SparkSession, root: str) -> DataFrame:
+    """The AUC of P(default) and of the interest rate alone, and what the model gains, with 95% bounds."""
+    records = loan_records(spark, root)
+    rate = null_nan(to_double(F.col("loan_int_rate"), records.schema["loan_int_rate"].dataType))
+    rates = records.select("application_id", "batch_id", rate.alias("rate")).where("rate is not null")
+    latest = rates.groupBy("application_id").agg(F.max_by("rate", "batch_id").alias("interest_rate"))
+    return ranking_gain(_scored_applications(spark, root).join(latest, "application_id"), "score", "interest_rate")

@@ -33,9 +33,10 @@ from creditlake.operators.model import (
     slot_names,
 )
 from creditlake.operators.profiling import require_columns
+from creditlake.operators.quantiles import median_value
 from creditlake.operators.sampling import train_test_split
 from creditlake.plans.layers import GoldState, build_gold, build_silver, fit_state
-from creditlake.schema import LABEL_COLUMN, RECORD_KEY
+from creditlake.schema import EMPLOYMENT_COLUMN, LABEL_COLUMN, RECORD_KEY, STATUS_COLUMN
 from creditlake.sources.storage import materialize, path_exists, read_layer, write_layer, write_layers
 
 # Columns the evaluation and distribution steps read from gold.
@@ -160,14 +161,14 @@ def replay(spark: SparkSession, records: DataFrame, work_dir: str, saved: "Saved
     return TrainingRun(spark, gold, train_rows, test_rows, saved.model, slot_names(gold), state, scored)
 
 
-def save_state(run: TrainingRun, state_dir: str) -> None:
+def save_state(spark: SparkSession, model: LogisticRegressionModel, state: GoldState, state_dir: str) -> None:
     """Save the model, encoding pipeline, vocabularies and employment fill."""
-    run.model.write().overwrite().save(f"{state_dir}/model")
-    run.state.encoder.write().overwrite().save(f"{state_dir}/encoder")
-    vocab = run.state.vocabulary
-    write_layer(vocab.to_frame(run.spark), f"{state_dir}/vocabulary")
-    settings = run.spark.createDataFrame(
-        [(json.dumps({"fill": run.state.fill, "columns": vocab.columns}),)], "settings string"
+    model.write().overwrite().save(f"{state_dir}/model")
+    state.encoder.write().overwrite().save(f"{state_dir}/encoder")
+    vocab = state.vocabulary
+    write_layer(vocab.to_frame(spark), f"{state_dir}/vocabulary")
+    settings = spark.createDataFrame(
+        [(json.dumps({"fill": state.fill, "columns": vocab.columns}),)], "settings string"
     )
     write_layer(settings, f"{state_dir}/settings")
 
@@ -196,15 +197,33 @@ def load_state(spark: SparkSession, state_dir: str) -> SavedState:
     )
 
 
-def score_records(saved: SavedState, records: DataFrame) -> DataFrame:
-    """Apply saved state to loan records: ``application_id, batch_id, p_default, prediction``.
+def fit_on_history(history: DataFrame, state_dir: str) -> SavedState | None:
+    """Fit the default model on all labelled rows of ``history`` and save it with its state.
+
+    Fill and vocabularies come from the unlabelled rows too. Returns what was saved, or None when
+    the rows lack an outcome and there is nothing to fit.
+    """
+    known = history.where(F.col(STATUS_COLUMN).isNotNull())
+    check_binary_labels(known, STATUS_COLUMN)
+    if known.select(STATUS_COLUMN).distinct().count() < 2:
+        return None
+    spark = history.sparkSession
+    fill, vocabulary = median_value(history, EMPLOYMENT_COLUMN), fit_state(history)[1]
+    gold, state = build_gold(build_silver(known, fill=fill)[0], fill, vocabulary)
+    model = fit_logistic(gold.repartition(spark.sparkContext.defaultParallelism))
+    save_state(spark, model, state, state_dir)
+    return load_state(spark, state_dir)
+
+
+def score_records(saved: SavedState, records: DataFrame, keep: Sequence[str] = RECORD_KEY) -> DataFrame:
+    """Apply saved state to loan records: ``keep``, by default the record's key, ``p_default, prediction``.
 
     The saved employment fill and vocabularies are used (a value unseen at fit
     time gives an all-zero block); rows with a null status are scored too.
     """
     silver, _ = build_silver(records, fill=saved.fill)
     gold, _ = build_gold(silver, saved.fill, saved.vocabulary, keep=RECORD_KEY, encoder=saved.encoder)
-    return score(saved.model, gold, keep=RECORD_KEY).select(*RECORD_KEY, "p_default", "prediction")
+    return score(saved.model, gold, keep=keep).select(*keep, "p_default", "prediction")
 
 
 def publish(run: TrainingRun, out_dir: str) -> dict[str, str]:

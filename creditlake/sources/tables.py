@@ -5,6 +5,7 @@ A folder holds one Parquet dataset per table, named ``<table>.parquet``:
 * ``loan_records``  the loan file as parsed, one row per delivered record
 * ``loan_scores``   scored applications exported by a scoring run
 * ``intake_lines``  raw CSV text as received, one row per line
+* ``bureau_loans``  loans as a credit bureau reports them, without application number
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from creditlake.sources.storage import read_layer
 LOAN_RECORDS = "loan_records"
 LOAN_SCORES = "loan_scores"
 INTAKE_LINES = "intake_lines"
+BUREAU_LOANS = "bureau_loans"
 
 
 def table_path(root: str, name: str) -> str:
@@ -37,3 +39,7 @@ def loan_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def intake_lines(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, INTAKE_LINES)
+
+
+def bureau_loans(spark: SparkSession, root: str) -> DataFrame:
+    return load_table(spark, root, BUREAU_LOANS)

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("loan_records", "loan_scores", "intake_lines")
+TABLES = ("loan_records", "loan_scores", "intake_lines", "bureau_loans")
 
 
 def _norm(v):

@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import pytest
 
-from creditlake.plans import layer_jobs, model_jobs, portfolio_jobs, record_jobs, score_jobs
+from creditlake.plans import application_jobs, layer_jobs, model_jobs, portfolio_jobs, record_jobs, score_jobs
 from creditlake.plans.reference_sql import reference_sql
 from tests.compare import assert_same, assert_same_types
 
 JOBS = {
+    "application_history": application_jobs.application_history,
+    "bureau_match": application_jobs.bureau_match,
+    "layer_changes": application_jobs.layer_changes,
+    "stale_scores": application_jobs.stale_scores,
     "accuracy": score_jobs.accuracy,
     "approval_cutoffs": portfolio_jobs.approval_cutoffs,
     "auc_exact": score_jobs.auc_exact,

@@ -84,7 +84,7 @@ def test_slot_names_match_weights(run):
 
 def test_saved_state_scores_like_the_run(run, spark, scratch):
     state_dir = f"{scratch}/state"
-    training.save_state(run, state_dir)
+    training.save_state(spark, run.model, run.state, state_dir)
     saved = training.load_state(spark, state_dir)
     again = saved.model.transform(run.test).select(vector_to_array("probability")[1].alias("p")).collect()
     first = run.model.transform(run.test).select(vector_to_array("probability")[1].alias("p")).collect()
@@ -93,7 +93,7 @@ def test_saved_state_scores_like_the_run(run, spark, scratch):
 
 def test_replay_reproduces_the_run(run, spark, data_dir, scratch):
     state_dir = f"{scratch}/state_replay"
-    training.save_state(run, state_dir)
+    training.save_state(spark, run.model, run.state, state_dir)
     saved = training.load_state(spark, state_dir)
     again = training.replay(spark, loan_records(spark, f"{data_dir}/sf0.01"), f"{scratch}/replay", saved)
     try:
