@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from creditlake.functions.numbers import null_nan
 from creditlake.operators.cumulative import descending_running_sums
+from creditlake.sources.storage import materialize
 
 VARIABLE = "variable"
 VALUE = "value"
@@ -37,8 +38,8 @@ def long_values(df: DataFrame, columns: Sequence[str], group: str, keep: Sequenc
 
 
 def histogram(long: DataFrame, group: str) -> DataFrame:
-    """``(variable, group, value, freq)``."""
-    return long.groupBy(VARIABLE, group, VALUE).agg(F.count(F.lit(1)).alias("freq"))
+    """``(variable, group, value, freq)``, computed once: all statistics are taken from it."""
+    return materialize(long.groupBy(VARIABLE, group, VALUE).agg(F.count(F.lit(1)).alias("freq")))
 
 
 def box_stats_from_histogram(hist: DataFrame, group: str) -> DataFrame:

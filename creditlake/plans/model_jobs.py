@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlake.operators import importance
 from creditlake.operators import model as lr
 from creditlake.operators.cleaning import cast_columns
 from creditlake.plans import training
-from creditlake.plans.layers import build_silver, prepare_gold, run_layers
-from creditlake.schema import CATEGORY_COLUMNS, EMPLOYMENT_COLUMN, HOME_OWNER_FLAG, HOUSING_COLUMN, NUMERIC_FEATURES
+from creditlake.plans.layers import build_gold, build_silver, fit_state, prepare_gold, run_layers
+from creditlake.schema import CATEGORY_COLUMNS, EMPLOYMENT_COLUMN, HOME_OWNER_FLAG, HOUSING_COLUMN, LABEL_COLUMN, NUMERIC_FEATURES, RECORD_KEY
 from creditlake.sources.csv_text import read_csv_files
-from creditlake.sources.storage import job_dir, job_root, path_exists, read_layer, runs, write_layer, write_layers, write_partitions
+from creditlake.sources.storage import job_dir, job_root, path_exists, read_layer, runs, write_layer, write_layers, write_run
 from creditlake.sources.tables import LOAN_RECORDS, loan_records, table_path
 
 
@@ -76,6 +77,20 @@ def _coefficients(spark: SparkSession, root: str) -> DataFrame:
     return lr.coefficient_table(spark, saved.model, _slot_names(saved))
 
 
+def factor_importance(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """For each loan column, the AUC on test rows of a model with all columns and of one without it.
+
+    Gold is stored once and all models are fitted to the same training rows.
+    """
+    records, work = loan_records(spark, root), out_dir or job_dir(spark, "factor_importance", root)
+    fill, vocabulary = fit_state(records)
+    write_layer(build_gold(build_silver(records, fill=fill)[0], fill, vocabulary, keep=RECORD_KEY)[0], f"{work}/gold")
+    gold = read_layer(spark, f"{work}/gold").where(F.col(LABEL_COLUMN).isNotNull())
+    origin = {HOME_OWNER_FLAG: HOUSING_COLUMN}
+    sources = [origin.get(n, n) if n in NUMERIC_FEATURES else n.partition("_vec_")[0] for n in lr.slot_names(gold)]
+    return importance.importance(gold, sources, [*[origin.get(n, n) for n in NUMERIC_FEATURES], *CATEGORY_COLUMNS], RECORD_KEY)
+
+
 def logistic_fit(spark: SparkSession, root: str) -> DataFrame:
     """Weights of the fitted default model, one per slot plus the intercept."""
     run, _, _ = _run(spark, root)
@@ -176,17 +191,12 @@ def publish_results(spark: SparkSession, root: str, out_dir: str | None = None)
 def score_new_applications(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Apply the saved state to loan records and store P(default) per record.
 
-    Scores are written partitioned by batch, replacing only the batches scored;
-    the rows of this run are returned (the table also keeps earlier batches).
+    The rows of this run are returned. ``latest_rows`` reads the stored scores of all runs, where
+    this run replaces earlier ones for the batches that it scored.
     """
     saved = _saved(spark, root)
-    records = loan_records(spark, root)
-    location = out_dir or job_dir(spark, "scores", root)
-    write_partitions(training.score_records(saved, records), location, "batch_id")
-    stored = read_layer(spark, location)
-    if out_dir:  # which may hold batches of earlier runs
-        stored = stored.join(records.select("batch_id").distinct(), "batch_id", "left_semi")
-    return stored.select("application_id", F.col("batch_id").cast("bigint").alias("batch_id"), "p_default", "prediction")
+    run = write_run(training.score_records(saved, loan_records(spark, root)), out_dir or job_dir(spark, "scores", root))
+    return read_layer(spark, run)
 
 
 def results_from_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:

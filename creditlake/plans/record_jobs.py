@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.functions.dates import utc_date
-from creditlake.operators import cleaning, consistency, distribution, drift, profiling, quantiles, sampling
+from creditlake.operators import cleaning, consistency, distribution, drift, profiling, quantiles, rules, sampling
 from creditlake.plans.layers import build_silver, prepare_gold
 from creditlake.schema import (
     DOUBLE_COLUMNS,
@@ -189,3 +189,9 @@ def input_drift(spark: SparkSession, root: str, out_dir: str | None = None) -> D
     # The month is kept inside the files too, with its type.
     write_layer(sketches.withColumn("received", F.col("month").cast("string")), location, ["received"])
     return drift.drift(read_layer(spark, location).drop("received"))
+
+
+def column_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Loan columns that, alone or in twos, determine another one in the applications' latest records."""
+    latest = consistency.current_versions(loan_records(spark, root).select(*RECORD_KEY, *LOAN_COLUMNS), order=("batch_id",))
+    return rules.column_rules(latest, LOAN_COLUMNS)

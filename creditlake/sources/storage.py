@@ -83,19 +83,18 @@ def write_layer(df: DataFrame, location: str, partition_by: list[str] | None = N
     writer.parquet(location)
 
 
-def write_partitions(df: DataFrame, location: str, key: str) -> None:
-    """Write ``df`` partitioned by ``key``, replacing only the partitions it holds.
-
-    The rebalance hint gathers the rows of a key in few files, written in
-    parallel, and lets Spark split the keys with most rows over several tasks.
-    """
-    (
-        df.hint("rebalance", F.col(key))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key)
-        .parquet(location)
-    )
+def write_run(df: DataFrame, location: str) -> str:
+    """Add ``df`` to the runs stored under ``location`` and return the folder of its own run."""
+    run = f"{location}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(run)
+    return run
+
+
+def latest_rows(spark: SparkSession, location: str, key: str) -> DataFrame:
+    """For each value of ``key`` its rows from the latest run that has any: a run replaces earlier ones."""
+    stored = read_layer(spark, location)
+    latest = stored.groupBy(key).agg(F.max("run").alias("run"))
+    return stored.join(latest, [key, "run"], "left_semi").drop("run")
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:

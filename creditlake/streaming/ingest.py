@@ -16,13 +16,38 @@ and stop (a scheduled incremental job).
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from creditlake.schema import RAW_SCHEMA
-from creditlake.sources.csv_text import parse_lines, strip_line_end
+from creditlake.sources.csv_text import parse_lines
+
+
+def with_checked_headers(header: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that passes on lines with their file and refuses a file whose first line is not ``header``.
+
+    The rows are those of one task: the lines of each of its files, or parts of files, in order.
+    """
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            files = batch.column("file_name").dictionary_encode()
+            codes = files.indices.to_numpy()
+            for at in np.flatnonzero(np.append(True, codes[1:] != codes[:-1])) if len(batch) else ():
+                name, line = files[at].as_py(), batch.column("line")[at].as_py()
+                if name != last and batch.column("block")[at].as_py() == 0 and line.rstrip("\r") != header:
+                    raise ValueError(f"unexpected header in {name}: {line}")
+                last = name
+            yield batch.select(["line", "file_name"])
+
+    return check
 
 
 def landed_rows(
@@ -30,22 +55,20 @@ def landed_rows(
 ) -> DataFrame:
     """Streaming rows of the files under ``landing_dir``, with each file's path as ``file_name`` first.
 
-    A file is read as a whole by one task, so its own header can be checked: one
-    that does not name the schema's columns in order stops the ingest.
+    A large file is split over several tasks. One whose first line does not name the schema's
+    columns in order stops the ingest.
     """
     header = ",".join(schema.fieldNames())
-    files = (
+    lines = (
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
-        .option("wholetext", "true")
+        .option("lineSep", "\n")
         .option("maxFilesPerTrigger", files_per_trigger)
         .load(landing_dir)
-        .select(F.split("value", "\n").alias("lines"), F.col("_metadata.file_path").alias("file_name"))
+        .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"))
     )
-    found = strip_line_end(F.get("lines", F.lit(0)))
-    refused = F.raise_error(F.concat(F.lit("unexpected header in "), "file_name", F.lit(": "), found)).cast("array<string>")
-    lines = files.select("file_name", F.explode(F.when(found == header, F.col("lines")).otherwise(refused)).alias("line"))
-    return parse_lines(lines, schema, line_col="line", line_no_col=None, keep=["file_name"], header=header)
+    checked = lines.mapInArrow(with_checked_headers(header), "line string, file_name string")
+    return parse_lines(checked, schema, line_col="line", line_no_col=None, keep=["file_name"], header=header)
 
 
 def start_ingest(

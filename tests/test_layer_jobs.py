@@ -57,16 +57,15 @@ def test_gold_build_and_sink_share_one_table(spark, data_dir, scratch):
     assert spark.read.parquet(f"{out}_vocabulary").count() > 0
 
 
-def test_partitioned_write_replaces_only_its_partitions(spark, scratch):
-    from creditlake.sources.storage import write_partitions
+def test_a_run_replaces_earlier_ones_for_its_batches(spark, scratch):
+    from creditlake.sources.storage import latest_rows, write_run
 
-    out = f"{scratch}/partitioned"
+    out = f"{scratch}/runs"
     # Made-up rows: batch 1 is hot (90 of 100 rows), batch 2 and 3 are small.
     first = spark.createDataFrame([(i, 1 if i < 90 else 2 + i % 2) for i in range(100)], "id int, batch int")
-    write_partitions(first, out, "batch")
-    assert spark.read.parquet(out).count() == 100
-    write_partitions(spark.createDataFrame([(1000, 2)], "id int, batch int"), out, "batch")
-    after = {(r.batch, r.n) for r in spark.read.parquet(out).groupBy("batch").count().withColumnRenamed("count", "n").collect()}
+    assert spark.read.parquet(write_run(first, out)).count() == latest_rows(spark, out, "batch").count() == 100
+    write_run(spark.createDataFrame([(1000, 2)], "id int, batch int"), out)
+    after = {(r.batch, r.n) for r in latest_rows(spark, out, "batch").groupBy("batch").count().withColumnRenamed("count", "n").collect()}
     assert after == {(1, 90), (2, 1), (3, 5)}
 
 

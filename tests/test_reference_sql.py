@@ -27,6 +27,7 @@ JOBS = {
     "category_vocabulary": layer_jobs.category_vocabulary,
     "class_names": score_jobs.class_names,
     "class_report": score_jobs.class_report,
+    "column_rules": record_jobs.column_rules,
     "confusion_matrix": score_jobs.confusion_matrix,
     "default_rate_by_category": record_jobs.default_rate_by_category,
     "default_rate_by_branch": record_jobs.default_rate_by_branch,
