@@ -37,7 +37,7 @@ def ranking_gain(rows: DataFrame, model: str, other: str, confidence: float = 0.
     schema = "ranking string, value double, lower double, upper double"
     if len(found) < 2:
         return rows.sparkSession.createDataFrame([(name, None, None, None) for name in ("model", other, "gain")], schema)
-    size = F.when(F.col("label") == 1, F.lit(found[1])).otherwise(F.lit(found[0]))
+    size = F.when(F.col("label") == 1, F.lit(float(found[1]))).otherwise(F.lit(float(found[0])))
     shares = _with_share(_with_share(counted, model, found[1], found[0]), other, found[1], found[0])
     values = {"model": F.col(f"won_{model}"), other: F.col(f"won_{other}"), "gain": F.col(f"won_{model}") - F.col(f"won_{other}")}
 

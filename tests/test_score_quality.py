@@ -55,6 +55,8 @@ def test_gain_and_bounds_agree_with_resampling(spark):
         low, high = np.quantile(drawn, [0.025, 0.975])
         assert got[name].value == pytest.approx(value, abs=1e-9)
         assert abs(got[name].lower - low) < 0.1 * (high - low) and abs(got[name].upper - high) < 0.1 * (high - low)
+    many = ranking_gain(spark.range(300000).selectExpr("int(id % 2) label", "double(id % 3) score", "double(id % 2) rate"), "score", "rate").collect()
+    assert [r.value for r in many] == pytest.approx([0.5, 1, -0.5]) and many[1].lower == pytest.approx(1) == many[1].upper
     assert all(r.value is None for r in ranking_gain(rows.where("label = 0"), "score", "interest_rate").collect())
 
 
