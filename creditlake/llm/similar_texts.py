@@ -7,7 +7,8 @@ this counts the union's n-grams by hash column: what a text and a group can shar
 sum, over all columns, of the smaller of their two counts.
 
 Which texts meet which groups comes from each text's rarest n-grams: two texts that are similar
-enough share one of them, whatever the order of rarity. Texts already connected are not compared
+enough share one of them, whatever the order of rarity. An n-gram counts as rare when its words are,
+which tells n-grams apart that hardly ever recur, however many different ones there are. Texts already connected are not compared
 again, so a large group of near copies costs little more than its members. Equal sets are one node.
 """
 
@@ -21,32 +22,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlake.llm.components import components
+from creditlake.llm.groups import join_groups
 from creditlake.llm.scratch import stored
 from creditlake.llm.words import WHITE, Texts, mix, shingles, slices
 
-#: Buckets that estimate how common an n-gram is, and texts of a group.
-COUNTED, GROUP = 1 << 18, 2000
-#: Columns of the token-group matrix.
-COLUMNS = 128
+#: Buckets that count words, and texts of a group.
+COUNTED, GROUP = 1 << 20, 2000
+#: N-grams of texts that one task compares with one group, unless one text has more.
+ASKED = 1 << 20
+#: Columns of the token-group matrix; counts fit in a byte.
+COLUMNS, MOST = 512, 127
 
 
-def gram_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Batches with the sorted distinct n-gram hashes of each text.
+def gram_sets(batches: Iterator[pa.RecordBatch], size: int, commonness: np.ndarray | None = None) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list[np.ndarray]]]:
+    """Batches with the sorted distinct n-gram hashes of each text, and how common each one's words are.
 
     A text with fewer words than an n-gram has one hash for all of them; without words it has none.
+    ``commonness`` has a number for each bucket of words; without it the last list is empty.
     """
     for batch in slices(batches):
         _, words, first = Texts(batch.column(1)).words(WHITE)
-        grams, sets = shingles(words, size), []
+        grams, sets, common = shingles(words, size), [], []
+        if commonness is not None:
+            of_word = commonness[bucket(words)]
+            of_gram = sum((of_word[i : i + len(grams)] for i in range(size)), np.zeros(len(grams), np.int64))
         for low, high in zip(first[:-1], first[1:]):
-            few = shingles(words[low:high], int(high - low)) if 0 < high - low < size else words[:0]
-            sets.append(np.unique(grams[low : high - size + 1]) if high - low >= size else few)
-        yield batch, sets
+            if high - low >= size:
+                own, at = np.unique(grams[low : high - size + 1], return_index=True)
+            else:
+                own, at = shingles(words[low:high], int(high - low)) if high > low else words[:0], None
+            sets.append(own)
+            if commonness is not None:
+                common.append(np.zeros(len(own), np.int64) if at is None else of_gram[low + at])
+        yield batch, sets, common
+
+
+def bucket(words: np.ndarray) -> np.ndarray:
+    return (words % np.uint64(COUNTED)).astype(np.int64)
 
 
 def column_counts(grams: np.ndarray) -> list[int]:
-    """How many of some distinct n-grams, given by half their hash, fall into each column."""
-    return np.bincount(grams.view(np.uint32) % COLUMNS, minlength=COLUMNS).tolist()
+    """How many of some distinct n-grams, given by half their hash, fall into each column, up to ``MOST``."""
+    return np.minimum(np.bincount(grams.view(np.uint32) % COLUMNS, minlength=COLUMNS), MOST).tolist()
 
 
 class Group:
@@ -87,22 +104,22 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTED, np.int64)
-        for _, sets in gram_sets(batches, size):
-            total += np.bincount((np.concatenate(sets) % np.uint64(COUNTED)).astype(np.int64), minlength=COUNTED)
+        for batch in slices(batches):
+            total += np.bincount(bucket(Texts(batch.column(1)).words(WHITE)[1]), minlength=COUNTED)
         at = np.flatnonzero(total)
         yield pa.record_batch([pa.array(at), pa.array(total[at])], names=["bucket", "n"])
 
     found = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     common = np.zeros(COUNTED, np.int64)
-    common[found["bucket"].to_numpy()] = found["n"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+    common[found["bucket"].to_numpy()] = 16 * np.log2(found["n"].to_numpy())
+    shared = docs.sparkSession.sparkContext.broadcast(common.astype(np.int16))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, sets in gram_sets(batches, size):
+        for batch, sets, common in gram_sets(batches, size, shared.value):
             rare = []
-            for s in sets:
+            for s, c in zip(sets, common):
                 keep = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
-                rare.append(s[np.lexsort((s, shared.value[(s % np.uint64(COUNTED)).astype(np.int64)]))[:keep]].view(np.int64))
+                rare.append(s[np.lexsort((s, c))[:keep]].view(np.int64))
             node = [int(mix(s.sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None for s in sets]
             least = [int(s[:1].view(np.int64)[0]) if len(s) else None for s in sets]
             ends = np.append(0, np.cumsum([len(r) for r in rare]))
@@ -128,13 +145,13 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     placed = partners.join(parts, "least").select("row", "node", "n", F.xxhash64("least", F.pmod(F.xxhash64("node"), "parts")).alias("group"))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, sets in gram_sets(batches, size):
+        for batch, sets, _ in gram_sets(batches, size):
             # Half of each hash tells the n-grams of two texts apart.
             short = [np.unique((s >> np.uint64(32)).astype(np.uint32).view(np.int32)) for s in sets]
             ends = np.append(0, np.cumsum([len(s) for s in short]))
-            yield pa.record_batch([*batch.columns[2:], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(short))), pa.array(map(column_counts, short), pa.list_(pa.int32()))], names=["node", "n", "group", "grams", "columns"])
+            yield pa.record_batch([*batch.columns[2:], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(short))), pa.array(map(column_counts, short), pa.list_(pa.int8()))], names=["node", "n", "group", "grams", "columns"])
 
-    sets = texts.select("row", "text").join(placed, "row").select("row", "text", "node", "n", "group").mapInArrow(sets_of, "node long, n long, group long, grams array<int>, columns array<int>")
+    sets = texts.select("row", "text").join(placed, "row").select("row", "text", "node", "n", "group").mapInArrow(sets_of, "node long, n long, group long, grams array<int>, columns array<tinyint>")
     sets = stored(sets, "gram-sets")
 
     def within(table: pa.Table) -> pa.Table:
@@ -148,7 +165,7 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
                 links += [(int(node[i]), int(node[j])) for j in near if node[j] != node[i]]
         rows = [{"a": a, "b": b} for a, b in links]
         rows.append({"group": table["group"][0].as_py(), "least": int(n.min()), "most": int(n.max()), "columns": column_counts(group.union)})
-        return pa.Table.from_pylist(rows, pa.schema([("a", pa.int64()), ("b", pa.int64()), ("group", pa.int64()), ("least", pa.int64()), ("most", pa.int64()), ("columns", pa.list_(pa.int32()))]))
+        return pa.Table.from_pylist(rows, pa.schema([("a", pa.int64()), ("b", pa.int64()), ("group", pa.int64()), ("least", pa.int64()), ("most", pa.int64()), ("columns", pa.list_(pa.int8()))]))
 
     def across(asked: pa.Table, table: pa.Table) -> pa.Table:
         # Rows without n-grams tell which members are connected already.
@@ -166,7 +183,7 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
                 links += [(int(q), int(node[j])) for j in near if node[j] != q]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    grouped = stored(sets.groupBy("group").applyInArrow(within, "a long, b long, group long, least long, most long, columns array<int>"), "text-groups")
+    grouped = stored(sets.groupBy("group").applyInArrow(within, "a long, b long, group long, least long, most long, columns array<tinyint>"), "text-groups")
     links, matrix = grouped.where("a is not null").select("a", "b"), grouped.where("a is null").drop("a", "b")
     columns = sets.select("node", "n", "columns")
     for leaders in (True, False):
@@ -187,15 +204,18 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
             asking = met.select("gram", "node", "n", F.struct("weight", "part").alias("own")).join(larger, "gram").where(sized).select("node", "group")
         asking = asking.distinct().join(columns, "node").join(matrix.withColumnRenamed("columns", "union"), "group")
         shared_most = F.aggregate(F.zip_with("columns", "union", lambda x, y: F.least(x, y)), F.lit(0), lambda a, x: a + x)
-        # Half hashes of one text may coincide, which only a few n-grams of very long texts do.
+        # N-grams missing in the columns: half hashes of one text may coincide, and counts end at MOST.
         slack = F.col("n") - F.aggregate("columns", F.lit(0), lambda a, x: a + x)
-        asking = stored(asking.where((shared_most + slack) * 100 >= F.col("n") * percent).where(f"most * 100 >= n * {percent} and n * 100 >= least * {percent}").select("node", "group"), "open-groups")
-        asked = sets.select("node", "n", "grams").join(asking, "node").select("group", "node", "n", "grams", F.lit(None).cast("long").alias("part"))
-        opened = asking.select("group").distinct()
-        labels = parts.join(opened, "group", "left_semi").select("group", "node", F.lit(None).cast("long").alias("n"), F.lit(None).cast("array<int>").alias("grams"), "part")
-        there = sets.select("group", "node", "n", "grams").join(opened, "group", "left_semi")
+        asking = stored(asking.where((shared_most + slack) * 100 >= F.col("n") * percent).where(f"most * 100 >= n * {percent} and n * 100 >= least * {percent}").select("node", "group", "n"), "open-groups")
+        # Texts that ask one group are dealt out to several tasks, and the group is repeated for each.
+        load = stored(asking.groupBy("group").agg(F.count("*").alias("texts"), F.ceil(F.sum("n") / ASKED).alias("chunks")), "group-loads")
+        dealt = join_groups(asking.select("node", "group"), load, "group", "texts").select("node", "group", F.pmod(F.xxhash64("node"), "chunks").alias("chunk"))
+        asked = sets.select("node", "n", "grams").join(dealt, "node").select("group", "chunk", "node", "n", "grams", F.lit(None).cast("long").alias("part"))
+        opened = load.select("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"))
+        labels = parts.join(opened, "group").select("group", "chunk", "node", F.lit(None).cast("long").alias("n"), F.lit(None).cast("array<int>").alias("grams"), "part")
+        there = sets.select("group", "node", "n", "grams").join(opened, "group").select("group", "chunk", "node", "n", "grams")
         left, right = (x.toDF(*x.columns) for x in (asked.unionByName(labels), there))
-        new = left.groupBy("group").cogroup(right.groupBy("group")).applyInArrow(across, "a long, b long")
+        new = left.groupBy("group", "chunk").cogroup(right.groupBy("group", "chunk")).applyInArrow(across, "a long, b long")
         links = stored(links.unionByName(new), "text-links")
 
     reached = components(links).withColumnRenamed("id", "node")
