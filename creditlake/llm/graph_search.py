@@ -138,7 +138,7 @@ def nearest(rows: DataFrame, is_query, k: int = 20, key: str = "vec_id", vector:
     queries = usable.where("query").withColumn("size", F.size("vector"))
     asked = stored(queries, "vector-queries")
     blocks = max(1, -(-asked.count() // QUERIES))
-    asked = asked.groupBy("size", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
+    asked = asked.groupBy("size", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")).agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +158,9 @@ def nearest(rows: DataFrame, is_query, k: int = 20, key: str = "vec_id", vector:
                 score, near, own = zip(*out) if out else ((), (), ())
                 yield pa.record_batch([pa.array(own, pa.int64()), pa.array(near, pa.int64()), pa.array([-s for s in score], pa.float64())], names=["query_id", "id", "score"])
 
-    pairs = indexes.join(asked, "size").select("size", "vectors", "graph", "start", "ids", "queries").repartition(shards * blocks)
+    # Every shard meets every block of queries, each pair under a key of its own.
+    each_block, each_shard = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (blocks, shards))
+    pairs = indexes.withColumn("block", each_block).join(asked.withColumn("shard", each_shard), ["size", "shard", "block"]).select("size", "vectors", "graph", "start", "ids", "queries").repartition(shards * blocks)
     found = pairs.mapInArrow(answer, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")
