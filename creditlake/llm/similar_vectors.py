@@ -1,15 +1,15 @@
 """Near-duplicate vectors through the order of their nearest reference points.
 
-Every vector is described by its nearest pivots. The inverted lists are kept by pairs of pivots, so
-two vectors meet where they share two, and the cosine of those that meet is computed. Lists longer
-than ``BLOCK`` are compared block against block by separate tasks. Each task passes on counts and
-one link per vector to the smallest one it hangs together with, never all pairs.
+Every vector is described by its nearest pivots, in order. It is kept in the inverted list of the
+first one and looks for near duplicates in the lists of all of them, among the vectors that share
+enough of its pivots. Pivots lie apart from each other, so a dense cluster has few of them and its
+members agree on them, however many they are. Lists longer than ``BLOCK`` are compared block against
+block by separate tasks. Each task passes on counts and one link per vector to the smallest one it
+hangs together with, never all pairs.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,8 +19,11 @@ from creditlake.llm.components import components
 from creditlake.llm.scratch import stored
 from creditlake.llm.vectors import comparable, matrix
 
-#: Nearest pivots that describe a vector, and vectors of one list that a task compares at once.
-NEAREST, BLOCK = 6, 2000
+#: Nearest pivots that describe a vector, those that near duplicates must share, and vectors of one
+#: list that a task compares at once.
+NEAREST, SHARED, BLOCK = 8, 2, 4000
+#: Most vectors that pivots are chosen from, and the cosine that two pivots stay below.
+PIVOTS, APART = 4096, 0.85
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -28,6 +31,27 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def spread_out(vectors: np.ndarray) -> np.ndarray:
+    """The unit vectors that are not too close to an earlier one."""
+    kept, n = np.empty_like(vectors), 0
+    for vector in vectors:
+        if not n or (kept[:n] @ vector).max() < APART:
+            kept[n] = vector
+            n += 1
+    return kept[:n]
+
+
+def links_between(left: np.ndarray, right: np.ndarray, left_near: np.ndarray, right_near: np.ndarray, least: float) -> np.ndarray:
+    """Which vectors share enough pivots and have a cosine of ``least`` or more."""
+    # A bit for each pivot modulo 64: two pivots on one bit can only add candidates.
+    bits = [np.bitwise_or.reduce(np.uint64(1) << (near % 64).astype(np.uint64), 1) for near in (left_near, right_near)]
+    enough = min(SHARED, left_near.shape[1])
+    common = np.bitwise_count(bits[0][:, None] & bits[1])
+    # Pivots of one vector on the same bit hide how many are shared.
+    full = [np.bitwise_count(b) == left_near.shape[1] for b in bits]
+    return ((common >= enough) | ~(full[0][:, None] & full[1])) & (left @ right.T >= least)
+
+
 def near_duplicates(rows: DataFrame, least: float = 0.93, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
     """One row per input row: key, ``n_links``, ``component_id`` and ``kept``.
 
@@ -40,13 +64,11 @@ def near_duplicates(rows: DataFrame, least: float = 0.93, key: str = "vec_id", v
     usable = comparable(whole.where("label is not null and id is not null"), "vector")
     distinct = stored(usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("n")).withColumn("node", F.xxhash64("label", "vector")), "distinct-vectors")
 
-    # About as many pivots as the square root of the vectors keeps the lists of a pair short.
-    count = distinct.count()
-    wanted = max(32, int(2 * count**0.5))
+    wanted = min(PIVOTS, max(64, int(4 * distinct.count() ** 0.5)))
     pivots = {}
     for row in distinct.orderBy("node").limit(wanted).select("vector").collect():
         pivots.setdefault(len(row.vector), []).append(row.vector)
-    shared = rows.sparkSession.sparkContext.broadcast({k: unit(np.array(v)) for k, v in pivots.items()})
+    shared = rows.sparkSession.sparkContext.broadcast({k: spread_out(unit(np.array(v))) for k, v in pivots.items()})
 
     def describe(batches):
         for batch in batches:
@@ -55,52 +77,52 @@ def near_duplicates(rows: DataFrame, least: float = 0.93, key: str = "vec_id", v
                 part = batch.filter(pa.array(lengths == length))
                 own = shared.value.get(int(length), np.eye(1, int(length)))
                 near = np.argsort(-(unit(matrix(part.column(1))) @ own.T), 1, kind="stable")[:, :NEAREST]
-                yield pa.record_batch([*part.columns, pa.array(np.sort(near, 1).astype(np.int32).tolist(), pa.list_(pa.int32()))], names=["label", "vector", "id", "n", "node", "near"])
+                yield pa.record_batch([*part.columns, pa.array(near.astype(np.int32).tolist(), pa.list_(pa.int32()))], names=["label", "vector", "id", "n", "node", "near"])
 
     kind = distinct.schema["label"].dataType.simpleString()
-    described = distinct.mapInArrow(describe, f"label {kind}, vector array<double>, id long, n long, node long, near array<int>")
-    # A vector's pairs of pivots; where there is one pivot only, all vectors share it.
-    slots = F.array(*[F.array(F.lit(a), F.lit(b)) for a, b in combinations(range(NEAREST), 2)])
-    pairs = F.when(F.size("near") < 2, F.array(F.array(F.lit(0), F.lit(0)))).otherwise(
-        F.transform(F.filter(slots, lambda s: s[1] < F.size("near")), lambda s: F.array(F.get("near", s[0]), F.get("near", s[1]))))
-    listed = described.withColumn("size", F.size("vector")).withColumn("pair", F.explode(pairs))
-    lists = ["label", "size", "pair"]
-    blocks = listed.groupBy(*lists).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).join(listed.groupBy(*lists).count().where("count > 1").drop("count"), lists)
-    dealt = listed.join(blocks, lists).withColumn("block", F.pmod("node", "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select(*lists, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "n", "node", "near", "vector")
+    described = stored(distinct.mapInArrow(describe, f"label {kind}, vector array<double>, id long, n long, node long, near array<int>").withColumn("size", F.size("vector")), "described-vectors")
+    lists = ["label", "size", "pivot"]
+    asking = described.withColumn("pivot", F.explode("near"))
+    # A list is cut into blocks of its own vectors and into blocks of those that ask it.
+    home = F.col("pivot") == F.get("near", F.lit(0))
+    cut = asking.groupBy(*lists).agg(F.ceil(F.count_if(home) / BLOCK).cast("int").alias("kept"), F.ceil(F.count("*") / BLOCK).cast("int").alias("asked"), F.count("*").alias("all"))
+    cut = cut.where("kept > 0 and all > 1").drop("all")
+    dealt = asking.join(cut, lists)
+    block = lambda blocks: F.pmod("node", blocks).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    columns = [*lists, "own", "other", "asks", "id", "n", "node", "near", "vector"]
+    askers = dealt.withColumn("asks", F.lit(True)).withColumn("other", block("asked")).withColumn("own", every("kept")).select(*columns)
+    listed = dealt.where(home).withColumn("asks", F.lit(False)).withColumn("own", block("kept")).withColumn("other", every("asked")).select(*columns)
 
     def compare(group: pa.Table) -> pa.Table:
-        ids, n, block = (group[c].to_numpy() for c in ("id", "n", "block"))
-        low, high, pair = group["low"][0].as_py(), group["high"][0].as_py(), group["pair"][0].as_py()
-        vectors = unit(matrix(group["vector"]))
-        near = np.array(group["near"].to_pylist())
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        asks = group["asks"].to_numpy()
+        ids, n, node = (group[c].to_numpy() for c in ("id", "n", "node"))
+        vectors, near = unit(matrix(group["vector"])), matrix(group["near"]).astype(np.int64)
+        left, right = np.flatnonzero(asks), np.flatnonzero(~asks)
+        links, root = np.zeros(len(ids)), np.arange(len(ids))
+        # A vector of the list that also asks is one vector.
+        place = dict(zip(node[right].tolist(), right.tolist()))
+        for i in left.tolist():
+            root[i] = place.get(node[i], i)
+        firsts, first = np.unique(near[left, 0], return_inverse=True)
+        # Where the listed vector asks the other's list too, each of them counts the link there.
+        mutual = np.array([(near[right] == f).any(1) for f in firsts]).reshape(len(firsts), len(right))
         for at in range(0, len(left), 256):
-            a, b = np.nonzero(vectors[left[at : at + 256]] @ vectors[right].T >= least)
-            a, b = left[at + a], right[b]
-            keep = a < b if low == high else a != b
-            a, b = a[keep], b[keep]
-            # Two vectors may meet in several lists; the first of these counts them.
-            if near.shape[1] > 1 and len(a):
-                common = np.where((near[a][:, :, None] == near[b][:, None, :]).any(2), near[a], np.iinfo(np.int32).max)
-                first = np.sort(common, 1)[:, :2]
-                keep = (first == pair).all(1)
-                a, b = a[keep], b[keep]
-            np.add.at(links, a, n[b])
-            np.add.at(links, b, n[a])
-            for x, y in zip(a.tolist(), b.tolist()):
-                while root[x] != x:
-                    root[x] = x = root[root[x]]
-                while root[y] != y:
-                    root[y] = y = root[root[y]]
-                root[max(x, y)] = min(x, y)
-        for _ in range(len(ids).bit_length()):
-            root = root[root]
+            part = left[at : at + 256]
+            found = links_between(vectors[part], vectors[right], near[part], near[right], least) & (node[part][:, None] != node[right])
+            links[part] += found @ n[right]
+            links[right] += n[part] @ (found & ~mutual[first[at : at + 256]])
+            for i in np.flatnonzero(found.any(1)).tolist():
+                joined = np.unique(np.append(root[right[found[i]]], root[part[i]]))
+                if len(joined) > 1:
+                    root[np.isin(root, joined)] = joined[0]
         at = np.flatnonzero(links)
-        return pa.table({"id": ids[at], "node": group["node"].to_numpy()[at], "links": links[at], "root": ids[root[at]]})
+        alone = np.setdiff1d(np.flatnonzero(root != np.arange(len(ids))), at)
+        at = np.concatenate([at, alone])
+        return pa.table({"id": ids[at], "node": node[at], "links": links[at].astype(np.int64), "root": ids[root[at]]})
 
-    found = stored(dealt.groupBy(*lists, "low", "high").applyInArrow(compare, "id long, node long, links long, root long"), "vector-links")
+    compared = askers.unionByName(listed).groupBy(*lists, "own", "other").applyInArrow(compare, "id long, node long, links long, root long")
+    found = stored(compared, "vector-links")
     reached = components(found.selectExpr("id a", "root b"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = (

@@ -52,6 +52,24 @@ def test_links_equal_all_pairs(spark, monkeypatch, block):
     assert all(r.kept == (r.component_id == r.vec_id) for r in got.values())
 
 
+@pytest.mark.parametrize("count", [1500, 6000, 15000])
+def test_most_links_of_a_dense_cluster_are_found(spark, count):
+    rng = np.random.default_rng(6)
+    turned = lambda centre, cosine, n: centre * cosine**0.5 + (1 - cosine) ** 0.5 * similar_vectors.unit(rng.normal(size=(n, 64)))
+    centre = similar_vectors.unit(rng.normal(size=(1, 64)))
+    # A third of the vectors lie in one cluster, most of them just near enough; others have one partner.
+    single = similar_vectors.unit(rng.normal(size=(count // 3, 64)))
+    m = similar_vectors.unit(np.concatenate([turned(centre, 0.935, count // 3), single, turned(single, 0.9, count // 3)]))
+    docs = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(m)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in similar_vectors.near_duplicates(docs).collect()}
+    got = np.array([got[i] for i in range(len(m))])
+    links = np.concatenate([(m[i : i + 500] @ m.T >= 0.93).sum(1) - 1 for i in range(0, len(m), 500)])
+    assert (got <= links).all()
+    cluster = np.arange(len(m)) < count // 3
+    for part in (cluster, ~cluster):
+        assert got[part].sum() >= 0.95 * links[part].sum() > 0
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert similar_vectors.near_duplicates(docs).count() == 0
