@@ -37,12 +37,12 @@ DRIFT, COVERED = 3, 0.8
 
 
 def license_mentions(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per key with all licence phrases and notices in its text.
+    """One row per text with all licence phrases and notices in its text.
 
     ``n_words``; ``n_base``, ``first_word`` and ``last_word``: places of complete phrases (null if
     none); ``base_labels`` and ``labels``: sorted, comma-joined labels of phrases, and of phrases
     and notices; ``score``: the best covered share of any template. A null or empty text has no
-    words. Rows with the same key count as one document whose texts do not touch.
+    words. Rows with the same key are separate texts.
     """
     templates = [(i, words, label, i < len(phrases)) for i, (words, label) in enumerate([*phrases.items(), *notices.items()])]
     places = [(int(h), i, at, len(g), label, exact) for i, words, label, exact in templates for g in [shingles(word_hashes(words), GRAM).view(np.int64)] for at, h in enumerate(g)]
@@ -58,26 +58,29 @@ def license_mentions(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices
             yield pa.record_batch([batch.column(0), pa.nulls(len(batch), pa.int64()), pa.array(counts)], names=["key", "gram", "at"])
             yield pa.record_batch([batch.column(0).take(pa.array(doc)), pa.array(gram), pa.array(at)], names=["key", "gram", "at"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(rolling, f"key {kind}, gram long, at long")
+    # Equal rows are counted once and returned as often as they came.
+    texts = docs.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")).alias("key"), F.col(text).alias("text"))
+    kind = texts.schema["key"].dataType.simpleString()
+    rows = texts.mapInArrow(rolling, f"key {kind}, gram long, at long")
     # A row without a k-gram carries its document's number of words. The templates are a few hundred rows.
     votes = (
         rows.join(F.broadcast(grams), "gram", "left").where("gram is null or template is not null")
         .groupBy("key", "template", "label", "exact", "grams", F.expr("if(template is null, null, at - place)").alias("diagonal"))
-        .agg(F.sum(F.expr("if(template is null, at, 0)")).alias("n_words"), F.collect_set("place").alias("places"))
+        .agg(F.max(F.expr("if(template is null, at, 0)")).alias("n_words"), F.count_if(F.col("template").isNull()).alias("copies"), F.collect_set("place").alias("places"))
     )
     by_template = Window.partitionBy("key", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(by_template) > DRIFT), F.lit(True))
     spans = (
         votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(by_template))
         .groupBy("key", "template", "label", "exact", "grams", "span")
-        .agg(F.sum("n_words").alias("n_words"), F.min("diagonal").alias("start"), (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.first("grams")).alias("covered"))
+        .agg(F.sum("n_words").alias("n_words"), F.sum("copies").alias("copies"), F.min("diagonal").alias("start"), (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.first("grams")).alias("covered"))
     )
     base = F.expr("exact and covered = 1")
     labelled = base | F.expr(f"not exact and covered >= {COVERED}")
     join = lambda where: F.array_join(F.array_sort(F.collect_set(F.when(where, F.col("label")))), ",")
-    return spans.groupBy(F.col("key").alias(key)).agg(
-        F.sum("n_words").alias("n_words"), F.count_if(base).alias("n_base"),
+    found = spans.groupBy("key").agg(
+        F.sum("copies").alias("copies"), F.sum("n_words").alias("n_words"), F.count_if(base).alias("n_base"),
         F.min(F.when(base, F.col("start"))).alias("first_word"), F.max(F.when(base, F.col("start"))).alias("last_word"),
         join(base).alias("base_labels"), join(labelled).alias("labels"), F.coalesce(F.max("covered"), F.lit(0.0)).alias("score"),
     )
+    return found.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(F.col("key.key").alias(key), *found.columns[2:])

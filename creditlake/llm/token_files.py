@@ -113,6 +113,8 @@ class Shard:
         self.ends = np.frombuffer(content, np.uint64, n, at := at + 8 * n).astype(np.int64)
         self.pilots = np.frombuffer(content, np.int64, buckets, at := at + 8 * n)
         self.slots = np.frombuffer(content, np.uint32, 2 * distinct, at := at + 8 * buckets).reshape(-1, 2)
+        #: Documents whose key is not null.
+        self.keyed = n - int(self.slots[:, 1].min()) if distinct else 0
         self.ids = np.frombuffer(content, np.dtype(f"<u{width}"), int(self.ends[-1]) if n else 0, at + 8 * distinct)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
@@ -123,6 +125,16 @@ class Shard:
         slots = np.where(pilots < 0, -pilots - 1, (mixed(keys, np.maximum(pilots, 0)) % np.uint64(len(self.slots))).astype(np.int64))
         return np.where(self.slots[slots, 0] == fingerprint(keys), self.slots[slots, 1].astype(np.int64), -1)
 
+    def places(self) -> np.ndarray:
+        """Every document's place by its key: null keys first, then what the index has for each
+        distinct key, followed by the key's repeats."""
+        null = len(self.keys) - self.keyed
+        keys, first, repeats = np.unique(self.keys[null:], return_index=True, return_counts=True)
+        found = self.find(keys)
+        if (found < 0).any():
+            raise ValueError("the index misses a key of the file")
+        return np.concatenate([np.arange(null), np.repeat(found - first, repeats) + np.arange(self.keyed)])
+
     def document(self, at: int) -> np.ndarray:
         return self.ids[self.ends[at - 1] if at else 0 : self.ends[at]]
 
@@ -192,7 +204,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
 def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
     """One row per stored document: key, ``start`` (ids of all documents before it), ``n_tokens``
-    (with the end id) and ``ids_crc32`` (of its ids as little-endian unsigned 32-bit integers)."""
+    (with the end id) and ``ids_crc32`` (of its ids as little-endian unsigned 32-bit integers).
+    Every document is fetched by its key through the file's index."""
     of_path = {name: F.regexp_extract("path", rf"/{name}=(\d+)/", 1).cast("long").alias(name) for name in ("part", "number", "ids")}
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     sizes = files.select(*of_path.values())
@@ -206,10 +219,10 @@ def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> D
             for part, number, content in zip(*batch.columns):
                 shard = Shard(content.as_py())
                 n = len(shard.keys)
-                crc = [zlib.crc32(shard.document(i).astype("<u4")) for i in range(n)]
-                lengths = np.diff(shard.ends, prepend=0)
-                null = int(shard.slots[:, 1].min()) if len(shard.slots) else n
-                yield pa.record_batch([pa.array([part.as_py()] * n, pa.int64()), pa.array([number.as_py()] * n, pa.int64()), pa.array(shard.keys, mask=np.arange(n) < null), pa.array(shard.ends - lengths), pa.array(lengths), pa.array(crc, pa.int64())], names=["part", "number", key, "at", "n_tokens", "ids_crc32"])
+                at = shard.places()
+                crc = [zlib.crc32(shard.document(i).astype("<u4")) for i in at.tolist()]
+                lengths = np.diff(shard.ends, prepend=0)[at]
+                yield pa.record_batch([pa.array([part.as_py()] * n, pa.int64()), pa.array([number.as_py()] * n, pa.int64()), pa.array(shard.keys, mask=np.arange(n) < n - shard.keyed), pa.array(shard.ends[at] - lengths), pa.array(lengths), pa.array(crc, pa.int64())], names=["part", "number", key, "at", "n_tokens", "ids_crc32"])
 
     rows = files.select(of_path["part"], of_path["number"], "content").mapInArrow(documents, f"part long, number long, `{key}` long, at long, n_tokens long, ids_crc32 long")
     return rows.join(starts, ["part", "number"]).select(key, (F.col("before") + F.col("within") + F.col("at")).alias("start"), "n_tokens", "ids_crc32")

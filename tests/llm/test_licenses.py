@@ -28,3 +28,9 @@ def test_phrases_equal_a_plain_search(spark):
     assert all(0 <= r.score <= 1 and set(r.base_labels.split(",")) <= {"", *r.labels.split(",")} for r in got.values())
     assert got[10].labels == "mit" and got[10].base_labels == "" and got[11].labels == "" and 0 < got[11].score < 0.5
     assert license_mentions(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_stay_apart(spark):
+    rows = [(1, "mit license x"), (1, "mit license x"), (1, "apache license"), (None, None), (None, None)]
+    got = license_mentions(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_base, r.labels) for r in got) == [(0, 0, 0, ""), (0, 0, 0, ""), (1, 2, 1, "apache"), (1, 3, 1, "mit"), (1, 3, 1, "mit")]

@@ -75,6 +75,19 @@ def test_index_is_minimal_and_perfect():
         assert sorted(slots) == list(range(len(keys)))
 
 
+def test_documents_are_fetched_through_the_index():
+    keys, documents = [None, 3, 5, 5, 9, 12], [np.full(i + 1, i, "<u2").tobytes() for i in range(6)]
+    content = bytearray(token_files.shard_bytes(keys, documents, np.dtype("<u2")))
+    assert token_files.Shard(bytes(content)).places().tolist() == list(range(6))
+    # Swap the documents of two slots, then spoil a fingerprint.
+    slots = token_files.HEADER.size + 16 * len(keys) + 8
+    content[slots + 4 : slots + 8], content[slots + 12 : slots + 16] = content[slots + 12 : slots + 16], content[slots + 4 : slots + 8]
+    assert token_files.Shard(bytes(content)).places().tolist() != list(range(6))
+    content[slots] ^= 1
+    with pytest.raises(ValueError):
+        token_files.Shard(bytes(content)).places()
+
+
 def test_empty_table(spark):
     folder = new_folder(spark, "files")
     docs = spark.createDataFrame([], "doc_id long, text string")
