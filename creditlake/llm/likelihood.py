@@ -1,160 +1,114 @@
 """Katz back-off language model: the probability of whole texts.
 
-Words that make up at least about ``PAIRED`` of all tokens, the end of a text, and the class of all
-other words form the model's pairs. A pair seen in training has its Good-Turing discounted share of
-what follows its first part; what the discounts leave goes to unseen pairs in proportion to the
-single counts, with a back-off weight that makes every row add up to one exactly. A word of the
-common class has its share of that class, counted over the whole training text, plus one.
-
-Counts of frequent words fit one small table: at most 2 / ``FREQUENT`` words can reach it. All other
-words are rare by that rule, so their counts are spread evenly when Spark groups them by word.
+The model is one stored table with a row for every word and every pair of words of the training
+texts. A pair has its Good-Turing discounted share of what follows its first word; what the discounts
+leave goes to all words not seen there, in proportion to their single counts, with a back-off weight
+that makes the probabilities of every context add up to one exactly. Single counts are raised by one
+and leave one more for words never seen.
+
+Backing off multiplies the weight of the context with the probability of the word. The table keeps
+both with the word, and with a pair the factor by which its probability differs from that product, so
+a text's score is the sum of what the table has for its words and for its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditlake.llm.groups import join_groups
+from creditlake.llm.mixture import word_count
 from creditlake.llm.scratch import stored
 from creditlake.llm.words import WHITE, Texts, slices
 
-#: Shares of all tokens from which words are counted in one table, and take part in pairs.
-FREQUENT, PAIRED = 2e-5, 2e-3
-#: Tokens counted together before a task passes their frequent words on.
+#: Stands for the end of a text, which is also what comes before its first word.
+END = 0
+#: Training tokens whose pairs a task counts before it passes them on.
 COUNTED = 2_000_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 
 
-def token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Batches with their word hashes and each text's first word (and the count last)."""
-    for batch in slices(batches):
-        _, words, first = Texts(batch.column(1)).words(WHITE)
-        yield batch, words.view(np.int64), first
+def token_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every token of some texts: its text, the token before it, and itself."""
+    _, words, first = Texts(batch.column(1)).words(WHITE)
+    tokens = np.insert(words.view(np.int64), first[1:], END)
+    return np.repeat(np.arange(len(batch)), np.diff(first) + 1), np.append(END, tokens[:-1]), tokens
 
 
-def frequent_words(texts: DataFrame) -> np.ndarray:
-    """Hashes of all words above ``FREQUENT``, sorted; some below it may be among them.
+def counted(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of some columns, and how often each occurs."""
+    order = np.lexsort(columns[::-1])
+    columns = [c[order] for c in columns]
+    new = np.flatnonzero(np.append(True, np.any([c[1:] != c[:-1] for c in columns], 0))[: len(order)])
+    return [c[new] for c in columns], np.diff(np.append(new, len(order)))
 
-    A word above it is above it in some part of the input, so parts need not report the others.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def report() -> pa.RecordBatch:
-            word, n = np.unique(np.concatenate(held), return_counts=True)
-            keep = n >= FREQUENT / 4 * size
-            return pa.record_batch([pa.array([None, *word[keep].tolist()], pa.int64()), pa.array([size, *n[keep].tolist()], pa.int64())], names=["word", "n"])
-
-        held: list[np.ndarray] = []
-        size = 0
-        for _, words, _ in token_slices(batches):
-            held.append(words)
-            size += len(words)
-            if size >= COUNTED:
-                yield report()
-                held, size = [], 0
-        if size:
-            yield report()
 
-    counts = stored(texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "frequent-words")
-    total = counts.where("word is null").first()
-    if total is None:
-        return np.empty(0, np.int64)
-    rows = counts.where(F.col("word").isNotNull() & (F.col("n") >= FREQUENT / 2 * total["n"])).toArrow()
-    return np.sort(rows["word"].to_numpy())
+def discounts(pairs: DataFrame) -> list[float]:
+    """The share that pairs seen 0, 1, ... ``DISCOUNTED`` times keep of their count, by Good-Turing.
 
+    Nothing is discounted where the numbers of rare pairs don't allow it.
+    """
+    found = {r.n: r["count"] for r in pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
+    seen = [found.get(r, 0) for r in range(DISCOUNTED + 2)]
+    rates = [1.0] * (DISCOUNTED + 1)
+    if all(seen[1:]) and (tail := (DISCOUNTED + 1) * seen[-1] / seen[1]) < 1:
+        for r in range(1, DISCOUNTED + 1):
+            rate = ((r + 1) * seen[r + 1] / (r * seen[r]) - tail) / (1 - tail)
+            rates[r] = rate if 0 < rate < 1 else 1.0
+    return rates
 
-def find(table: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Each word's place in the sorted table, or -1."""
-    if not len(table):
-        return np.full(len(words), -1)
-    at = np.minimum(np.searchsorted(table, words), len(table) - 1)
-    return np.where(table[at] == words, at, -1)
 
+def gram(before: str, word: str) -> Column:
+    """What the table calls a pair, or a single word where there is none before it."""
+    return F.when(F.col(before).isNull(), F.col(word)).otherwise(F.xxhash64(before, word))
 
-@dataclass
-class Model:
-    """``words`` are the frequent words' hashes, ``counts`` their training counts, ``group`` their
-    part in pairs (0: the end, 1: all other words), ``log_pair`` the pairs' log10 probabilities."""
 
-    words: np.ndarray
-    counts: np.ndarray
-    group: np.ndarray
-    log_pair: np.ndarray
-    tokens: int
-    texts: int
+def fit(training: DataFrame) -> tuple[DataFrame, int, int]:
+    """The model's table, and the number of all and of distinct tokens in ``training`` (row, text).
 
+    ``gram``; ``n``: its count; ``single``: log10 of a word's count plus one, null for pairs;
+    ``score``: what it adds to the log10 probability of a text.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def report() -> pa.RecordBatch:
+            (before, word), n = counted(*map(np.concatenate, zip(*held)))
+            return pa.record_batch([pa.array(before), pa.array(word), pa.array(n)], names=["before", "word", "n"])
 
-def groups_of(words: np.ndarray, first: np.ndarray, table: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The frequent word at every token (-1: none), and both parts of the pair that ends there.
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in slices(batches):
+            held.append(token_pairs(batch)[1:])
+            if sum(len(word) for _, word in held) >= COUNTED:
+                yield report()
+                held = []
+        if held:
+            yield report()
 
-    Every text is followed by its end, which also stands before its first word.
-    """
-    at = find(table, words)
-    second = np.insert(np.where(at < 0, 1, group[at] if len(group) else 1), first[1:], 0)
-    return at, np.append(0, second[:-1]), second
-
-
-def katz(pairs: np.ndarray) -> np.ndarray:
-    """Log10 probabilities from a matrix of pair counts; every row of probabilities adds up to 1."""
-    single = (pairs.sum(0) + 1) / (pairs.sum() + len(pairs))
-    seen = np.array([(pairs == r).sum() for r in range(DISCOUNTED + 2)], float)
-    rate = np.ones(DISCOUNTED + 1)
-    if seen[1:].all():
-        r = np.arange(1, DISCOUNTED + 1)
-        tail = (DISCOUNTED + 1) * seen[-1] / seen[1]
-        turing = ((r + 1) * seen[2:] / (r * seen[1:-1]) - tail) / (1 - tail) if tail < 1 else np.ones(DISCOUNTED)
-        rate[1:] = np.where((turing > 0) & (turing < 1), turing, 1)
-    kept = np.where(pairs > DISCOUNTED, pairs, pairs * rate[np.minimum(pairs, DISCOUNTED)])
-    # A row that loses nothing to discounts still leaves one count for unseen pairs.
-    total = pairs.sum(1) + (kept.sum(1) >= pairs.sum(1) - 1e-9)
-    share = kept / total[:, None]
-    unseen = np.where(pairs == 0, single, 0)
-    left = 1 - share.sum(1)
-    free = unseen.sum(1)
-    weight = np.divide(left, free, out=np.zeros(len(pairs)), where=free > 0)
-    full = free <= 0
-    share[full] /= share[full].sum(1, keepdims=True)
-    return np.log10(share + weight[:, None] * unseen).astype(np.float32)
-
-
-def fit(training: DataFrame, words: np.ndarray) -> Model:
-    """Count the frequent words, then the pairs of those frequent enough, over all training texts."""
-    shared = training.sparkSession.sparkContext.broadcast(words)
-
-    def count(width: int, keys) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(width, np.int64)
-            for _, found, first in token_slices(batches):
-                total += np.bincount(keys(found, first), minlength=width)
-            at = np.flatnonzero(total)
-            yield pa.record_batch([pa.array(at), pa.array(total[at])], names=["at", "n"])
-
-        return training.mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n"))
-
-    def gathered(width: int, keys) -> np.ndarray:
-        rows, out = count(width, keys).toArrow(), np.zeros(width, np.int64)
-        out[rows["at"].to_numpy()] = rows["n"].to_numpy()
-        return out
-
-    n = len(words)
-    # The last two places count the other words and the ends.
-    single = gathered(n + 2, lambda found, first: np.concatenate([find(shared.value, found) % (n + 1), np.full(len(first) - 1, n + 1)]))
-    counts, tokens, texts = single[:n], int(single.sum()), int(single[-1])
-    paired = counts >= max(PAIRED * tokens, 1)
-    group = np.where(paired, np.cumsum(paired) + 1, 1)
-    size = int(paired.sum()) + 2
-    groups = training.sparkSession.sparkContext.broadcast(group)
-
-    def pairs(found: np.ndarray, first: np.ndarray) -> np.ndarray:
-        _, before, after = groups_of(found, first, shared.value, groups.value)
-        return before * size + after
-
-    return Model(words, counts, group, katz(gathered(size * size, pairs).reshape(size, size)), tokens, texts)
+    pairs = stored(training.mapInArrow(count, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n")), "pair-counts")
+    words = stored(pairs.groupBy("word").agg(F.sum("n").alias("count"), F.count("*").alias("pairs")), "word-counts")
+    tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    whole = tokens + distinct + 1
+
+    rates = F.array(*map(F.lit, discounts(pairs)))
+    kept = F.col("n") * F.when(F.col("n") <= DISCOUNTED, F.get(rates, F.col("n").cast("int"))).otherwise(1.0)
+    known = stored(join_groups(pairs, words, "word", "pairs").select("before", "word", "n", "count", kept.alias("kept")), "known-pairs")
+    contexts = known.groupBy("before").agg(F.sum("n").alias("total"), F.sum("kept").alias("kept"), F.sum(F.col("count") + 1).alias("seen"), F.count("*").alias("pairs"))
+    # A context that loses nothing to discounts still leaves one count for other words.
+    total = F.col("total") + F.when(F.col("kept") >= F.col("total") - 1e-9, 1).otherwise(0)
+    weight = F.log10((total - F.col("kept")) / total) - F.log10((F.lit(whole) - F.col("seen")) / F.lit(whole))
+    contexts = stored(contexts.select("before", total.alias("total"), weight.alias("weight"), "pairs"), "contexts")
+
+    single = F.log10(F.col("count") + 1.0)
+    of_words = words.join(contexts.select(F.col("before").alias("word"), "weight"), "word").select(
+        F.col("word").alias("gram"), F.col("count").alias("n"), single.alias("single"), (single + F.col("weight")).alias("score"))
+    of_pairs = join_groups(known, contexts, "before", "pairs").select(
+        gram("before", "word").alias("gram"), "n", F.lit(None).cast("double").alias("single"),
+        (F.log10(F.col("kept") / F.col("total")) - F.col("weight") - single + F.log10(F.lit(float(whole)))).alias("score"))
+    return stored(of_words.unionByName(of_pairs), "language-model"), tokens, distinct
 
 
 def text_likelihood(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -162,59 +116,29 @@ def text_likelihood(docs: DataFrame, held_out: Column, key: str = "doc_id", text
 
     Returns the key, ``held_out``, ``n_tokens`` (words and the end), ``n_known`` (those seen in
     training), ``train_tokens``, ``base_score`` (log10 probability from single counts plus one) and
-    ``score`` (the model's). A null or empty text is its end alone. Rows with the same key count as
-    one document: their tokens and scores add up.
+    ``score`` (the model's). A null or empty text is its end alone. Rows with the same key are
+    separate texts; equal rows are all counted and all returned.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model = fit(texts.where("not held_out").select("key", "text"), frequent_words(texts))
-    shared = spark.sparkContext.broadcast(model)
-    kind = docs.schema[key].dataType.simpleString()
-
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        for batch, words, first in token_slices(batches):
-            n = len(batch)
-            at, before, after = groups_of(words, first, m.words, m.group)
-            of_word, of_token = np.repeat(np.arange(n), np.diff(first)), np.repeat(np.arange(n), np.diff(first) + 1)
-            known = at >= 0
-            count = np.where(known, m.counts[at] if len(m.counts) else 0, 0)
-            log = np.log10(count + 1.0)
-            total = lambda of, values: np.bincount(of, values, n)
-            yield pa.record_batch([
-                batch.column(0), batch.column(2), pa.array(np.diff(first) + 1), pa.array(total(of_word, count > 0).astype(np.int64) + (m.texts > 0)),
-                pa.array(total(of_word, log) + np.log10(m.texts + 1.0)),
-                pa.array(total(of_token, m.log_pair[before, after]) + total(of_word, np.where(after[np.arange(len(words)) + of_word] == 1, log, 0.0))),
-                pa.array(total(of_token, after == 1).astype(np.int64)), pa.nulls(n, pa.int64()),
-            ], names=["key", "held_out", "n_tokens", "n_known", "base", "score", "others", "distinct"])
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, words, first in token_slices(batches):
-            at = np.flatnonzero(find(shared.value.words, words) < 0)
-            of = np.searchsorted(first, at, "right") - 1
-            sign = np.where(batch.column(2).to_numpy(zero_copy_only=False), -1, 1).astype(np.int32)
-            yield pa.record_batch([batch.column(0).take(pa.array(of)), pa.array(words[at]), pa.array(sign[of])], names=["key", "word", "n"])
-
-    # A held-out text's words have n = -1: they take a count but give none.
-    by_word = Window.partitionBy("word").orderBy("key")
-    whole = by_word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = (
-        texts.mapInArrow(rare, f"key {kind}, word long, n int")
-        .withColumn("c", F.sum(F.greatest("n", F.lit(0))).over(whole))
-        .withColumn("new", (F.row_number().over(by_word) == 1) & (F.col("c") > 0))
-        .select("key", F.lit(None).cast("boolean").alias("held_out"), F.lit(0).cast("long").alias("n_tokens"), (F.col("c") > 0).cast("long").alias("n_known"),
-                F.log10(F.col("c") + 1.0).alias("base"), F.log10(F.col("c") + 1.0).alias("score"), F.lit(0).cast("long").alias("others"), F.col("new").cast("long").alias("distinct"))
-    )
-    rows = texts.mapInArrow(frequent, f"key {kind}, held_out boolean, n_tokens long, n_known long, base double, score double, others long, distinct long")
-    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score", "others", "distinct")]
-    by_text = stored(rows.unionByName(counted).groupBy("key").agg(F.max("held_out").alias("held_out"), *sums), "likelihood")
-    rare_words = by_text.agg(F.sum("distinct")).first()[0] or 0
-    distinct = int((model.counts > 0).sum()) + rare_words + (model.texts > 0)
-    alone = model.group == 1
-    others = model.tokens - model.texts - int(model.counts[~alone].sum())
-    other_words = int((model.counts[alone] > 0).sum()) + rare_words
-    return by_text.select(
-        F.col("key").alias(key), "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + distinct + 1)))).alias("base_score"),
-        (F.col("score") - F.col("others") * F.log10(F.lit(float(others + other_words + 1)))).alias("score"),
-    )
+    texts = docs.select(F.xxhash64(key, text).alias("row"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(key).alias("key"))
+    model, tokens, distinct = fit(texts.where("not held_out").select("row", "text"))
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            of, before, word = token_pairs(batch)
+            for columns in ((of, word), (of, word, before)):
+                (of_text, second, *first), n = counted(*columns)
+                first = pa.array(first[0]) if first else pa.nulls(len(n), pa.int64())
+                yield pa.record_batch([batch.column(0).take(pa.array(of_text)), first, pa.array(second), pa.array(n)], names=["row", "before", "word", "times"])
+
+    asked = texts.select("row", "text").mapInArrow(grams, "row long, before long, word long, times long").select("row", gram("before", "word").alias("gram"), "times")
+    sums = join_groups(asked, model, "gram", "n").groupBy("row").agg(
+        F.sum(F.when(F.col("single").isNotNull(), F.col("times"))).alias("known"),
+        F.sum(F.col("single") * F.col("times")).alias("single"), F.sum(F.col("score") * F.col("times")).alias("score"))
+    # Equal rows share their sums, which hold each of them.
+    rows = texts.select("row", "key", "held_out", (word_count("text") + 1).alias("n_tokens"))
+    copies = sums.join(rows.groupBy("row").agg(F.count("*").alias("copies")), "row")
+    each = lambda column: F.coalesce(F.col(column) / F.col("copies"), F.lit(0.0))
+    unseen = F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))
+    return rows.join(copies, "row", "left").select(
+        F.col("key").alias(key), "held_out", F.col("n_tokens").cast("long").alias("n_tokens"), F.round(each("known")).cast("long").alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"), (each("single") - unseen).alias("base_score"), (each("score") - unseen).alias("score"))
