@@ -6,10 +6,13 @@ its n-grams, so only such groups are opened and their members compared. The matr
 this counts the union's n-grams by hash column: what a text and a group can share is at most the
 sum, over all columns, of the smaller of their two counts.
 
-Which texts meet which groups comes from each text's rarest n-grams: two texts that are similar
-enough share one of them, whatever the order of rarity. An n-gram counts as rare when its words are,
-which tells n-grams apart that hardly ever recur, however many different ones there are. Texts already connected are not compared
-again, so a large group of near copies costs little more than its members. Equal sets are one node.
+Which texts meet which groups comes from marks. Each text's n-grams are dealt out to columns by their
+hash, and a mark stands for all n-grams of one column. Every n-gram that only one of two texts has
+spoils one column at most, so similar texts agree in a column, and the fullest one in which they agree
+is among the few fullest of both that get marks. A passage that other texts share seldom fills a
+column alone, so it makes no marks equal, however many texts have it. Texts already connected are not
+compared again, so a large group of near copies costs little more than its members. Equal sets are
+one node.
 """
 
 from __future__ import annotations
@@ -24,41 +27,63 @@ from pyspark.sql import functions as F
 from creditlake.llm.components import components
 from creditlake.llm.groups import join_groups
 from creditlake.llm.scratch import stored
-from creditlake.llm.words import WHITE, Texts, mix, shingles, slices
+from creditlake.llm.words import BASE, WHITE, Texts, mix, shingles, slices
 
-#: Buckets that count words, and texts of a group.
-COUNTED, GROUP = 1 << 20, 2000
+#: Texts of a group.
+GROUP = 2000
 #: N-grams of texts that one task compares with one group, unless one text has more.
 ASKED = 1 << 20
 #: Columns of the token-group matrix; counts fit in a byte.
 COLUMNS, MOST = 512, 127
 
 
-def gram_sets(batches: Iterator[pa.RecordBatch], size: int, commonness: np.ndarray | None = None) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list[np.ndarray]]]:
-    """Batches with the sorted distinct n-gram hashes of each text, and how common each one's words are.
+def gram_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Batches with the sorted distinct n-gram hashes of each text.
 
     A text with fewer words than an n-gram has one hash for all of them; without words it has none.
-    ``commonness`` has a number for each bucket of words; without it the last list is empty.
     """
     for batch in slices(batches):
         _, words, first = Texts(batch.column(1)).words(WHITE)
-        grams, sets, common = shingles(words, size), [], []
-        if commonness is not None:
-            of_word = commonness[bucket(words)]
-            of_gram = sum((of_word[i : i + len(grams)] for i in range(size)), np.zeros(len(grams), np.int64))
+        grams, sets = shingles(words, size), []
         for low, high in zip(first[:-1], first[1:]):
             if high - low >= size:
-                own, at = np.unique(grams[low : high - size + 1], return_index=True)
+                sets.append(np.unique(grams[low : high - size + 1]))
             else:
-                own, at = shingles(words[low:high], int(high - low)) if high > low else words[:0], None
-            sets.append(own)
-            if commonness is not None:
-                common.append(np.zeros(len(own), np.int64) if at is None else of_gram[low + at])
-        yield batch, sets, common
+                sets.append(shingles(words[low:high], int(high - low)) if high > low else words[:0])
+        yield batch, sets
 
 
-def bucket(words: np.ndarray) -> np.ndarray:
-    return (words % np.uint64(COUNTED)).astype(np.int64)
+def node_of(grams: np.ndarray) -> int | None:
+    """One number for a set of n-grams; none for an empty set."""
+    return int(mix(grams.sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0]) if len(grams) else None
+
+
+def marks(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of which two different sets have one in common if they are similar enough.
+
+    The number of columns depends on the smaller set's size up to a factor of two, so a set is
+    marked once for its own size and again for each lower class in which it may have a partner.
+    """
+    n, found = len(grams), [np.empty(0, np.uint64)]
+    own = n.bit_length()
+    for level in range(own, 0, -1):
+        most = (1 << level) - 1
+        if 100 * most < percent * n:
+            break
+        # N-grams that only one of two similar sets has, at most.
+        differ = n * (100 - percent) // percent if level == own else (n + most) * (100 - percent) // (100 + percent)
+        if not differ:
+            continue
+        columns = most * (100 - percent) // percent * 4 // 3 + 8
+        column = (grams >> np.uint64(32)) * np.uint64(columns) >> np.uint64(32)
+        start = np.flatnonzero(np.diff(column, prepend=np.uint64(columns)))
+        count, column, total = np.diff(start, append=n), column[start], np.add.reduceat(grams, start)
+        if len(start) <= differ:
+            empty = np.setdiff1d(np.arange(columns, dtype=np.uint64), column)
+            count, column, total = (np.append(x, y) for x, y in ((count, 0 * empty.astype(np.int64)), (column, empty), (total, 0 * empty)))
+        mark = mix(total + (column * np.uint64(64) + np.uint64(level)) * np.uint64(BASE))
+        found.append(mark[np.lexsort((mark, count))[-differ - 1 :]])
+    return np.concatenate(found)
 
 
 def column_counts(grams: np.ndarray) -> list[int]:
@@ -102,42 +127,32 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).select(F.xxhash64("key", "text").alias("row"), "text", "key")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTED, np.int64)
-        for batch in slices(batches):
-            total += np.bincount(bucket(Texts(batch.column(1)).words(WHITE)[1]), minlength=COUNTED)
-        at = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(at), pa.array(total[at])], names=["bucket", "n"])
-
-    found = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    common = np.zeros(COUNTED, np.int64)
-    common[found["bucket"].to_numpy()] = 16 * np.log2(found["n"].to_numpy())
-    shared = docs.sparkSession.sparkContext.broadcast(common.astype(np.int16))
-
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, sets, common in gram_sets(batches, size, shared.value):
-            rare = []
-            for s, c in zip(sets, common):
-                keep = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
-                rare.append(s[np.lexsort((s, c))[:keep]].view(np.int64))
-            node = [int(mix(s.sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None for s in sets]
+        for batch, sets in gram_sets(batches, size):
             least = [int(s[:1].view(np.int64)[0]) if len(s) else None for s in sets]
-            ends = np.append(0, np.cumsum([len(r) for r in rare]))
             yield pa.record_batch([
-                batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array(node, pa.int64()), pa.array(least, pa.int64()),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rare) if rare else [], pa.int64())),
-            ], names=["row", "key", "n", "node", "least", "rare"])
+                batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(node_of, sets), pa.int64()), pa.array(least, pa.int64()),
+            ], names=["row", "key", "n", "node", "least"])
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, sets in gram_sets(batches, size):
+            found = [marks(s, percent) for s in sets]
+            ends = np.append(0, np.cumsum([len(f) for f in found]))
+            yield pa.record_batch([
+                pa.array(map(node_of, sets), pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found).view(np.int64))),
+            ], names=["node", "n", "marks"])
 
     kind = docs.schema[key].dataType.simpleString()
-    described = stored(texts.mapInArrow(describe, f"row long, key {kind}, n long, node long, least long, rare array<long>"), "described-texts")
+    described = stored(texts.mapInArrow(describe, f"row long, key {kind}, n long, node long, least long"), "described-texts")
     nodes = described.where("node is not null").groupBy("node").agg(F.min("row").alias("row"))
-    first = described.join(nodes, ["node", "row"]).dropDuplicates(["node"])
-    rare = first.select("node", "n", F.explode("rare").alias("gram"))
-    # Most rare n-grams belong to one text. Where several have one, only texts of about equal size
+    marked = texts.select("row", "text").mapInArrow(mark, "node long, n long, marks array<long>").where("size(marks) > 0").dropDuplicates(["node"])
+    marked = marked.select("node", "n", F.explode("marks").alias("mark"))
+    # Most marks belong to one text. Where several have one, only texts of about equal size
     # can be similar: the next smaller or larger one must be near enough.
-    by_size = Window.partitionBy("gram").orderBy("n", "node")
+    by_size = Window.partitionBy("mark").orderBy("n", "node")
     near = (F.lag("n").over(by_size) * 100 >= F.col("n") * percent) | (F.col("n") * 100 >= F.lead("n").over(by_size) * percent)
-    meeting = stored(rare.withColumn("near", near).where("near").select("gram", "node", "n"), "shared-grams")
+    meeting = stored(marked.withColumn("near", near).where("near").select("mark", "node", "n"), "shared-marks")
 
     # A group holds texts with the same least n-gram hash, which similar texts mostly have.
     partners = described.select("row", "node", "n", "least").join(meeting.select("node").distinct(), "node").join(nodes, ["node", "row"]).distinct()
@@ -145,7 +160,7 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     placed = partners.join(parts, "least").select("row", "node", "n", F.xxhash64("least", F.pmod(F.xxhash64("node"), "parts")).alias("group"))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, sets, _ in gram_sets(batches, size):
+        for batch, sets in gram_sets(batches, size):
             # Half of each hash tells the n-grams of two texts apart.
             short = [np.unique((s >> np.uint64(32)).astype(np.uint32).view(np.int32)) for s in sets]
             ends = np.append(0, np.cumsum([len(s) for s in short]))
@@ -192,16 +207,16 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
         weight = parts.groupBy("part").agg(F.count("*").alias("weight"))
         parts = stored(parts.join(weight, "part"), "text-parts")
         met = meeting.join(parts, "node")
-        open_ = met.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.max(F.struct("weight", "part", "group")).alias("top")).where("low <> high")
+        open_ = met.groupBy("mark").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.max(F.struct("weight", "part", "group")).alias("top")).where("low <> high")
         if leaders:
             # First one text of each part asks the group of the largest part that it meets.
-            asking = met.groupBy("gram", "part").agg(F.min("node").alias("node")).join(open_, "gram").where("part <> top.part").select("node", F.col("top.group").alias("group"))
+            asking = met.groupBy("mark", "part").agg(F.min("node").alias("node")).join(open_, "mark").where("part <> top.part").select("node", F.col("top.group").alias("group"))
         else:
             # Then every text of the smaller part asks, until no two parts that meet are left unasked.
-            met = met.join(open_.select("gram"), "gram")
-            larger = met.groupBy("gram", F.struct("weight", "part").alias("other"), "group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+            met = met.join(open_.select("mark"), "mark")
+            larger = met.groupBy("mark", F.struct("weight", "part").alias("other"), "group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
             sized = F.expr(f"own < other and high * 100 >= n * {percent} and n * 100 >= low * {percent}")
-            asking = met.select("gram", "node", "n", F.struct("weight", "part").alias("own")).join(larger, "gram").where(sized).select("node", "group")
+            asking = met.select("mark", "node", "n", F.struct("weight", "part").alias("own")).join(larger, "mark").where(sized).select("node", "group")
         asking = asking.distinct().join(columns, "node").join(matrix.withColumnRenamed("columns", "union"), "group")
         shared_most = F.aggregate(F.zip_with("columns", "union", lambda x, y: F.least(x, y)), F.lit(0), lambda a, x: a + x)
         # N-grams missing in the columns: half hashes of one text may coincide, and counts end at MOST.

@@ -57,3 +57,19 @@ def test_equals_all_pairs(spark, monkeypatch, size, percent, group):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similar_texts.similar_texts(docs).count() == 0
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_similar_sets_share_a_mark(percent):
+    rng = np.random.default_rng(percent)
+    compared = 0
+    for _ in range(2000):
+        one = np.unique(rng.integers(0, 1 << 64, rng.integers(1, 150), np.uint64))
+        most = len(one) * (100 - percent) // percent + 1
+        new = rng.integers(0, 1 << 64, rng.integers(0, most + 1), np.uint64)
+        other = np.unique(np.append(rng.permutation(one)[rng.integers(0, most + 1) :], new))
+        common = len(np.intersect1d(one, other))
+        if 100 * common >= percent * (len(one) + len(other) - common) and not np.array_equal(one, other):
+            compared += 1
+            assert len(np.intersect1d(similar_texts.marks(one, percent), similar_texts.marks(other, percent)))
+    assert compared > 300
