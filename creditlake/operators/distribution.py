@@ -114,7 +114,8 @@ def box_outliers(df: DataFrame, columns: Sequence[str], group: str, keep: Sequen
     stats = box_stats_from_histogram(histogram(long, group), group)
     fences = stats.select(VARIABLE, group, "lower_whisker", "upper_whisker")
     return (
-        long.join(fences, [VARIABLE, group])
+        # One row per variable and group: joined by key, a group's rows would all be sorted in one task.
+        long.join(F.broadcast(fences), [VARIABLE, group])
         .where((F.col(VALUE) < F.col("lower_whisker")) | (F.col(VALUE) > F.col("upper_whisker")))
         .select(VARIABLE, group, VALUE, *keep)
     )

@@ -96,3 +96,11 @@ def test_single_class_fit_gives_zero_weights(spark):
     fitted = model.fit_logistic(spark.createDataFrame(rows, VECTOR_SCHEMA))
     assert list(fitted.coefficients) == [0.0]
     assert math.isinf(fitted.intercept) and fitted.intercept > 0
+
+
+def test_outliers_are_found_without_moving_a_groups_rows(spark):
+    rows = spark.createDataFrame([(0, float(v)) for v in [1, 2, 3, 4, 5, 6, 7, 100]], "label int, x double")
+    outliers = distribution.box_outliers(rows, ["x"], "label")
+    assert [r.value for r in outliers.collect()] == [100.0]
+    plan = outliers._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in next(line for line in plan.splitlines() if "Join" in line)
