@@ -1,11 +1,13 @@
 """The default model: binary logistic regression, its scores and its weights.
 
-Fitting uses MLlib's ``LogisticRegression`` (L-BFGS; each iteration broadcasts
-the weights and tree-aggregates the gradient, so it scales with the cluster).
-The fit is unpenalised with an intercept, at most 100 iterations; weights are
-reported in the features' own units. A full one-hot block is collinear with the
-intercept, so single weights inside a block are not unique: only the fitted
-probabilities are.
+Fitting finds the maximum-likelihood weights by Newton's method: each pass sums
+the gradient and the second derivatives within the tasks, and under ten passes
+usually do, so the rows are read from where they are stored instead of being
+moved or kept in memory. Several models can share the passes. Very wide vectors
+are left to MLlib's ``LogisticRegression`` (L-BFGS), which needs more passes but
+no matrix. The fit is unpenalised with an intercept; weights are reported in the
+features' own units. A full one-hot block is collinear with the intercept, so
+single weights inside a block are not unique: only the fitted probabilities are.
 
 Weight tables (one row per slot) are small and built from the model on the
 driver; everything row-sized stays in Spark.
@@ -13,9 +15,16 @@ driver; everything row-sized stays in Spark.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.common import _py2java
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +32,10 @@ from creditlake.functions.arrays import entry
 from creditlake.operators.encoding import feature_names
 
 INTERCEPT = "(intercept)"
+# Slots up to which the matrix of second derivatives is summed.
+WIDE = 500
+# Directions with less than this share of the largest curvature are collinear ones.
+FLAT = 1e-10
 
 
 def check_binary_labels(df: DataFrame, label: str = "label") -> None:
@@ -41,25 +54,123 @@ def fit_logistic(
 ) -> LogisticRegressionModel:
     """Fit on rows with a known label; refuses labels other than 0 and 1.
 
-    The tolerance is tighter than MLlib's default (1e-6), which stops L-BFGS
-    after a few dozen iterations with probabilities up to 0.003 away from the
-    maximum-likelihood fit on the loan data; at 1e-9 the 100 iterations are used
-    and the gap falls below 0.001.
+    ``train`` is read once per pass, so it should be stored. The fit ends when a
+    pass lowers the loss by less than ``tol`` of what it was without features.
     """
+    return fit_without(train, [()], features, label, max_iter, tol)[0]
+
+
+def fit_without(
+    train: DataFrame,
+    left_out: Sequence[Sequence[int]],
+    features: str = "features",
+    label: str = "label",
+    max_iter: int = 100,
+    tol: float = 1e-9,
+) -> list[LogisticRegressionModel]:
+    """``fit_logistic`` for several models at once, each without the slots it leaves out (weight 0)."""
     rows = train.where(F.col(label).isNotNull())
     check_binary_labels(rows, label)
-    lr = LogisticRegression(
-        featuresCol=features,
-        labelCol=label,
-        maxIter=max_iter,
-        regParam=0.0,
-        elasticNetParam=0.0,
-        tol=tol,
-        family="binomial",
-        fitIntercept=True,
-        standardization=True,
-    )
-    return lr.fit(rows.withColumn(label, F.col(label).cast("double")))
+    first = rows.select(features).first()
+    if first is None:
+        raise ValueError("no rows with a label to fit")
+    width = len(first[0])
+    if width > WIDE:
+        return [_fit_wide(rows, set(out), width, features, label, max_iter, tol) for out in left_out]
+    rows = rows.select(vector_to_array(F.col(features)).alias("x"), F.col(label).cast("double").alias("y"))
+    fits = [_Fit(width, out, tol) for out in left_out]
+    for _ in range(max_iter):
+        if not (active := [fit for fit in fits if not fit.done]):
+            break
+        for fit, sums in zip(active, _derivatives(rows, [fit.trial for fit in active])):
+            fit.step(sums)
+    return [_model(fit.weights, features) for fit in fits]
+
+
+def _derivatives(rows: DataFrame, weights: Sequence[np.ndarray]) -> np.ndarray:
+    """For each of ``weights`` (intercept first): the loss, its falling gradient, its second derivatives and the defaults."""
+    size = len(weights[0])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(weights), 2 + size + size * size))
+        for batch in batches:
+            if not len(batch):
+                continue
+            y = batch.column(1).to_numpy()
+            x = np.column_stack([np.ones(len(y)), batch.column(0).flatten().to_numpy().reshape(len(y), -1)])
+            for total, w in zip(sums, weights):
+                margin = x @ w
+                p = 0.5 * (1 + np.tanh(margin / 2))
+                total[0] += (np.logaddexp(0, margin) - y * margin).sum()
+                total[1] += y.sum()
+                total[2 : 2 + size] += (y - p) @ x
+                total[2 + size :] += ((x * (p * (1 - p))[:, None]).T @ x).ravel()
+        yield pa.record_batch([pa.array(np.arange(sums.size, dtype=np.int32)), pa.array(sums.ravel())], names=["place", "value"])
+
+    found = rows.mapInArrow(add, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")
+    return found["value"].to_numpy().reshape(len(weights), -1)
+
+
+class _Fit:
+    """The state of one fit between passes: its best weights so far and those to try next."""
+
+    def __init__(self, width: int, left_out: Sequence[int], tol: float):
+        self.weights = self.trial = np.zeros(width + 1)
+        self.used = np.setdiff1d(np.arange(width + 1), np.asarray(left_out, int) + 1)
+        self.loss, self.tol, self.done = np.inf, tol, False
+
+    def step(self, sums: np.ndarray) -> None:
+        """Take what a pass found at ``trial``: go on from there, or half way back when the loss rose."""
+        size = len(self.trial)
+        loss, defaults, gradient, curvature = sums[0], sums[1], sums[2 : 2 + size], sums[2 + size :].reshape(size, size)
+        if np.isinf(self.loss):
+            self._scale(curvature)
+            self.least = self.tol * loss
+            if defaults in (0, 4 * curvature[0, 0]):
+                # With one class only, every row has it for certain.
+                self.weights, self.done = np.append(np.inf if defaults else -np.inf, np.zeros(size - 1)), True
+                return
+        elif not loss <= self.loss + self.least:
+            self.trial = (self.weights + self.trial) / 2
+            self.done = np.allclose(self.trial, self.weights, rtol=1e-12, atol=0)
+            return
+        self.done = self.loss - loss < self.least
+        self.weights, self.loss = self.trial, loss
+        # The smallest step in standard units, so that collinear slots share their weight.
+        inverse = np.linalg.pinv(self.units.T @ curvature @ self.units, rcond=FLAT, hermitian=True)
+        self.trial = self.weights + self.units @ (inverse @ (self.units.T @ gradient))
+
+    def _scale(self, curvature: np.ndarray) -> None:
+        """Standard units of the used slots that vary, from the sums of squares that the first pass gives."""
+        mean, square = curvature[0] / curvature[0, 0], np.diag(curvature) / curvature[0, 0]
+        deviation = np.sqrt(np.maximum(square - mean**2, 0))
+        varies = self.used[(self.used > 0) & (deviation[self.used] > 1e-7 * np.sqrt(square[self.used]))]
+        self.units = np.zeros((len(mean), len(varies) + 1))
+        self.units[0, 0] = 1
+        self.units[varies, np.arange(len(varies)) + 1] = 1 / deviation[varies]
+        self.units[0, 1:] = -mean[varies] / deviation[varies]
+
+
+def _model(weights: np.ndarray, features: str) -> LogisticRegressionModel:
+    """MLlib's model with given weights (intercept first), to score with and to save."""
+    spark = SparkSession.active()
+    coefficients = _py2java(spark.sparkContext, Vectors.dense(weights[1:]))
+    uid = LogisticRegression().uid
+    made = JavaWrapper._new_java_obj("org.apache.spark.ml.classification.LogisticRegressionModel", uid, coefficients, float(weights[0]))
+    model = LogisticRegressionModel(made)
+    model._resetUid(uid)
+    return model.setFeaturesCol(features)
+
+
+def _fit_wide(rows: DataFrame, left_out: set[int], width: int, features: str, label: str, max_iter: int, tol: float) -> LogisticRegressionModel:
+    kept = [i for i in range(width) if i not in left_out]
+    used = VectorSlicer(inputCol=features, outputCol="_kept", indices=kept).transform(rows).select("_kept", F.col(label).cast("double").alias(label))
+    fitted = LogisticRegression(
+        featuresCol="_kept", labelCol=label, maxIter=max_iter, regParam=0.0, elasticNetParam=0.0, tol=tol, family="binomial", fitIntercept=True, standardization=True
+    ).fit(used)
+    weights = np.zeros(width + 1)
+    weights[0], weights[np.array(kept) + 1] = fitted.intercept, fitted.coefficients.toArray()
+    return _model(weights, features)
 
 
 def slot_names(df: DataFrame, features: str = "features") -> list[str]:
@@ -128,8 +239,6 @@ def risk_factors(
 
 def score(model: LogisticRegressionModel, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Score rows: ``margin``, ``p_repaid``, ``p_default`` and ``prediction``."""
-    from pyspark.ml.functions import vector_to_array
-
     scored = model.transform(df)
     prob = vector_to_array(F.col("probability"))
     raw = vector_to_array(F.col("rawPrediction"))

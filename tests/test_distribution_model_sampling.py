@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
@@ -104,3 +105,20 @@ def test_outliers_are_found_without_moving_a_groups_rows(spark):
     assert [r.value for r in outliers.collect()] == [100.0]
     plan = outliers._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=broadcast" in next(line for line in plan.splitlines() if "Join" in line)
+
+
+def test_fits_reach_the_maximum_and_share_their_passes(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    kind = rng.integers(0, 3, 2000)
+    x = np.column_stack([rng.normal(60_000, 20_000, 2000), rng.normal(size=2000), *[(kind == k).astype(float) for k in range(3)]])
+    y = (rng.random(2000) < 1 / (1 + np.exp(-(x[:, 0] / 20_000 - 3 + x[:, 1] + (kind == 1))))).astype(int)
+    rows = spark.createDataFrame([(Vectors.dense(r), int(v)) for r, v in zip(x, y)], VECTOR_SCHEMA)
+    passes, derivatives = [], model._derivatives
+    monkeypatch.setattr(model, "_derivatives", lambda rows, weights: passes.append(len(weights)) or derivatives(rows, weights))
+    fitted = model.fit_without(rows, [(), (1,)])
+    assert passes[0] == 2 and len(passes) <= 10
+    assert fitted[1].coefficients[1] == 0
+    for fit, used in zip(fitted, ([0, 1, 2, 3, 4], [0, 2, 3, 4])):
+        p = 1 / (1 + np.exp(-(x @ fit.coefficients.toArray() + fit.intercept)))
+        standard = (x[:, used] - x[:, used].mean(0)) / x[:, used].std(0)
+        assert np.abs(np.append(standard.T @ (y - p), (y - p).sum())).max() < 1e-5
