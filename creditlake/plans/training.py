@@ -137,8 +137,7 @@ def train_on_gold(
     known = gold.where(F.col(LABEL_COLUMN).isNotNull())
     check_binary_labels(known, LABEL_COLUMN)
     train_rows, test_rows = train_test_split(known, key, 0.7, seed)
-    # The fit passes over its rows up to 100 times: every core takes a share.
-    model = fit_logistic(train_rows.repartition(spark.sparkContext.defaultParallelism))
+    model = fit_logistic(train_rows)
     scored = score(model, test_rows, keep=keep).persist(StorageLevel.MEMORY_AND_DISK)
     return TrainingRun(spark, gold, train_rows, test_rows, model, names, state, scored)
 
@@ -210,7 +209,8 @@ def fit_on_history(history: DataFrame, state_dir: str) -> SavedState | None:
     spark = history.sparkSession
     fill, vocabulary = median_value(history, EMPLOYMENT_COLUMN), fit_state(history)[1]
     gold, state = build_gold(build_silver(known, fill=fill)[0], fill, vocabulary)
-    model = fit_logistic(gold.repartition(spark.sparkContext.defaultParallelism))
+    write_layer(gold.select("features", LABEL_COLUMN), f"{state_dir}/gold")
+    model = fit_logistic(read_layer(spark, f"{state_dir}/gold"))
     save_state(spark, model, state, state_dir)
     return load_state(spark, state_dir)
 
