@@ -72,7 +72,7 @@ def backtest_by_year(spark: SparkSession, root: str) -> DataFrame:
     records = loan_records(spark, root).where("loan_status is not null").withColumn("year", F.year(utc_date(F.col("applied_at")))).withColumn("received", F.year(utc_date(F.col("received_at"))))
     check_binary_labels(records, "loan_status")
     years = sorted(r.year for r in records.select("year").distinct().collect())
-    rows = []
+    rows, work = [], job_dir(spark, "backtest_by_year", root)
     for year in years[1:]:
         known, later = records.where((F.col("year") < year) & (F.col("received") < year)), records.where(F.col("year") == year)
         outcomes = {r.loan_status: r["count"] for r in known.groupBy("loan_status").count().collect()}
@@ -81,7 +81,8 @@ def backtest_by_year(spark: SparkSession, root: str) -> DataFrame:
         if len(outcomes) == 2:
             fill, vocabulary = fit_state(known)
             training, state = build_gold(build_silver(known, fill=fill)[0], fill, vocabulary)
-            model = fit_logistic(training.repartition(spark.sparkContext.defaultParallelism))
+            write_layer(training.select("features", LABEL_COLUMN), f"{work}/{year}")
+            model = fit_logistic(read_layer(spark, f"{work}/{year}"))
             test, _ = build_gold(build_silver(later, fill=fill)[0], fill, vocabulary, encoder=state.encoder)
             scored = materialize(score(model, test, keep=[LABEL_COLUMN]).select(LABEL_COLUMN, "margin", "prediction"))
             accuracy = evaluation.accuracy(scored).first()["accuracy"]
