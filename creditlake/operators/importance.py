@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlake.operators.evaluation import auc_exact
-from creditlake.operators.model import check_binary_labels, fit_logistic, score
+from creditlake.operators.model import check_binary_labels, fit_without, score
 from creditlake.operators.sampling import train_test_split
 
 
@@ -23,23 +21,11 @@ def importance(gold: DataFrame, sources: Sequence[str], columns: Sequence[str],
     spark = gold.sparkSession
     check_binary_labels(gold)
     train, test = train_test_split(gold.select(*key, "features", "label"), key, 0.7, 42)
-    # Every fit passes over these rows up to 100 times.
-    train = train.repartition(spark.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
-    test = test.persist(StorageLevel.MEMORY_AND_DISK)
     both = all(side.select("label").distinct().count() == 2 for side in (train, test))
-
-    def auc_without(column: str | None) -> float | None:
-        kept = [i for i, source in enumerate(sources) if source != column]
-        if not both or not kept:
-            return None
-        slicer = VectorSlicer(inputCol="features", outputCol="kept", indices=kept)
-        rows, ranked = (slicer.transform(side).select("label", F.col("kept").alias("features")) for side in (train, test))
-        return auc_exact(score(fit_logistic(rows), ranked, keep=["label"]), F.col("margin")).first()["auc"]
-
-    try:
-        full = auc_without(None)
-        found = [(column, full, auc_without(column)) for column in columns]
-    finally:
-        train.unpersist()
-        test.unpersist()
+    left_out = [[i for i, source in enumerate(sources) if source == column] for column in (None, *columns)]
+    fitted = [out for out in left_out if both and len(out) < len(sources)]
+    # All models are fitted in the same passes over the training rows.
+    models = iter(fit_without(train, fitted) if fitted else [])
+    full, *without = [auc_exact(score(next(models), test, keep=["label"]), F.col("margin")).first()["auc"] if out in fitted else None for out in left_out]
+    found = [(column, full, auc) for column, auc in zip(columns, without)]
     return spark.createDataFrame([(c, a, b, None if b is None else a - b) for c, a, b in found], "column string, auc double, auc_without double, loss double")
