@@ -15,7 +15,7 @@ from creditlake.operators.consistency import split_inconsistent
 from creditlake.operators.matching import agreeing_pairs
 from creditlake.operators.versions import validity_periods, versions_at
 from creditlake.plans.layers import build_silver
-from creditlake.schema import LOAN_COLUMNS, STATUS_COLUMN
+from creditlake.schema import LOAN_COLUMNS, RECORD_KEY, STATUS_COLUMN
 from creditlake.sources.tables import bureau_loans, loan_records, loan_scores
 
 # Columns that a bureau report and a loan record share, in groups that few loans of a day agree in.
@@ -49,8 +49,11 @@ def stale_scores(spark: SparkSession, root: str) -> DataFrame:
 def consistent_layer(records: DataFrame, before: datetime.datetime) -> DataFrame:
     """The consistent application records among those received before an instant, as delivered."""
     known = records.where(F.col("received_at") < F.lit(before))
-    kept, _ = split_inconsistent(build_silver(known.withColumn("delivered", F.struct("*")))[0])
-    return kept.select("delivered.*")
+    # What decides between versions is the same in silver; the other columns are kept as delivered.
+    own = [*RECORD_KEY, "received_at"]
+    delivered = known.withColumn("delivered", F.struct(*[c for c in records.columns if c not in own]))
+    kept, _ = split_inconsistent(build_silver(delivered)[0], [*own, "delivered"])
+    return kept.select(*[c if c in own else f"delivered.{c}" for c in records.columns])
 
 
 def layer_changes(spark: SparkSession, root: str, old: int = 2024, new: int = 2025) -> DataFrame:
