@@ -73,7 +73,7 @@ def bureau_match(spark: SparkSession, root: str) -> DataFrame:
     """The application behind each loan that the bureau reports, where one agrees best."""
     reports, records = bureau_loans(spark, root), cast_columns(loan_records(spark, root), [], ["loan_int_rate"])
     reported = reports.select("report_id", F.col("opened_on").alias("day"), *_comparable(reports))
-    applied = records.select("application_id", utc_date(F.col("applied_at")).alias("day"), *_comparable(records)).distinct()
+    applied = records.select("application_id", utc_date(F.col("applied_at")).alias("day"), *_comparable(records))
     pairs = agreeing_pairs(reported, applied, MATCH_GROUPS, "day").groupBy("report_id", "application_id").agg(F.max("agreement").alias("agreement"))
     best = pairs.groupBy("report_id").agg(
         F.count(F.lit(1)).alias("candidates"), F.max("agreement").alias("agreement"),

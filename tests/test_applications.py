@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from creditlake.operators import matching
 from creditlake.operators.changes import changes
 from creditlake.operators.matching import agreeing_pairs
 from creditlake.operators.versions import validity_periods, versions_at
@@ -51,3 +52,14 @@ def test_agreeing_pairs_equal_a_comparison_of_all(spark):
     found = agreeing_pairs(spark.createDataFrame(one, f"left long, {shape}"), spark.createDataFrame(other, f"right long, {shape}"), [["a", "b"], ["c"], ["d", "e"]], "day").distinct().collect()
     expected = {(a[0], b[0], n) for a in one for b in other for n in [sum(x is not None and x == y for x, y in zip(a[2:], b[2:]))] if n >= 3 and abs((a[1] - b[1]).days) <= 1}
     assert {(r.left, r.right, r.agreement) for r in found} == expected and expected
+
+
+def test_agreeing_pairs_deal_out_days_with_many_rows(spark, monkeypatch):
+    monkeypatch.setattr(matching, "ROWS", 7)
+    monkeypatch.setattr(matching, "PAIRS", 5)
+    draw = random.Random(2)
+    one, other = ([(i, datetime.date(2024, 1, 1 + (i % 9 == 0)), draw.choice([None, -0.0, 0.0, 1.5]), draw.choice([None, "x", "y"])) for i in range(60)] for _ in range(2))
+    other.append((60, None, 0.0, "x"))
+    found = agreeing_pairs(spark.createDataFrame(one, "left long, day date, a double, b string"), spark.createDataFrame(other, "right long, day date, a double, b string"), [["a"], ["b"]], "day", days=0).distinct().collect()
+    expected = {(a[0], b[0], n) for a in one for b in other if a[1] == b[1] for n in [sum(x is not None and x == y for x, y in zip(a[2:], b[2:]))] if n}
+    assert sorted((r.left, r.right, r.agreement) for r in found) == sorted(expected) and expected
