@@ -118,6 +118,16 @@ def members(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     return table["node"].to_numpy(), table["n"].to_numpy(), np.split(grams.flatten().to_numpy(), np.cumsum(grams.value_lengths().to_numpy())[:-1])
 
 
+def groups_to_ask(met: DataFrame, percent: int) -> DataFrame:
+    """``node, group`` for every text and each group in which a larger part has one of its marks.
+
+    A group answers for all parts in it at once, however many of them meet there.
+    """
+    larger = met.groupBy("mark", "group").agg(F.max(F.struct("weight", "part")).alias("other"), F.min("n").alias("low"), F.max("n").alias("high"))
+    sized = F.expr(f"own < other and high * 100 >= n * {percent} and n * 100 >= low * {percent}")
+    return met.select("mark", "node", "n", F.struct("weight", "part").alias("own")).join(larger, "mark").where(sized).select("node", "group")
+
+
 def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per text: key, ``n_shingles`` and ``component_id``.
 
@@ -213,10 +223,7 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
             asking = met.groupBy("mark", "part").agg(F.min("node").alias("node")).join(open_, "mark").where("part <> top.part").select("node", F.col("top.group").alias("group"))
         else:
             # Then every text of the smaller part asks, until no two parts that meet are left unasked.
-            met = met.join(open_.select("mark"), "mark")
-            larger = met.groupBy("mark", F.struct("weight", "part").alias("other"), "group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-            sized = F.expr(f"own < other and high * 100 >= n * {percent} and n * 100 >= low * {percent}")
-            asking = met.select("mark", "node", "n", F.struct("weight", "part").alias("own")).join(larger, "mark").where(sized).select("node", "group")
+            asking = groups_to_ask(met.join(open_.select("mark"), "mark"), percent)
         asking = asking.distinct().join(columns, "node").join(matrix.withColumnRenamed("columns", "union"), "group")
         shared_most = F.aggregate(F.zip_with("columns", "union", lambda x, y: F.least(x, y)), F.lit(0), lambda a, x: a + x)
         # N-grams missing in the columns: half hashes of one text may coincide, and counts end at MOST.

@@ -73,3 +73,9 @@ def test_similar_sets_share_a_mark(percent):
             compared += 1
             assert len(np.intersect1d(similar_texts.marks(one, percent), similar_texts.marks(other, percent)))
     assert compared > 300
+
+
+def test_texts_ask_a_group_once_for_all_its_parts(spark):
+    met = spark.range(60).selectExpr("1L mark", "id node", "100L n", "id part", "1L weight", "id % 2 group")
+    asking = similar_texts.groups_to_ask(met, 90).collect()
+    assert sorted((r.node, r.group) for r in asking) == [(i, g) for i in range(60) for g in (0, 1) if i < 58 + g]
