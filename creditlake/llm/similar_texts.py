@@ -139,10 +139,9 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in gram_sets(batches, size):
-            least = [int(s[:1].view(np.int64)[0]) if len(s) else None for s in sets]
             yield pa.record_batch([
-                batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(node_of, sets), pa.int64()), pa.array(least, pa.int64()),
-            ], names=["row", "key", "n", "node", "least"])
+                batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(node_of, sets), pa.int64()),
+            ], names=["row", "key", "n", "node"])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in gram_sets(batches, size):
@@ -154,7 +153,7 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
             ], names=["node", "n", "marks"])
 
     kind = docs.schema[key].dataType.simpleString()
-    described = stored(texts.mapInArrow(describe, f"row long, key {kind}, n long, node long, least long"), "described-texts")
+    described = stored(texts.mapInArrow(describe, f"row long, key {kind}, n long, node long"), "described-texts")
     nodes = described.where("node is not null").groupBy("node").agg(F.min("row").alias("row"))
     marked = texts.select("row", "text").mapInArrow(mark, "node long, n long, marks array<long>").where("size(marks) > 0").dropDuplicates(["node"])
     marked = marked.select("node", "n", F.explode("marks").alias("mark"))
@@ -162,12 +161,15 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     # can be similar: the next smaller or larger one must be near enough.
     by_size = Window.partitionBy("mark").orderBy("n", "node")
     near = (F.lag("n").over(by_size) * 100 >= F.col("n") * percent) | (F.col("n") * 100 >= F.lead("n").over(by_size) * percent)
-    meeting = stored(marked.withColumn("near", near).where("near").select("mark", "node", "n"), "shared-marks")
-
-    # A group holds texts with the same least n-gram hash, which similar texts mostly have.
-    partners = described.select("row", "node", "n", "least").join(meeting.select("node").distinct(), "node").join(nodes, ["node", "row"]).distinct()
-    parts = partners.groupBy("least").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
-    placed = partners.join(parts, "least").select("row", "node", "n", F.xxhash64("least", F.pmod(F.xxhash64("node"), "parts")).alias("group"))
+    texts_with = F.count("*").over(Window.partitionBy("mark"))
+    meeting = stored(marked.withColumn("near", near).where("near").withColumn("texts", texts_with), "shared-marks")
+
+    # A group holds texts with the same most common mark, so many similar texts are in few groups.
+    common = meeting.groupBy("node").agg(F.max(F.struct("texts", "mark")).alias("common")).select("node", "common.mark")
+    meeting = meeting.select("mark", "node", "n")
+    partners = described.select("row", "node", "n").join(common, "node").join(nodes, ["node", "row"]).distinct()
+    parts = partners.groupBy("mark").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
+    placed = partners.join(parts, "mark").select("row", "node", "n", F.xxhash64("mark", F.pmod(F.xxhash64("node"), "parts")).alias("group"))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in gram_sets(batches, size):
