@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from creditlake.llm import likelihood
+from creditlake.llm import likelihood, scratch
 
 
 def plain_model(texts: list[list]) -> tuple[Counter, callable]:
@@ -72,3 +72,12 @@ def test_all_held_out_and_empty(spark):
     row = likelihood.text_likelihood(docs, F.lit(True)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and np.isfinite(row.score)
     assert likelihood.text_likelihood(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_stored_tables_are_small(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "new_folder", lambda spark, name: f"{tmp_path}/{name}")
+    # Made up for the test: few pairs of these words occur twice.
+    texts = np.random.default_rng(1).integers(0, 20_000, (400, 500))
+    docs = spark.createDataFrame([(i, " ".join(map(str, t))) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    assert likelihood.text_likelihood(docs, F.lit(False)).count() == 400
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 15 * texts.size
