@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,16 +103,21 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
             lists = lambda values, kind: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
             yield pa.record_batch([batch.column(0), lists(pair % BUCKETS, pa.int32()), lists(count, pa.int32()), batch.column(2)], names=["draw", "bucket", "count", "label"])
 
-    rows = chosen.mapInArrow(counted, "draw long, bucket array<int>, count array<int>, label int").toArrow()
-    rows = rows.take(pc.sort_indices(rows.select(["draw", "label"]), sort_keys=[("draw", "ascending"), ("label", "ascending")]))
-    documents = []
-    for bucket, count, label_ in zip(rows["bucket"], rows["count"], rows["label"].to_pylist()):
-        count = count.values.to_numpy().astype(np.float32)
-        if len(count):
-            documents.append((bucket.values.to_numpy(), count / count.sum(), label_))
-    if not documents:
-        return Model(np.zeros(BUCKETS, np.float32), 0.0)
-    return train(documents)
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents = []
+        for batch in batches:
+            for bucket, count, label_ in zip(batch["bucket"], batch["count"], batch["label"].to_pylist()):
+                count = count.values.to_numpy().astype(np.float32)
+                if len(count):
+                    documents.append((bucket.values.to_numpy(), count / count.sum(), label_))
+        if documents:
+            model = train(documents)
+            yield pa.record_batch([pa.array([model.weights.tobytes()]), pa.array([model.bias])], names=["weights", "bias"])
+
+    # Only the weights come to the driver, which has less memory than a task.
+    rows = chosen.mapInArrow(counted, "draw long, bucket array<int>, count array<int>, label int").repartition(1).sortWithinPartitions("draw", "label")
+    learnt = rows.mapInArrow(learn, "weights binary, bias double").collect()
+    return Model(np.frombuffer(learnt[0].weights, np.float32), learnt[0].bias) if learnt else Model(np.zeros(BUCKETS, np.float32), 0.0)
 
 
 def scored(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 
 from creditlake.llm import quality
@@ -29,3 +31,9 @@ def test_without_labels_and_without_rows(spark):
     model = quality.fit(docs, docs.selectExpr("*", "cast(null as int) quality"))
     assert quality.scored(docs, model).first().quality_score == 0.5
     assert quality.scored(docs.limit(0), model).count() == 0
+
+
+def test_training_texts_stay_out_of_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(quality, "train", lambda documents: quality.Model(np.zeros(quality.BUCKETS, np.float32), float(os.getpid())))
+    docs = spark.createDataFrame([(1, "a b", 1)], "doc_id long, text string, quality int")
+    assert quality.fit(docs, docs).bias not in (0, os.getpid())
