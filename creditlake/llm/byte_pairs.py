@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from creditlake.llm.pieces import Remembered, byte_letters, pieces
+from creditlake.llm.words import in_small_batches
 
 NEVER = 1 << 60
 #: Parts up to which repeated scans are cheaper than a heap.
@@ -123,7 +124,7 @@ def encoded_digest(docs: DataFrame, vocabulary_file: str, key: str = "doc_id", t
             yield pa.record_batch([batch.column(0), pa.array(n, pa.int64()), pa.array(ids_hash, pa.string()), pa.array(text_hash, pa.string())], names=[key, "n_tokens", "ids_sha256", "decoded_sha256"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return in_small_batches(docs).select(key, text).mapInArrow(run, f"`{key}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encoded_ids(docs: DataFrame, vocabulary_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -139,7 +140,7 @@ def encoded_ids(docs: DataFrame, vocabulary_file: str, key: str = "doc_id", text
                 yield pa.record_batch([part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int64())], names=[key, "ids", "n_tokens"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, ids array<int>, n_tokens long")
+    return in_small_batches(docs).select(key, text).mapInArrow(run, f"`{key}` {kind}, ids array<int>, n_tokens long")
 
 
 def _shared(docs: DataFrame, path: str):

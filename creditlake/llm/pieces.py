@@ -22,23 +22,31 @@ def pieces(text: str) -> list[str]:
     return (PIECES if UNCOMMON.search(text) else COMMON_PIECES).findall(text)
 
 
-#: Pieces that a process remembers, over 100 MB; its memory starts anew when it is full.
-REMEMBERED = 800_000
+#: Pieces in each of the two halves of a process's memory, which take about 20 MB each when full.
+REMEMBERED = 120_000
 #: Characters above which a piece is not remembered.
 LONG = 256
 
 
 class Remembered(dict):
-    """What ``make`` returns for each piece, in bounded memory."""
+    """What ``make`` returns for each piece, in bounded memory.
+
+    When the newer half is full, it becomes the older one, and pieces that occur again are taken
+    over from there. So frequent pieces stay and rare ones are forgotten.
+    """
 
     def __init__(self, make: Callable[[str], bytes]):
         super().__init__()
         self.make = make
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        made = self.make(piece)
+        made = self.older.get(piece)
+        if made is None:
+            made = self.make(piece)
         if len(piece) <= LONG:
             if len(self) >= REMEMBERED:
+                self.older = self.copy()
                 self.clear()
             self[piece] = made
         return made

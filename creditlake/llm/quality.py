@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditlake.llm.words import BASE, WHITE, Texts, slices
+from creditlake.llm.words import BASE, WHITE, Texts, in_small_batches, slices
 
 #: Hash buckets that share the vectors.
 BUCKETS = 1 << 18
@@ -93,7 +93,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     marked = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"), F.xxhash64(key).alias("draw"))
     chosen = marked.orderBy("draw", "label").limit(TRAINING_DOCUMENTS)
     # The labels chosen are few by that limit, so the texts stay where they are.
-    chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key").select("draw", "text", "label")
+    chosen = in_small_batches(docs).select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key").select("draw", "text", "label")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -133,7 +133,7 @@ def scored(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         for batch in slices(batches, at):
             yield pa.record_batch([*batch.columns, pa.array(shared.value.score(batch.column(at)), pa.float64())], names=[*names, "quality_score"])
 
-    return docs.mapInArrow(run, docs.select("*", F.lit(0.0).alias("quality_score")).schema)
+    return in_small_batches(docs).mapInArrow(run, docs.select("*", F.lit(0.0).alias("quality_score")).schema)
 
 
 def remainder(key: str, parts: int) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from creditlake.llm.components import components
 from creditlake.llm.groups import join_groups
 from creditlake.llm.scratch import stored
-from creditlake.llm.words import BASE, WHITE, Texts, mix, shingles, slices
+from creditlake.llm.words import BASE, WHITE, Texts, in_small_batches, mix, shingles, slices
 
 #: Texts of a group.
 GROUP = 2000
@@ -135,7 +135,7 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     those that either has. A-Z are lower-cased. ``component_id`` is the smallest key reachable by
     links; null and empty texts link with nothing. Rows with equal keys are separate texts.
     """
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).select(F.xxhash64("key", "text").alias("row"), "text", "key")
+    texts = in_small_batches(docs).select(F.col(key).alias("key"), F.col(text).alias("text")).select(F.xxhash64("key", "text").alias("row"), "text", "key")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in gram_sets(batches, size):

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from creditlake.llm import byte_pairs, token_files
+from creditlake.llm import byte_pairs, pieces, token_files
 from creditlake.llm.queries import tokenizer_file
 from creditlake.llm.scratch import new_folder
+from creditlake.llm.words import BATCH, BATCH_BYTES, in_small_batches
 
 # Made up for the test: odd spacing, special tokens, separators, other scripts, long runs.
 TEXTS = [
@@ -67,6 +71,38 @@ def test_token_files_hold_all_ids_in_key_order(spark, library, monkeypatch):
     assert found == {k: library.encode(texts[k] or "", add_special_tokens=False).ids + [2] for k in (14, 21)}
 
 
+def test_remembered_pieces_fit_in_little_memory():
+    made = Counter()
+
+    def make(piece: str) -> bytes:
+        made["often"] += piece == " often"
+        return piece.encode()
+
+    words = pieces.Remembered(make)
+    tracemalloc.start()
+    for i in range(700_000):
+        assert words[f" rare{i}"] == b" rare%d" % i and words[" often"] == b" often"
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert used < 60e6 and made["often"] == 1
+
+
+def test_long_texts_are_sent_in_small_batches(spark):
+    before = spark.conf.get(BATCH_BYTES, None)
+    spark.conf.unset(BATCH_BYTES)
+    docs = spark.range(0, 300, 1, 1).selectExpr("id doc_id", "repeat('long text ', 10000) text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([len(batch)]), pa.array([batch.nbytes])], names=["n", "size"])
+
+    got = in_small_batches(docs).mapInArrow(sizes, "n long, size long").collect()
+    assert sum(r.n for r in got) == 300 and max(r.size for r in got) < 2 * BATCH
+    spark.conf.set(BATCH_BYTES, "1000000")
+    assert in_small_batches(docs) is docs and spark.conf.get(BATCH_BYTES) == "1000000"
+    spark.conf.unset(BATCH_BYTES) if before is None else spark.conf.set(BATCH_BYTES, before)
+
+
 def test_index_is_minimal_and_perfect():
     rng = np.random.default_rng(1)
     for n in (1, 2, 5, 1000):
